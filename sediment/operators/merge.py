@@ -112,49 +112,51 @@ def soft_delete_merge(target: DataFrame, source: DataFrame, key: str,
     return joined.where(in_t | inserted).select(*out)
 
 
-# Order in which changes to one key are applied: version, then ingestion time,
-# then source file, then change type (insert < update_postimage < delete).
-def change_order(prefix: str = "") -> list[Column]:
-    return [F.col(prefix + "bronze_version"), F.col(prefix + "_ingestion_time"),
-            F.col(prefix + "_source_file"), F.col(prefix + "_type_rank")]
+def change_order() -> list[Column]:
+    """Order in which changes to one key are applied: version, then ingestion
+    time, then source file, then change type (insert < update_postimage <
+    delete)."""
+    return [F.col("_commit_version"), F.col("ingestion_time"), F.col("source_file"),
+            change_type_rank("_change_type")]
 
 
-def changes_as_state(changes: DataFrame, person_columns: list[str]) -> DataFrame:
+def changes_as_state(changes: DataFrame, person_columns: list[str],
+                     order: list[Column] | None = None) -> DataFrame:
     """Shape change-feed rows like silver state rows: person columns, the
-    provenance silver exposes, and the hidden ordering and tombstone columns.
-    NULL keys and pre-images never reach silver."""
+    provenance silver exposes, the hidden ordering columns ``_o0..`` and the
+    tombstone flag.  NULL keys and pre-images never reach silver."""
+    order = order if order is not None else change_order()
     return (changes.where(F.col("id").isNotNull()
                           & (F.col("_change_type") != "update_preimage"))
                    .select(*person_columns,
                            F.col("_commit_version").cast("bigint").alias("bronze_version"),
                            F.col("_change_type").alias("change_type"),
                            F.col("_commit_timestamp").alias("commit_timestamp"),
-                           F.col("ingestion_time").alias("_ingestion_time"),
-                           F.col("source_file").alias("_source_file"),
-                           change_type_rank("_change_type").alias("_type_rank"),
+                           *[o.alias(f"_o{i}") for i, o in enumerate(order)],
                            (F.col("_change_type") == "delete").alias("_deleted")))
 
 
 def apply_changes(state: DataFrame | None, changes: DataFrame,
-                  person_columns: list[str]) -> DataFrame:
+                  person_columns: list[str], order: list[Column] | None = None) -> DataFrame:
     """New silver state after applying a batch of change-feed rows.
 
     ``state`` holds one row per key, deleted keys included as tombstones
-    (``_deleted``) with the ordering columns of their last change, so an
-    older change replayed later can never revive a deleted key.  The winner
-    per key is the greatest (version, ingestion time, source file, change
-    type) over the old state and the new changes, chosen by one partially
+    (``_deleted``) with the ordering values of their last change, so an
+    older change replayed later can never revive a deleted key, while a
+    later non-delete does.  The winner per key is the greatest ``order``
+    tuple over the old state and the new changes, chosen by one partially
     aggregated ``max`` per key.  Applying the same batch twice, or the
     versions in any split into batches, gives the same state.
     """
-    incoming = changes_as_state(changes, person_columns)
+    incoming = changes_as_state(changes, person_columns, order)
     combined = incoming if state is None else state.select(*incoming.columns).unionByName(incoming)
+    order_cols = [c for c in incoming.columns if c.startswith("_o")]
     payload = [c for c in incoming.columns if c != "id"]
-    return latest_per_key(combined, ["id"], change_order(), columns=payload) \
+    return latest_per_key(combined, ["id"], order_cols, columns=payload) \
         .select(*incoming.columns)
 
 
 def visible(state: DataFrame) -> DataFrame:
     """Silver as readers see it: live keys only, without the hidden columns."""
-    return state.where(~F.col("_deleted")).drop(
-        "_ingestion_time", "_source_file", "_type_rank", "_deleted")
+    hidden = [c for c in state.columns if c.startswith("_o") or c == "_deleted"]
+    return state.where(~F.col("_deleted")).drop(*hidden)

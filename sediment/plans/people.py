@@ -416,3 +416,16 @@ def people_repartition_by_id(spark: SparkSession, data_dir: str, parts: int = 10
     rows = landing(spark, data_dir).select("id", "load_folder")
     return rows.repartition(parts, "id").withColumn("part", F.spark_partition_id())
 
+
+
+# --- rescue ----------------------------------------------------------------------
+
+def bronze_rescue_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows conformed to the bronze person schema.  Values that do not
+    fit it (a failed cast, or a column the schema lacks: e-mail, operation,
+    extract time) are kept as text in a JSON object, ``_rescued_data``,
+    instead of being dropped; a row that fits has NULL there."""
+    from sediment.sources.landing import PERSON_SCHEMA, rescue
+    rows = landing(spark, data_dir).drop("load_folder")
+    return rescue(rows, PERSON_SCHEMA, keep=["file_path"]) \
+        .withColumnRenamed("file_path", "source_file")

@@ -30,16 +30,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it: write a sibling, then rename."""
+    """Write a small text file: write a uniquely named sibling, then rename it
+    over the target in one step, so readers see the old or the new text."""
+    import uuid
     fs, hpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(sc._jsc.hadoopConfiguration())
+    rename_opt = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = sc._gateway.new_array(rename_opt, 1)
+    opts[0] = rename_opt.OVERWRITE
+    ctx.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), opts)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -64,3 +69,8 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` as Spark reports it in file metadata."""
     fs, hpath = _fs_and_path(spark, path)
     return str(fs.makeQualified(hpath).toString())
+
+
+def has_success_marker(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` completed (its _SUCCESS marker)."""
+    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
