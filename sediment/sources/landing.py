@@ -39,7 +39,7 @@ EXTRACT_EXTRA = StructType([
 
 # A file stream ignores files older than this relative to the newest file it
 # has seen; landed files may keep old modification times, so keep it wide.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "36500d"
 
 
 def relative_path(path: Column, root_uri: str) -> Column:

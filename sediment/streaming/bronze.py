@@ -189,7 +189,7 @@ class BronzeIngest:
         if not paths:
             return None
         magic = F.lit(bytearray(b"PAR1"))
-        content = spark.read.format("binaryFile").load(*paths)
+        content = spark.read.format("binaryFile").load(paths)
         bad = content.where(~((F.substring("content", 1, 4) == magic)
                               & (F.expr("substring(content, -4, 4)") == magic)))
         root_uri = fs.qualify(spark, self.landing_root)
