@@ -10,7 +10,9 @@ the checkpoint) and commits every non-empty micro-batch as one version:
 * ``quarantine/_commit_version=<v>``: rows without a key, with the reason;
 * ``files/_commit_version=<v>``: the files the version read and their rows;
 * ``unreadable/_commit_version=<v>``: files that are not valid Parquet;
-* ``audit/_commit_version=<v>``: one row per commit, written last.
+* ``audit/_commit_version=<v>``: one row per commit, written last;
+* ``empty_reads/batch=<id>``: files read by a batch that held no row (such a
+  run makes no version, but its files count as ingested).
 
 The audit row is the commit record: readers see only audited versions, and a
 batch that Spark replays after a failure finds its audit row (or the
@@ -28,6 +30,7 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.sources import fs
@@ -54,6 +57,7 @@ class BronzeIngest:
         self.schema_store = SavedSchema(spark, f"{self.checkpoint}_schema.json")
         self._run_time: str | None = None
         self._new_files: DataFrame | None = None
+        self._new_sized: list[tuple[str, str]] = []
         self._zero_row_files: DataFrame | None = None
 
     # -- paths ---------------------------------------------------------------
@@ -83,12 +87,14 @@ class BronzeIngest:
         self._run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         before = self._versions()
         listing = list_data_files(spark, self.landing_root)
-        logged = self._committed("files")
+        logged = self._logged_files()
         new_files = listing if logged is None else listing.join(
-            logged.select("file_path"), "file_path", "left_anti")
+            logged, "file_path", "left_anti")
         new_files = new_files.persist(StorageLevel.MEMORY_AND_DISK)
-        readable = [r.path for r in new_files.where(F.col("size_bytes") > 0)
-                    .select("path").collect()]
+        new_sized = [(r.path, r.file_path) for r in new_files.where(F.col("size_bytes") > 0)
+                     .select("path", "file_path").collect()]
+        readable = [path for path, _ in new_sized]
+        self._new_sized = new_sized
         schema = self.schema_store.update(infer_schema(spark, readable)) if readable \
             else self.schema_store.load()
         self._new_files = new_files
@@ -119,16 +125,37 @@ class BronzeIngest:
                 .agg(F.sum("rows_written")).first()[0] or 0
         return {"versions_added": len(added), "rows_added": int(rows)}
 
+    def _logged_files(self) -> DataFrame | None:
+        """Files already ingested: those of committed versions and those read
+        by batches that held no row."""
+        parts = []
+        committed = self._committed("files")
+        if committed is not None:
+            parts.append(committed.select("file_path"))
+        if fs.exists(self.spark, f"{self.root}/empty_reads"):
+            parts.append(self.spark.read.parquet(f"{self.root}/empty_reads").select("file_path"))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def _versions(self) -> list[int]:
-        audit = self.audit()
-        if audit is None:
-            return []
-        return [r[0] for r in audit.select("_commit_version").distinct().collect()]
+        """Committed versions, read from the audit folder names (completed
+        writes only) without scanning the audit rows."""
+        out = []
+        for name in fs.list_names(self.spark, f"{self.root}/audit"):
+            if name.startswith("_commit_version=") and fs.has_success_marker(
+                    self.spark, f"{self.root}/audit/{name}"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         audit = self.audit()
-        if audit is not None and not audit.where(F.col("batch_id") == batch_id).isEmpty():
+        committed = [] if audit is None else audit.select("_commit_version", "batch_id").collect()
+        if any(r["batch_id"] == batch_id for r in committed):
             return  # replay of a committed batch
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         key_null = F.col(self.key).isNull()
@@ -147,9 +174,15 @@ class BronzeIngest:
                            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
                            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
         if totals["rows"] == 0:
+            # A batch that reads no row makes no version; its files still
+            # count as ingested, so a later version does not claim them.
+            if totals["files"] > 0:
+                self._write_once(files.select("file_path").coalesce(1),
+                                 f"{self.root}/empty_reads/batch={batch_id}")
             batch.unpersist()
-            return  # a run that reads no row makes no version
-        version = 1 if audit is None else (audit.agg(F.max("_commit_version")).first()[0] or 0) + 1
+            self._new_files, self._new_sized, self._zero_row_files = None, [], None
+            return
+        version = max([r["_commit_version"] for r in committed], default=0) + 1
         stamp = ts_literal(self._run_time)
         cols = set(batch.columns)
         extra = [c for c in ["email", "op", "extracted_at"] if c in cols]
@@ -175,17 +208,17 @@ class BronzeIngest:
         batch.unpersist()
         # Zero-row and unreadable files of this run belong to its first version.
         self._new_files = None
+        self._new_sized = []
         self._zero_row_files = None
 
     def _unreadable(self, spark: SparkSession, per_file: DataFrame) -> DataFrame | None:
         """New files with bytes that gave no rows and are not Parquet (no
-        'PAR1' magic at both ends).  Only those rare files are opened; their
-        paths are listing metadata."""
-        if self._new_files is None:
+        'PAR1' magic at both ends).  Only those rare files are opened; the
+        comparison uses the run's file names, which are listing metadata."""
+        if not self._new_sized:
             return None
-        suspects = (self._new_files.where(F.col("size_bytes") > 0)
-                    .join(per_file.select("file_path"), "file_path", "left_anti"))
-        paths = [r.path for r in suspects.select("path").collect()]
+        with_rows = {r.file_path for r in per_file.select("file_path").collect()}
+        paths = [path for path, rel in self._new_sized if rel not in with_rows]
         if not paths:
             return None
         magic = F.lit(bytearray(b"PAR1"))
@@ -232,6 +265,18 @@ class BronzeIngest:
         return audit.select(F.col("_commit_version").cast("bigint"),
                             *AUDIT_COLUMNS[1:])
 
+    def table_schema(self) -> StructType:
+        """Schema of the bronze change table as a stream reads it: the saved
+        landing schema plus lineage and commit columns (version as BIGINT)."""
+        landing = self.schema_store.load() or StructType([])
+        lineage = StructType([
+            StructField("source_file", StringType()),
+            StructField("ingestion_time", TimestampNTZType()),
+            StructField("_change_type", StringType()),
+            StructField("_commit_timestamp", TimestampNTZType()),
+            StructField("_commit_version", LongType())])
+        return StructType(landing.fields + lineage.fields)
+
     def latest_commit_time(self) -> DataFrame:
         """The start point a downstream stream reads from: the newest commit."""
         return self.audit_log().agg(F.max("commit_timestamp").alias("latest_commit_time"),
