@@ -1,9 +1,11 @@
 """Every query that has reference SQL beside it returns what the SQL
-returns, on the sf0.01 tables."""
+returns, on the sf0.01 tables and on the small copy with NULLs, repeated
+rows and repeated keys."""
 
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
@@ -23,14 +25,21 @@ def _pairs():
     return out
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONNECTIONS = {}
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if path not in _CONNECTIONS:
+        _CONNECTIONS[path] = duck(path)
+    return path, _CONNECTIONS[path]
 
 
 @pytest.mark.parametrize("query,sql", _pairs())
-def test_query_matches_sql(spark, sf001, con, query, sql):
-    assert_same(query(spark, sf001), con, sql)
+def test_query_matches_sql(spark, tables, query, sql):
+    path, con = tables
+    assert_same(query(spark, path), con, sql)
 
 
 def test_every_module_has_pairs():
