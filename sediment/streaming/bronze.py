@@ -14,6 +14,10 @@ the checkpoint) and commits every non-empty micro-batch as one version:
 * ``empty_reads/batch=<id>``: files read by a batch that held no row (such a
   run makes no version, but its files count as ingested).
 
+With a ``table_name``, bronze is also an external catalog table partitioned
+by version; each version's partition is registered after its audit row, so
+SQL readers see committed versions only, and new columns are added to it.
+
 The audit row is the commit record: readers see only audited versions, and a
 batch that Spark replays after a failure finds its audit row (or the
 completed folders) and adds nothing twice.  Nothing is ever deleted.
@@ -33,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
-from sediment.sources import fs
+from sediment.sources import catalog, fs
 from sediment.sources.landing import (MAX_FILE_AGE, SavedSchema, infer_schema, list_data_files,
                                       relative_path)
 
@@ -48,8 +52,10 @@ class BronzeIngest:
     """Incremental ingest of one landing root into one bronze table root."""
 
     def __init__(self, spark: SparkSession, landing_root: str, table_root: str,
-                 checkpoint: str | None = None, key: str = "id"):
+                 checkpoint: str | None = None, key: str = "id",
+                 table_name: str | None = None):
         self.spark = spark
+        self.table_name = table_name
         self.landing_root = landing_root
         self.root = table_root.rstrip("/")
         self.checkpoint = checkpoint or f"{self.root}/_checkpoints/bronze"
@@ -205,6 +211,12 @@ class BronzeIngest:
             F.lit(totals["null_keys"]).cast("bigint").alias("rows_quarantined"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._write_once(audit_row.coalesce(1), self.part("audit", version))
+        if self.table_name:
+            # The catalog shows a version only after its audit row exists.
+            table_schema = StructType(rows.schema.fields + [StructField("_commit_version", LongType())])
+            catalog.ensure_table(spark, self.table_name, table_schema, f"{self.root}/bronze",
+                                 partition_by=["_commit_version"])
+            catalog.add_partition(spark, self.table_name, "_commit_version", version)
         batch.unpersist()
         # Zero-row and unreadable files of this run belong to its first version.
         self._new_files = None

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.operators import merge as merge_ops
+from sediment.sources import catalog
 from sediment.streaming.snapshots import SnapshotTable
 
 SILVER_COLUMNS = PERSON_COLUMNS + ["bronze_version", "change_type", "commit_timestamp"]
@@ -50,10 +51,12 @@ class SilverLoad:
     def __init__(self, spark: SparkSession, change_root: str, silver_root: str,
                  checkpoint: str | None = None, order: list[Column] | None = None,
                  start_time: str | None = None, files_per_batch: int | None = None,
-                 schema: StructType | None = None):
+                 schema: StructType | None = None, table_name: str | None = None):
         self.spark = spark
         self.change_root = change_root
-        self.table = SnapshotTable(spark, silver_root)
+        self.table_name = table_name
+        self.table = SnapshotTable(spark, silver_root,
+                                   name=f"{table_name}_state" if table_name else None)
         self.checkpoint = checkpoint or f"{silver_root.rstrip('/')}_checkpoint"
         self.order = order
         self.start_time = start_time
@@ -70,6 +73,11 @@ class SilverLoad:
         state = self.table.read()
         new_state = merge_ops.apply_changes(state, batch, PERSON_COLUMNS, self.order)
         self.table.publish(new_state)
+        if self.table_name:
+            catalog.create_view(
+                self.spark, self.table_name,
+                f"SELECT {', '.join(SILVER_COLUMNS)} FROM {self.table_name}_state "
+                "WHERE NOT _deleted")
         batch.unpersist()
         self.batches_merged += 1
 
@@ -88,7 +96,10 @@ class SilverLoad:
         return self.table.read()
 
     def silver(self) -> DataFrame:
-        """Silver as readers see it (live keys, public columns)."""
+        """Silver as readers see it (live keys, public columns); through the
+        catalog view when the table is named."""
+        if self.table_name and catalog.table_exists(self.spark, self.table_name):
+            return self.spark.table(self.table_name)
         state = self.table.read()
         if state is None:
             return _empty_silver(self.spark)

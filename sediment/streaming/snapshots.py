@@ -5,6 +5,9 @@ Each new state is written to a fresh folder named by the table's own counter
 in place, so the current table is the newest folder carrying that marker: a
 write that fails midway is never seen, and the previous snapshot stays
 current.  Nothing is deleted; old snapshots are history.
+
+With a catalog ``name``, publishing also points that external table at the
+new folder, so SQL readers switch in the same single step.
 """
 
 from __future__ import annotations
@@ -14,15 +17,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sediment.sources import fs
+from sediment.sources import catalog, fs
 
 _NAME = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.name = name
 
     def _complete(self) -> list[tuple[int, str]]:
         found = []
@@ -50,4 +54,16 @@ class SnapshotTable:
         """Write ``df`` as the next snapshot; it becomes current once complete."""
         path = f"{self.root}/v{self.counter() + 1:08d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
+        if self.name:
+            if catalog.table_location(self.spark, self.name) is None:
+                catalog.create_table(self.spark, self.name, df.schema, path)
+            else:
+                catalog.relocate(self.spark, self.name, path)
         return path
+
+    def truncate(self) -> str | None:
+        """``TRUNCATE``: publish an empty snapshot with the current schema."""
+        current = self.read()
+        if current is None:
+            return None
+        return self.publish(current.limit(0))
