@@ -99,3 +99,12 @@ def restrict(child: DataFrame, removed: DataFrame, fk: str, pk: str) -> DataFram
 
 class ConstraintViolation(RuntimeError):
     """A change set leaves references without a parent."""
+
+
+def write_if_clean(tables: dict[str, DataFrame], violations: DataFrame, out_root: str) -> None:
+    """NO ACTION: write the final tables of a change set only when the
+    deferred check found nothing; otherwise write nothing and fail."""
+    if not violations.isEmpty():
+        raise ConstraintViolation("the change set leaves references without a parent")
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{name}")

@@ -175,10 +175,10 @@ WHERE project_id IN (SELECT project_id FROM projects WHERE project_id % 50 = 0)
 """
 
 
-def project_changes_no_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NO ACTION: apply the whole change set (delete the changed projects,
-    move their staff to project_id - 1) and check references only at the
-    end.  Returns the violations; any violation means nothing is written."""
+def apply_project_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The NO ACTION change set: delete the changed projects and move their
+    staff to project_id - 1.  Returns (staff after, projects after,
+    violations found by the check deferred to the end of the set)."""
     removed = _changed_projects(spark, data_dir)
     moved = (staff(spark, data_dir)
              .join(removed.select("project_id").withColumn("_hit", F.lit(True)), "project_id",
@@ -188,8 +188,16 @@ def project_changes_no_action(spark: SparkSession, data_dir: str) -> DataFrame:
              .select(*STAFF_COLUMNS))
     remaining = projects(spark, data_dir).join(removed.select("project_id"), "project_id",
                                                "left_anti")
-    return con.orphans(moved, remaining, "project_id", "project_id") \
+    violations = con.orphans(moved, remaining, "project_id", "project_id") \
         .select("emp_id", "dept_id", "project_id")
+    return moved, remaining, violations
+
+
+def project_changes_no_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NO ACTION: references are checked only after the whole change set;
+    returns the violations.  Writing goes through ``write_if_clean``, which
+    writes nothing while any violation remains."""
+    return apply_project_changes(spark, data_dir)[2]
 
 
 PROJECT_CHANGES_NO_ACTION_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -308,3 +309,46 @@ def test_hierarchy_levels_sizes_and_broken_chains(spark):
     broken = rows(hierarchy.broken_chains(nodes, "emp", "mgr", [1]), "emp", "problem")
     assert broken == [(5, "cycle"), (6, "cycle"), (7, "missing"), (8, "no_manager"),
                       (9, "cycle")]
+
+
+# --- steps the jobs promise ------------------------------------------------------------------
+
+def test_unsafe_retention_horizon_is_refused(spark, tmp_dir):
+    from sediment.plans.changes import UnsafeHorizonError, compact_changes
+    data = [_change(1, 1, "insert", 10, "2025-01-01 00:00:00"),
+            _change(1, 2, "update_postimage", 11, "2025-02-01 00:00:00")]
+    changes = _changes(spark, data)
+    with pytest.raises(UnsafeHorizonError):
+        compact_changes(changes, "2025-06-01 00:00:00", f"{tmp_dir}/refused")
+    assert not os.path.exists(f"{tmp_dir}/refused")
+    kept = compact_changes(changes, "2025-06-01 00:00:00", f"{tmp_dir}/forced", force=True)
+    assert rows(kept, "id", "_commit_version") == [(1, 2)]
+
+
+def test_restricted_delete_leaves_parents(spark, sf001):
+    from sediment.plans import staff
+    blocking, after = staff.restrict_project_delete(spark, sf001)
+    assert blocking.count() > 0
+    assert after.count() == staff.projects(spark, sf001).count()
+
+
+def test_no_action_writes_nothing_while_violations_remain(spark, sf001, tmp_dir):
+    from sediment.plans import staff
+    moved, remaining, violations = staff.apply_project_changes(spark, sf001)
+    assert violations.count() > 0
+    with pytest.raises(con.ConstraintViolation):
+        con.write_if_clean({"staff": moved, "projects": remaining}, violations, f"{tmp_dir}/out")
+    assert not os.path.exists(f"{tmp_dir}/out")
+    con.write_if_clean({"projects": remaining}, violations.limit(0), f"{tmp_dir}/clean")
+    assert spark.read.parquet(f"{tmp_dir}/clean/projects").count() == remaining.count()
+
+
+def test_generated_domain_follows_updates(spark):
+    from sediment.functions.columns import email_domain
+    # Made-up addresses for the test.
+    df = spark.createDataFrame([(1, "a@old.example"), (2, None), (3, "plain")], "id int, email_id string")
+    gen = {"email_domain": email_domain("email_id")}
+    stored = dml.with_generated(df, gen)
+    updated = dml.update_where(stored, F.col("id") == 1, {"email_id": F.lit("a@new.example")})
+    again = dml.with_generated(updated, gen)
+    assert rows(again, "id", "email_domain") == [(1, "new.example"), (2, None), (3, "plain")]
