@@ -137,23 +137,43 @@ def changes_as_state(changes: DataFrame, person_columns: list[str],
 
 
 def apply_changes(state: DataFrame | None, changes: DataFrame,
-                  person_columns: list[str], order: list[Column] | None = None) -> DataFrame:
+                  person_columns: list[str], order: list[Column] | None = None,
+                  buckets: int | None = None) -> DataFrame:
     """New silver state after applying a batch of change-feed rows.
 
     ``state`` holds one row per key, deleted keys included as tombstones
     (``_deleted``) with the ordering values of their last change, so an
     older change replayed later can never revive a deleted key, while a
-    later non-delete does.  The winner per key is the greatest ``order``
-    tuple over the old state and the new changes, chosen by one partially
-    aggregated ``max`` per key.  Applying the same batch twice, or the
-    versions in any split into batches, gives the same state.
+    later non-delete does.
+
+    The batch is first reduced to one winner per key (a partially aggregated
+    ``max`` over ``order``), then full-outer-joined to the state on the key;
+    the incoming row replaces the stored one only when its ordering tuple is
+    greater.  When the state is stored bucketed on the key into ``buckets``
+    buckets, the winners are hash-partitioned the same way, so the join
+    shuffles only the batch and reads the state in place.  Applying the same
+    batch twice, or the versions in any split into batches, gives the same
+    state.
     """
     incoming = changes_as_state(changes, person_columns, order)
-    combined = incoming if state is None else state.select(*incoming.columns).unionByName(incoming)
-    order_cols = [c for c in incoming.columns if c.startswith("_o")]
-    payload = [c for c in incoming.columns if c != "id"]
-    return latest_per_key(combined, ["id"], order_cols, columns=payload) \
-        .select(*incoming.columns)
+    cols = incoming.columns
+    order_cols = [c for c in cols if c.startswith("_o")]
+    payload = [c for c in cols if c != "id"]
+    winners = latest_per_key(incoming, ["id"], order_cols, columns=payload).select(*cols)
+    if state is None:
+        return winners
+    if buckets:
+        winners = winners.repartition(buckets, "id")
+    stored, new = state.select(*cols).alias("s"), winners.alias("w")
+    joined = stored.join(new, F.col("s.id") == F.col("w.id"), "full")
+
+    def rank(alias: str) -> Column:
+        return F.struct(*[F.col(f"{alias}.{c}") for c in order_cols],
+                        F.struct(*[F.col(f"{alias}.{c}") for c in payload]))
+
+    take_new = F.col("s.id").isNull() | (F.col("w.id").isNotNull() & (rank("w") > rank("s")))
+    return joined.select(*[F.when(take_new, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                           for c in cols])
 
 
 def visible(state: DataFrame) -> DataFrame:

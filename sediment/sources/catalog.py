@@ -41,14 +41,20 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                 partition_by: list[str] | None = None, replace: bool = False) -> None:
+                 partition_by: list[str] | None = None, replace: bool = False,
+                 bucket_by: tuple[str, int] | None = None) -> None:
     """``CREATE TABLE [IF NOT EXISTS]`` an external Parquet table; with
-    ``replace`` an existing registration is dropped first (its files stay)."""
+    ``replace`` an existing registration is dropped first (its files stay).
+    ``bucket_by=(column, n)`` declares files written bucketed and sorted on
+    that column, so scans keep the hash partitioning and joins on the
+    column need no shuffle of this side."""
     if replace:
         drop_table(spark, name)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    buckets = (f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) "
+               f"INTO {bucket_by[1]} BUCKETS") if bucket_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_columns_ddl(schema)}) "
-              f"USING parquet{parts} LOCATION '{location}'")
+              f"USING parquet{parts}{buckets} LOCATION '{location}'")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

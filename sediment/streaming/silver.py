@@ -1,5 +1,8 @@
 """Bronze change feed to the keyed silver table.
 
+With ``buckets``, silver snapshots are stored bucketed on the key, so each
+merge shuffles only the new changes and reads the stored table in place.
+
 ``SilverLoad`` streams the change table (a file stream over its
 version-partitioned folders, ``availableNow``, progress in the checkpoint)
 and merges every non-empty micro-batch into silver with
@@ -51,12 +54,15 @@ class SilverLoad:
     def __init__(self, spark: SparkSession, change_root: str, silver_root: str,
                  checkpoint: str | None = None, order: list[Column] | None = None,
                  start_time: str | None = None, files_per_batch: int | None = None,
-                 schema: StructType | None = None, table_name: str | None = None):
+                 schema: StructType | None = None, table_name: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.change_root = change_root
         self.table_name = table_name
+        self.buckets = buckets
         self.table = SnapshotTable(spark, silver_root,
-                                   name=f"{table_name}_state" if table_name else None)
+                                   name=f"{table_name}_state" if table_name else None,
+                                   bucket_by=("id", buckets) if buckets else None)
         self.checkpoint = checkpoint or f"{silver_root.rstrip('/')}_checkpoint"
         self.order = order
         self.start_time = start_time
@@ -71,7 +77,8 @@ class SilverLoad:
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         state = self.table.read()
-        new_state = merge_ops.apply_changes(state, batch, PERSON_COLUMNS, self.order)
+        new_state = merge_ops.apply_changes(state, batch, PERSON_COLUMNS, self.order,
+                                            buckets=self.buckets)
         self.table.publish(new_state)
         if self.table_name:
             catalog.create_view(
