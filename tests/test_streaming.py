@@ -123,3 +123,34 @@ def test_rescue_keeps_values_that_do_not_fit(spark):
                            StructField("salary", PERSON_SCHEMA["salary"].dataType)])
     got = [(r["id"], r["salary"], r["_rescued_data"]) for r in rescue(df, declared).collect()]
     assert got == [(1, None, '{"salary":"19k","extra":"x"}'), (2, 300, None), (None, None, None)]
+
+
+def test_bucketed_silver_survives_restart_and_matches(spark, tmp_dir):
+    from sediment.sources import catalog
+    batch1 = [(i, i * 10, "insert", 1, "2025-01-01") for i in range(1, 30)]
+    batch2 = [(i, i * 11, "update_postimage", 2, "2025-01-02") for i in range(1, 30, 3)]
+    batch2 += [(i, 0, "delete", 2, "2025-01-02") for i in range(2, 30, 5)]
+    _change_table(spark, f"{tmp_dir}/changes", batch1)
+    first = SilverLoad(spark, f"{tmp_dir}/changes", f"{tmp_dir}/silver", buckets=4,
+                       table_name="restart_silver")
+    assert first.run() == 1
+    # A new session starts with an empty catalog: forget the registration.
+    catalog.drop_table(spark, "restart_silver_state")
+    _change_table(spark, f"{tmp_dir}/changes", batch2)
+    second = SilverLoad(spark, f"{tmp_dir}/changes", f"{tmp_dir}/silver", buckets=4,
+                        table_name="restart_silver")
+    assert second.run() == 1
+    plain = SilverLoad(spark, f"{tmp_dir}/changes", f"{tmp_dir}/plain")
+    plain.run()
+    cols = ["id", "salary", "bronze_version", "change_type"]
+    assert sorted(tuple(r) for r in second.silver().select(*cols).collect()) == \
+        sorted(tuple(r) for r in plain.silver().select(*cols).collect())
+    # The next merge reads the stored state as a bucketed scan: no shuffle
+    # of the state side, only of the new changes.
+    merged = merge.apply_changes(second.state(), spark.read.parquet(f"{tmp_dir}/changes"),
+                                 PERSON_COLUMNS, buckets=4)
+    text = spark._jvm.PythonSQLUtils.explainString(merged._jdf.queryExecution(), "formatted")
+    assert "Bucketed: true" in text
+    tree = text.split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "SortMergeJoin" in line)
+    assert "Sort" in tree[join + 1] and "restart_silver_state" in tree[join + 2]
