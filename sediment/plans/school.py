@@ -153,3 +153,19 @@ SELECT grade, s_id, a_id, graded_at,
        row_number() OVER (ORDER BY grade ASC NULLS FIRST, s_id, a_id, graded_at, t_id) AS govt
 FROM grade_book
 """
+
+
+def students_graded_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with at least one grade given by the teacher who owns the
+    assignment, each once: the correlated EXISTS as a semi join."""
+    g = _t(spark, data_dir, "grade_book").select("s_id", "a_id", "t_id")
+    a = _t(spark, data_dir, "assignments").select("a_id", "t_id")
+    owned = g.join(a, ["a_id", "t_id"], "left_semi").select("s_id")
+    return _t(spark, data_dir, "students").join(owned, "s_id", "left_semi")
+
+
+STUDENTS_GRADED_BY_OWNER_SQL = """
+SELECT s_id, name, enrolled_on FROM students s
+WHERE EXISTS (SELECT 1 FROM grade_book g JOIN assignments a
+              ON g.a_id = a.a_id AND g.t_id = a.t_id WHERE g.s_id = s.s_id)
+"""
