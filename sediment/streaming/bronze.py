@@ -171,18 +171,26 @@ class BronzeIngest:
             .withColumnRenamed("source_file", "file_path")
         files = per_file.unionByName(self._zero_row_files) \
             if self._zero_row_files is not None else per_file
-        unreadable = self._unreadable(spark, per_file)
-        if unreadable is not None:
-            files = files.unionByName(unreadable.select(
-                "file_path", F.lit(0).cast("bigint").alias("rows"),
-                F.lit(0).cast("bigint").alias("null_keys")))
         totals = files.agg(F.count(F.lit(1)).alias("files"),
+                           F.count(F.when(F.col("rows") > 0, 1)).alias("files_with_rows"),
                            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
                            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
+        file_count = totals["files"]
+        unreadable = None
+        if totals["files_with_rows"] < len(self._new_sized):
+            # Some new file with bytes gave no row: find out whether it is
+            # Parquet at all.
+            unreadable = self._unreadable(spark, per_file)
+        if unreadable is not None:
+            found = unreadable.select(
+                "file_path", F.lit(0).cast("bigint").alias("rows"),
+                F.lit(0).cast("bigint").alias("null_keys"))
+            files = files.unionByName(found)
+            file_count += found.count()
         if totals["rows"] == 0:
             # A batch that reads no row makes no version; its files still
             # count as ingested, so a later version does not claim them.
-            if totals["files"] > 0:
+            if file_count > 0:
                 self._write_once(files.select("file_path").coalesce(1),
                                  f"{self.root}/empty_reads/batch={batch_id}")
             batch.unpersist()
@@ -206,7 +214,7 @@ class BronzeIngest:
             self._write_once(unreadable, self.part("unreadable", version))
         audit_row = spark.range(1).select(
             stamp.alias("commit_timestamp"), F.lit("STREAMING UPDATE").alias("operation"),
-            F.lit(totals["files"]).cast("bigint").alias("files_read"),
+            F.lit(file_count).cast("bigint").alias("files_read"),
             F.lit(totals["rows"] - totals["null_keys"]).cast("bigint").alias("rows_written"),
             F.lit(totals["null_keys"]).cast("bigint").alias("rows_quarantined"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
