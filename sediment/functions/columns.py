@@ -82,6 +82,13 @@ def ts_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_wall_clock(col: str | Column) -> Column:
+    """An instant (TIMESTAMP, such as a file modification time) as its UTC
+    wall clock (TIMESTAMP_NTZ), whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+
+
 def rows_differ(left: str, right: str, columns: list[str]) -> Column:
     """True when any column differs between two aliases, NULL equal to NULL."""
     cond = F.lit(False)

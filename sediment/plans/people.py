@@ -164,11 +164,9 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = late.groupBy("load_folder").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.min("extracted_at").alias("oldest_extract"))
-    lag_seconds = (F.unix_micros(folder_month_start("load_folder").cast("timestamp"))
-                   - F.unix_micros(F.col("oldest_extract").cast("timestamp")))
+    lag_days = F.timestamp_diff("DAY", F.col("oldest_extract"), folder_month_start("load_folder"))
     return grouped.select("load_folder", "late_rows", "oldest_extract",
-                          F.floor(lag_seconds / F.lit(86_400_000_000)).cast("int")
-                          .alias("max_lag_days"))
+                          lag_days.cast("int").alias("max_lag_days"))
 
 
 LATE_ROWS_REPORT_SQL = """

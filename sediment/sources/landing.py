@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from sediment.functions.columns import is_data_file
+from sediment.functions.columns import is_data_file, utc_wall_clock
 from sediment.sources import fs
 
 # The declared schema of the people extract, in export order.
@@ -79,7 +79,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("path"),
         relative_path(F.col("path"), root_uri).alias("file_path"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+        utc_wall_clock("modificationTime").alias("modified_at"))
 
 
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +97,7 @@ def read_landing(spark: SparkSession, root: str, schema: StructType) -> DataFram
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
             .option("ignoreCorruptFiles", "true").parquet(root)
             .select("*", relative_path(F.col("_metadata.file_path"), root_uri).alias("source_file"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                    .alias("arrived_at")))
+                    utc_wall_clock("_metadata.file_modification_time").alias("arrived_at")))
 
 
 # --- schema inference, saved beside the checkpoint ----------------------------
