@@ -30,15 +30,18 @@ def reject_repeated_keys(source: DataFrame, key: str) -> None:
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str,
-           matched_col: str | None = "matched") -> DataFrame:
+           matched_col: str | None = "matched", check_keys: bool = True) -> DataFrame:
     """``MERGE INTO target USING source ON t.key = s.key WHEN MATCHED THEN
     UPDATE SET * WHEN NOT MATCHED THEN INSERT *``.
 
     Plain equality: a NULL key never matches, so every NULL-key source row is
     inserted.  Matched rows are overwritten even when nothing changed.
-    Target rows with no source row stay as they are.
+    Target rows with no source row stay as they are.  ``check_keys=False``
+    skips the repeated-key check for sources unique by construction (a
+    deduplicated stream).
     """
-    reject_repeated_keys(source, key)
+    if check_keys:
+        reject_repeated_keys(source, key)
     source_keys = source.where(F.col(key).isNotNull()).select(key).distinct()
     kept = target.join(source_keys, key, "left_anti")
     target_keys = (target.where(F.col(key).isNotNull()).select(key).distinct()

@@ -12,9 +12,10 @@ so readers switch from the old table to the new one in one step.  Empty
 batches are skipped.  The merge is idempotent, so a batch that Spark replays
 after a failure changes nothing.
 
-``FirstSeenSilver`` keeps the original pipeline's behaviour for comparison:
-the stream drops every row whose key was seen before (state in the
-checkpoint) and upserts the survivors, so later changes never reach silver.
+``FirstSeenSilver`` is the first-row-wins variant: the stream drops every
+row whose key was seen before (state in the checkpoint) and upserts the
+survivors, so later changes to a key never reach silver.  It serves loads
+that must keep the first record ever delivered per key.
 """
 
 from __future__ import annotations
@@ -114,8 +115,8 @@ class SilverLoad:
 
 
 class FirstSeenSilver:
-    """Silver as the original pipeline coded it: streaming deduplication on
-    the key with unbounded state, then an upsert of each micro-batch.
+    """First-row-wins silver: streaming deduplication on the key with
+    unbounded state, then an upsert of each micro-batch.
 
     Versions must reach the stream in order for "first seen" to mean "lowest
     version"; with one file per version, ``files_per_batch=1`` does that.
@@ -145,7 +146,7 @@ class FirstSeenSilver:
             merged = source
         else:
             merged = merge_ops.upsert(target.select(*SILVER_COLUMNS), source, self.key,
-                                      matched_col=None)
+                                      matched_col=None, check_keys=False)
         self.table.publish(merged)
         self.batches_merged += 1
 

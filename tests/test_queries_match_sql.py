@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it returns what the SQL
+"""Every query that has SQL beside it returns what the SQL
 returns, on the sf0.01 tables and on the small copy with NULLs, repeated
 rows and repeated keys."""
 
