@@ -31,10 +31,14 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
     """
     carried = [label] if label else []
     seed_ids = seeds.select(node).distinct()
+    # The edge table is materialised once, partitioned by parent, so every
+    # level reads it instead of re-deriving it from the source rows.
     children = (nodes.where(F.col(parent).isNotNull())
                      .join(seed_ids, node, "left_anti")
                      .select(F.col(parent).alias("_from"), F.col(node).alias("_to"),
-                             F.col(parent).alias("_parent")))
+                             F.col(parent).alias("_parent"))
+                     .repartition("_from")
+                     .checkpoint())
     frontier = (seeds.join(nodes, node, "left")
                      .select(node, parent, F.lit(0).alias("level"), *carried)
                      .checkpoint())
