@@ -154,3 +154,25 @@ def test_bucketed_silver_survives_restart_and_matches(spark, tmp_dir):
     tree = text.split("\n\n")[0].splitlines()
     join = next(i for i, line in enumerate(tree) if "SortMergeJoin" in line)
     assert "Sort" in tree[join + 1] and "restart_silver_state" in tree[join + 2]
+
+
+def test_csv_typed_read_and_landing(spark, tmp_dir):
+    from sediment.sources.landing import land_extract, read_csv_typed
+    # Made-up people for the test; one salary does not parse, one line is quoted.
+    text = ("ID,FIRSTNAME,MIDDLENAME,LASTNAME,GENDER,BIRTHDATE,SSN,SALARY\n"
+            "1, Ann ,,Lee,F,1980-01-02 03:04:05,905-52-9038,100\n"
+            '2,"Bo, Jr.",Ézra,Ng,M,,,abc\n'
+            "3,Cy,,,U,1990-05-06 00:00:00,000000000,\n")
+    path = f"{tmp_dir}/people.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(text)
+    got = [tuple(r) for r in read_csv_typed(spark, path, PERSON_SCHEMA).orderBy("id").collect()]
+    assert [g[0] for g in got] == [1, 2, 3]
+    assert got[0][1] == " Ann " and got[0][2] is None and got[0][7] == 100
+    assert got[1][1] == "Bo, Jr." and got[1][2] == "Ézra" and got[1][7] is None
+    assert got[2][3] is None and got[2][6] == "000000000"
+    folder = f"{tmp_dir}/landing/2024/07"
+    first = land_extract(spark, path, folder, 2, PERSON_SCHEMA).first()
+    again = land_extract(spark, path, folder, 2, PERSON_SCHEMA).first()
+    assert (first["rows_written"], first["files_written"]) == (3, 2)
+    assert (again["rows_written"], again["files_written"]) == (3, 2)  # a re-run replaces
