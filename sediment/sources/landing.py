@@ -103,11 +103,23 @@ def read_landing(spark: SparkSession, root: str, schema: StructType) -> DataFram
 # --- schema inference, saved beside the checkpoint ----------------------------
 
 def infer_schema(spark: SparkSession, paths: list[str]) -> StructType | None:
-    """Merged schema of the given Parquet files (footers only)."""
+    """Merged schema of the given Parquet files (footers only).  Spark's own
+    merge refuses a column that is INT in one file and BIGINT in another;
+    then each file's footer is read and the schemas are merged with
+    widening, as ``merge_schemas`` does."""
     if not paths:
         return None
-    return (spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
-            .parquet(*paths).schema)
+    try:
+        return (spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
+                .parquet(*paths).schema)
+    except Exception as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    merged = None
+    for path in paths:
+        merged = merge_schemas(merged, spark.read.option("ignoreCorruptFiles", "true")
+                               .parquet(path).schema)
+    return merged
 
 
 _WIDENING = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"),

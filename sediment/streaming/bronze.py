@@ -4,9 +4,10 @@ Each run drains the landing files that arrived since the last run
 (Structured Streaming file source, ``availableNow`` trigger, progress kept in
 the checkpoint) and commits every non-empty micro-batch as one version:
 
-* ``bronze/_commit_version=<v>``: the rows with a key, plus ``source_file``,
-  ``ingestion_time``, ``_change_type`` (the row's ``op``, else 'insert') and
-  ``_commit_timestamp``;
+* ``bronze/_commit_version=<v>``: the rows with a key, declared columns in
+  their declared types (values that do not fit kept in ``_rescued_data``),
+  plus ``source_file``, ``ingestion_time``, ``_change_type`` (the row's
+  ``op``, else 'insert') and ``_commit_timestamp``;
 * ``quarantine/_commit_version=<v>``: rows without a key, with the reason;
 * ``files/_commit_version=<v>``: the files the version read and their rows;
 * ``unreadable/_commit_version=<v>``: files that are not valid Parquet;
@@ -38,8 +39,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.sources import catalog, fs
-from sediment.sources.landing import (MAX_FILE_AGE, SavedSchema, infer_schema, list_data_files,
-                                      relative_path)
+from sediment.sources.landing import (EXTRACT_EXTRA, MAX_FILE_AGE, PERSON_SCHEMA, SavedSchema,
+                                      infer_schema, list_data_files, relative_path, rescue)
 
 BRONZE_COLUMNS = PERSON_COLUMNS + ["email", "op", "extracted_at", "source_file",
                                    "ingestion_time", "_change_type", "_commit_version",
@@ -201,10 +202,17 @@ class BronzeIngest:
         cols = set(batch.columns)
         extra = [c for c in ["email", "op", "extracted_at"] if c in cols]
         change_type = F.coalesce(F.col("op"), F.lit("insert")) if "op" in cols else F.lit("insert")
-        rows = batch.where(~key_null).select(
-            *PERSON_COLUMNS, *extra, "source_file",
+        # Declared columns are stored with their declared types whatever type
+        # a file carried (a widened or drifted column); a value that does not
+        # fit is kept as text in _rescued_data.  Other columns pass through.
+        declared = StructType(PERSON_SCHEMA.fields + [f for f in EXTRACT_EXTRA.fields
+                                                      if f.name in extra])
+        others = [c for c in batch.columns if c not in declared.fieldNames()]
+        conformed = rescue(batch.where(~key_null), declared, keep=others)
+        rows = conformed.select(
+            *PERSON_COLUMNS, *extra, *[c for c in others if c != "source_file"], "source_file",
             stamp.alias("ingestion_time"), change_type.alias("_change_type"),
-            stamp.alias("_commit_timestamp"))
+            stamp.alias("_commit_timestamp"), "_rescued_data")
         self._write_once(rows, self.part("bronze", version))
         quarantined = batch.where(key_null).select(
             *PERSON_COLUMNS, "source_file", F.lit("null_id").alias("reason"))
@@ -289,6 +297,8 @@ class BronzeIngest:
         """Schema of the bronze change table as a stream reads it: the saved
         landing schema plus lineage and commit columns (version as BIGINT)."""
         landing = self.schema_store.load() or StructType([])
+        declared = {f.name: f for f in PERSON_SCHEMA.fields + EXTRACT_EXTRA.fields}
+        landing = StructType([declared.get(f.name, f) for f in landing.fields])
         lineage = StructType([
             StructField("source_file", StringType()),
             StructField("ingestion_time", TimestampNTZType()),

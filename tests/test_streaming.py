@@ -176,3 +176,22 @@ def test_csv_typed_read_and_landing(spark, tmp_dir):
     again = land_extract(spark, path, folder, 2, PERSON_SCHEMA).first()
     assert (first["rows_written"], first["files_written"]) == (3, 2)
     assert (again["rows_written"], again["files_written"]) == (3, 2)  # a re-run replaces
+
+
+def test_bronze_conforms_drifted_types(spark, tmp_dir):
+    land = f"{tmp_dir}/landing"
+    _write(land, "customer/2024/07/part-0.parquet", [_person(1, 10)], 1e9)
+    # A later file carries salary as BIGINT, one value too large for INT.
+    path = os.path.join(land, "customer/2024/08/part-0.parquet")
+    os.makedirs(os.path.dirname(path))
+    pq.write_table(pa.table({"id": pa.array([2, 3], pa.int64()),
+                             "salary": pa.array([20, 5_000_000_000], pa.int64()),
+                             "op": pa.array(["insert", "insert"])}), path)
+    os.utime(path, (1e9 + 50, 1e9 + 50))
+    ingest = BronzeIngest(spark, land, f"{tmp_dir}/tables")
+    ingest.run("2024-09-01 00:00:00")
+    stored = spark.read.parquet(f"{tmp_dir}/tables/bronze")
+    assert dict(stored.dtypes)["salary"] == "int"
+    got = {r["id"]: (r["salary"], r["_rescued_data"]) for r in stored.collect()}
+    assert got == {1: (10, None), 2: (20, None), 3: (None, '{"salary":"5000000000"}')}
+    assert sorted(r["id"] for r in ingest.bronze().collect()) == [1, 2, 3]
