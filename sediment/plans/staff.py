@@ -508,10 +508,10 @@ FROM staff ORDER BY salary DESC NULLS LAST, emp_id, dept_id LIMIT 10
 def staff_page_offset(spark: SparkSession, data_dir: str, skip: int = 3,
                       size: int = 10) -> DataFrame:
     """One page of staff in key order: skip rows, return the next page."""
-    order = [F.col("emp_id").asc(), F.col("dept_id").asc()]
+    order = [F.col("emp_id").asc(), F.col("dept_id").asc(), F.col("last_name").asc()]
     page = (staff(spark, data_dir).select("emp_id", "dept_id", "last_name")
             .orderBy(*order).offset(skip).limit(size))
-    return page.select((F.row_number().over(Window.orderBy(*order, "last_name")) + skip)
+    return page.select((F.row_number().over(Window.orderBy(*order)) + skip)
                        .cast("int").alias("position"), "emp_id", "dept_id", "last_name")
 
 
