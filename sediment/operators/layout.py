@@ -49,7 +49,7 @@ def hash_label(col: str, parts: int) -> Column:
     return F.pmod(F.hash(F.col(col)), F.lit(parts)).cast("int")
 
 
-def write_partitioned(df: DataFrame, path: str, label: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, label: str, mode: str = "errorifexists") -> None:
     """Write one folder per label value.  Rows are sorted by label inside each
     task so every task keeps one open file at a time; there is no shuffle,
     so a label holding most rows is still written by many tasks."""
@@ -57,7 +57,7 @@ def write_partitioned(df: DataFrame, path: str, label: str, mode: str = "overwri
 
 
 def write_clustered(df: DataFrame, path: str, columns: list[str],
-                    files: int | None = None, mode: str = "overwrite") -> None:
+                    files: int | None = None, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` range-partitioned and sorted on ``columns`` so each file
     covers a narrow key range and Parquet statistics skip the rest."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -65,7 +65,7 @@ def write_clustered(df: DataFrame, path: str, columns: list[str],
        .write.mode(mode).parquet(path))
 
 
-def compact(df: DataFrame, path: str, files: int = 1, mode: str = "overwrite") -> None:
+def compact(df: DataFrame, path: str, files: int = 1, mode: str = "errorifexists") -> None:
     """Rewrite a folder's rows into ``files`` files without a full shuffle
     (``coalesce`` merges input partitions)."""
     df.coalesce(files).write.mode(mode).parquet(path)

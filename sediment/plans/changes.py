@@ -190,7 +190,8 @@ def compact_changes(changes: DataFrame, horizon: str, out_path: str,
                 f"horizon {horizon} is past the consumer position {position}")
     kept = chg.without_removable(changes, ts_literal(horizon))
     kept.write.mode("errorifexists").partitionBy("_commit_version").parquet(out_path)
-    return changes.sparkSession.read.parquet(out_path).select(*changes.columns)
+    return changes.sparkSession.read.schema(kept.schema).parquet(out_path) \
+        .select(*changes.columns)
 
 
 def _later(horizon: str, position) -> bool:

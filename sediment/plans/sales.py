@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sediment.operators import layout
 from sediment.operators.ordered import running_total
@@ -29,24 +30,28 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_sales")
 
 
-def write_year_ranges(df: DataFrame, path: str) -> None:
-    """Write sales into one folder per named year range."""
-    layout.write_partitioned(df.withColumn("partition", layout.range_label("sale_year", YEAR_RANGES)),
-                             path, "partition")
+def write_year_ranges(df: DataFrame, path: str) -> StructType:
+    """Write sales into one folder per named year range; returns the
+    written schema (the partition column last)."""
+    labelled = df.withColumn("partition", layout.range_label("sale_year", YEAR_RANGES))
+    layout.write_partitioned(labelled, path, "partition")
+    return labelled.schema
 
 
-def read_partition(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_partition(spark: SparkSession, path: str, name: str,
+                   schema: StructType | None = None) -> DataFrame:
     """Read one named partition; the filter on the partition column prunes
     every other folder before any file is opened."""
-    return spark.read.parquet(path).where(F.col("partition") == name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col("partition") == name)
 
 
 def sales_year_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and amount per year-range partition, read back from the written
     partitioned table."""
     path = scratch_root(spark, "sales-by-year-range")
-    write_year_ranges(sales(spark, data_dir), path)
-    return (spark.read.parquet(path).groupBy("partition")
+    schema = write_year_ranges(sales(spark, data_dir), path)
+    return (spark.read.schema(schema).parquet(path).groupBy("partition")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("amount").cast("decimal(22,2)").alias("amount_total")))
 
@@ -69,10 +74,11 @@ def sales_region_list_partition(spark: SparkSession, data_dir: str) -> DataFrame
     layout.write_partitioned(labelled.where(F.col("partition").isNotNull()), f"{root}/table",
                              "partition")
     labelled.where(F.col("partition").isNull()).drop("partition") \
-        .write.mode("overwrite").parquet(f"{root}/rejected")
-    accepted = spark.read.parquet(f"{root}/table").groupBy("partition") \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    rejected = spark.read.parquet(f"{root}/rejected").agg(F.count(F.lit(1)).alias("rows")) \
+        .write.mode("errorifexists").parquet(f"{root}/rejected")
+    accepted = spark.read.schema(labelled.schema).parquet(f"{root}/table") \
+        .groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
+    rejected = spark.read.schema(labelled.drop("partition").schema).parquet(f"{root}/rejected") \
+        .agg(F.count(F.lit(1)).alias("rows")) \
         .where(F.col("rows") > 0).select(F.lit("rejected").alias("partition"), "rows")
     return accepted.unionByName(rejected)
 

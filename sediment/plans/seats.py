@@ -77,7 +77,8 @@ def seat_hash_partition(spark: SparkSession, data_dir: str, parts: int = 4) -> D
     labelled = seats(spark, data_dir).withColumn("partition",
                                                  layout.remainder_label("seat_id", parts))
     layout.write_partitioned(labelled, path, "partition")
-    return spark.read.parquet(path).select("seat_id", F.col("partition").cast("int"))
+    return spark.read.schema(labelled.schema).parquet(path) \
+        .select("seat_id", F.col("partition").cast("int"))
 
 
 SEAT_HASH_PARTITION_SQL = """

@@ -571,7 +571,7 @@ def staff_key_partition(spark: SparkSession, data_dir: str, parts: int = 8) -> D
     path = scratch_root(spark, "staff-by-key")
     labelled = staff(spark, data_dir).withColumn("partition", layout.hash_label("emp_id", parts))
     layout.write_partitioned(labelled, path, "partition")
-    return (spark.read.parquet(path)
+    return (spark.read.schema(labelled.schema).parquet(path)
             .select("emp_id", "dept_id", F.col("partition").cast("int")))
 
 
@@ -580,8 +580,9 @@ def staff_cluster_for_lookup(spark: SparkSession, data_dir: str, dept_id: int =
     """Rewrite staff clustered on (dept_id, emp_id), then look up one
     department and an employee range; statistics skip non-overlapping files."""
     path = scratch_root(spark, "staff-clustered")
-    layout.write_clustered(staff(spark, data_dir), path, ["dept_id", "emp_id"])
-    return (spark.read.parquet(path)
+    rows = staff(spark, data_dir)
+    layout.write_clustered(rows, path, ["dept_id", "emp_id"])
+    return (spark.read.schema(rows.schema).parquet(path)
             .where((F.col("dept_id") == dept_id) & F.col("emp_id").between(emp_from, emp_to))
             .select(*STAFF_COLUMNS))
 
