@@ -612,3 +612,50 @@ SELECT project_id, project_name FROM projects
 UNION ALL SELECT i, 'Untitled' FROM range(301, 306) t(i)
 UNION ALL SELECT i, NULL FROM range(306, 311) t(i)
 """
+
+
+# Subtree sizes in SQL: the tree reachable from the top managers, then the
+# (ancestor, descendant) pairs inside it.
+ORG_SUBTREE_SIZE_SQL = """
+WITH RECURSIVE nodes AS (SELECT emp_id, min(mgr_id) AS mgr_id FROM staff GROUP BY emp_id),
+tree AS (
+  SELECT emp_id FROM nodes WHERE emp_id IN (1001, 1002, 1003)
+  UNION
+  SELECT n.emp_id FROM nodes n JOIN tree t ON n.mgr_id = t.emp_id
+  WHERE n.emp_id NOT IN (1001, 1002, 1003)),
+edges AS (
+  SELECT n.mgr_id AS anc, n.emp_id AS des FROM nodes n JOIN tree t ON n.emp_id = t.emp_id
+  WHERE n.emp_id NOT IN (1001, 1002, 1003) AND n.mgr_id IS NOT NULL),
+pairs AS (
+  SELECT anc, des FROM edges
+  UNION
+  SELECT p.anc, e.des FROM pairs p JOIN edges e ON e.anc = p.des)
+SELECT t.emp_id,
+       (SELECT count(*) FROM edges e WHERE e.anc = t.emp_id) AS direct_reports,
+       (SELECT count(DISTINCT des) FROM pairs p WHERE p.anc = t.emp_id) AS all_reports
+FROM tree t
+"""
+
+# Broken chains in SQL: walk up from every node no top manager reaches, at
+# most as many steps as there are nodes; the walk meets a missing manager, a
+# node without manager, or else goes round a cycle.
+HIERARCHY_BROKEN_CHAINS_SQL = """
+WITH RECURSIVE nodes AS (SELECT emp_id, min(mgr_id) AS mgr_id FROM staff GROUP BY emp_id),
+tree AS (
+  SELECT emp_id FROM nodes WHERE emp_id IN (1001, 1002, 1003)
+  UNION
+  SELECT n.emp_id FROM nodes n JOIN tree t ON n.mgr_id = t.emp_id
+  WHERE n.emp_id NOT IN (1001, 1002, 1003)),
+up AS (
+  SELECT emp_id AS start, emp_id AS cur, 0 AS steps FROM nodes
+  WHERE emp_id NOT IN (SELECT emp_id FROM tree)
+  UNION ALL
+  SELECT u.start, n.mgr_id, u.steps + 1 FROM up u JOIN nodes n ON n.emp_id = u.cur
+  WHERE n.mgr_id IN (SELECT emp_id FROM nodes) AND u.steps < (SELECT count(*) FROM nodes))
+SELECT start AS emp_id,
+       CASE WHEN bool_or(n.mgr_id IS NOT NULL AND n.mgr_id NOT IN (SELECT emp_id FROM nodes)) THEN 'missing'
+            WHEN bool_or(n.mgr_id IS NULL) THEN 'no_manager'
+            ELSE 'cycle' END AS problem
+FROM up u JOIN nodes n ON n.emp_id = u.cur
+GROUP BY start
+"""
