@@ -122,6 +122,29 @@ def infer_schema(spark: SparkSession, paths: list[str]) -> StructType | None:
     return merged
 
 
+def infer_schema_split(spark: SparkSession, saved: StructType | None,
+                       paths: list[str]) -> tuple[StructType | None, list[str]]:
+    """Merge the schemas of new files into ``saved``, setting aside files
+    whose column types cannot widen into it.  Returns the merged schema and
+    the set-aside paths (read later under their own schema).  The common
+    case is one distributed footer read; files are inspected one by one only
+    when that merge fails."""
+    if not paths:
+        return saved, []
+    try:
+        return merge_schemas(saved, infer_schema(spark, paths)), []
+    except TypeError:
+        pass
+    merged, conflicting = saved, []
+    for path in paths:
+        seen = spark.read.option("ignoreCorruptFiles", "true").parquet(path).schema
+        try:
+            merged = merge_schemas(merged, seen)
+        except TypeError:
+            conflicting.append(path)
+    return merged, conflicting
+
+
 _WIDENING = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"),
              ("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"),
              ("float", "double"), ("timestamp_ntz", "timestamp")}
@@ -212,9 +235,10 @@ def rescue(df: DataFrame, declared: StructType, rescued_col: str = "_rescued_dat
     ``try_cast``; a non-NULL value that fails the cast, and every column
     outside the declared schema, is kept as raw text in a JSON object
     (column name to text) in ``rescued_col``, NULL for a clean row.
-    ``keep`` columns pass through untouched (lineage)."""
-    keep = keep or []
-    present = {c.lower(): c for c in df.columns}
+    ``keep`` columns pass through untouched (lineage).  Entries already in
+    ``rescued_col`` are kept."""
+    keep = [c for c in (keep or []) if c != rescued_col]
+    present = {c.lower(): c for c in df.columns if c != rescued_col}
     cols, rescued = [], []
     for field in declared.fields:
         src = present.get(field.name.lower())
@@ -229,14 +253,17 @@ def rescue(df: DataFrame, declared: StructType, rescued_col: str = "_rescued_dat
             rescued.append((field.name, F.when(failed, F.col(src).cast("string"))))
     declared_names = {f.name.lower() for f in declared.fields} | {k.lower() for k in keep}
     for c in df.columns:
-        if c.lower() not in declared_names:
+        if c != rescued_col and c.lower() not in declared_names:
             rescued.append((c, F.col(c).cast("string")))
+    entries = F.create_map().cast("map<string,string>")
     if rescued:
-        entries = F.map_from_arrays(
-            F.array(*[F.lit(name) for name, _ in rescued]),
-            F.array(*[value for _, value in rescued]))
-        kept_entries = F.map_filter(entries, lambda k, v: v.isNotNull())
-        blob = F.when(F.size(kept_entries) > 0, F.to_json(kept_entries))
-    else:
-        blob = F.lit(None).cast("string")
+        built = F.map_from_arrays(F.array(*[F.lit(name) for name, _ in rescued]),
+                                  F.array(*[value for _, value in rescued]))
+        entries = F.map_filter(built, lambda k, v: v.isNotNull())
+    if rescued_col in df.columns:
+        earlier = F.coalesce(F.from_json(F.col(rescued_col), "map<string,string>"),
+                             F.create_map().cast("map<string,string>"))
+        fresh = F.map_filter(entries, lambda k, v: ~F.array_contains(F.map_keys(earlier), k))
+        entries = F.map_concat(earlier, fresh)
+    blob = F.when(F.size(entries) > 0, F.to_json(entries))
     return df.select(*cols, blob.alias(rescued_col), *keep)

@@ -40,7 +40,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.sources import catalog, fs
 from sediment.sources.landing import (EXTRACT_EXTRA, MAX_FILE_AGE, PERSON_SCHEMA, SavedSchema,
-                                      infer_schema, list_data_files, relative_path, rescue)
+                                      infer_schema_split, list_data_files, relative_path,
+                                      rescue)
 
 BRONZE_COLUMNS = PERSON_COLUMNS + ["email", "op", "extracted_at", "source_file",
                                    "ingestion_time", "_change_type", "_commit_version",
@@ -65,6 +66,7 @@ class BronzeIngest:
         self._run_time: str | None = None
         self._new_files: DataFrame | None = None
         self._new_sized: list[tuple[str, str]] = []
+        self._conflicting: list[tuple[str, str]] = []
         self._zero_row_files: DataFrame | None = None
 
     # -- paths ---------------------------------------------------------------
@@ -102,8 +104,14 @@ class BronzeIngest:
                      .select("path", "file_path").collect()]
         readable = [path for path, _ in new_sized]
         self._new_sized = new_sized
-        schema = self.schema_store.update(infer_schema(spark, readable)) if readable \
-            else self.schema_store.load()
+        schema, conflicting = infer_schema_split(spark, self.schema_store.load(), readable)
+        if readable:
+            self.schema_store.save(schema)
+        # Files whose column types cannot widen into the saved schema are
+        # skipped by the stream's reader; the batch reads them under their own
+        # schema and conforms them, so their rows are not lost.
+        by_path = dict(new_sized)
+        self._conflicting = [(p, by_path[p]) for p in conflicting]
         self._new_files = new_files
         self._zero_row_files = new_files.where(F.col("size_bytes") == 0) \
             .select("file_path", F.lit(0).cast("bigint").alias("rows"),
@@ -164,7 +172,7 @@ class BronzeIngest:
         committed = [] if audit is None else audit.select("_commit_version", "batch_id").collect()
         if any(r["batch_id"] == batch_id for r in committed):
             return  # replay of a committed batch
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = self._with_conflicting(spark, batch).persist(StorageLevel.MEMORY_AND_DISK)
         key_null = F.col(self.key).isNull()
         per_file = batch.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -196,6 +204,7 @@ class BronzeIngest:
                                  f"{self.root}/empty_reads/batch={batch_id}")
             batch.unpersist()
             self._new_files, self._new_sized, self._zero_row_files = None, [], None
+            self._conflicting = []
             return
         version = max([r["_commit_version"] for r in committed], default=0) + 1
         stamp = ts_literal(self._run_time)
@@ -207,15 +216,16 @@ class BronzeIngest:
         # fit is kept as text in _rescued_data.  Other columns pass through.
         declared = StructType(PERSON_SCHEMA.fields + [f for f in EXTRACT_EXTRA.fields
                                                       if f.name in extra])
-        others = [c for c in batch.columns if c not in declared.fieldNames()]
+        others = [c for c in batch.columns
+                  if c not in declared.fieldNames() and c != "_rescued_data"]
         conformed = rescue(batch.where(~key_null), declared, keep=others)
         rows = conformed.select(
             *PERSON_COLUMNS, *extra, *[c for c in others if c != "source_file"], "source_file",
             stamp.alias("ingestion_time"), change_type.alias("_change_type"),
             stamp.alias("_commit_timestamp"), "_rescued_data")
         self._write_once(rows, self.part("bronze", version))
-        quarantined = batch.where(key_null).select(
-            *PERSON_COLUMNS, "source_file", F.lit("null_id").alias("reason"))
+        quarantined = rescue(batch.where(key_null), declared, keep=others).select(
+            *PERSON_COLUMNS, "source_file", F.lit("null_id").alias("reason"), "_rescued_data")
         self._write_once(quarantined, self.part("quarantine", version))
         self._write_once(files.coalesce(1), self.part("files", version))
         if unreadable is not None:
@@ -234,10 +244,26 @@ class BronzeIngest:
                                  partition_by=["_commit_version"])
             catalog.add_partition(spark, self.table_name, "_commit_version", version)
         batch.unpersist()
-        # Zero-row and unreadable files of this run belong to its first version.
+        # Zero-row, unreadable and set-aside files of a run belong to its
+        # first version.
         self._new_files = None
         self._new_sized = []
         self._zero_row_files = None
+        self._conflicting = []
+
+    def _with_conflicting(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
+        """Add the rows of set-aside files, each read under its own schema and
+        conformed to the batch's column types (values that do not fit go to
+        ``_rescued_data``)."""
+        if not self._conflicting:
+            return batch
+        target = StructType([f for f in batch.schema.fields if f.name != "source_file"])
+        out = batch
+        for path, rel in self._conflicting:
+            own = spark.read.parquet(path)
+            conformed = rescue(own, target).withColumn("source_file", F.lit(rel))
+            out = out.unionByName(conformed, allowMissingColumns=True)
+        return out
 
     def _unreadable(self, spark: SparkSession, per_file: DataFrame) -> DataFrame | None:
         """New files with bytes that gave no rows and are not Parquet (no

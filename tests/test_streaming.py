@@ -195,3 +195,28 @@ def test_bronze_conforms_drifted_types(spark, tmp_dir):
     got = {r["id"]: (r["salary"], r["_rescued_data"]) for r in stored.collect()}
     assert got == {1: (10, None), 2: (20, None), 3: (None, '{"salary":"5000000000"}')}
     assert sorted(r["id"] for r in ingest.bronze().collect()) == [1, 2, 3]
+
+
+def test_bronze_keeps_rows_of_files_whose_types_conflict(spark, tmp_dir):
+    import datetime
+    land = f"{tmp_dir}/landing"
+    os.makedirs(f"{land}/customer/2024/07")
+    pq.write_table(pa.table({"id": pa.array([1], pa.int64()),
+                             "birthDate": pa.array([datetime.datetime(2000, 1, 1)], pa.timestamp("us")),
+                             "op": pa.array(["insert"])}), f"{land}/customer/2024/07/a.parquet")
+    # A later file carries birthDate as text, one value not a timestamp.
+    os.makedirs(f"{land}/customer/2024/08")
+    pq.write_table(pa.table({"id": pa.array([2, 3, None], pa.int64()),
+                             "birthDate": pa.array(["1990-02-03 00:00:00", "junk", None]),
+                             "op": pa.array(["insert", "insert", "insert"])}),
+                   f"{land}/customer/2024/08/b.parquet")
+    ingest = BronzeIngest(spark, land, f"{tmp_dir}/tables")
+    assert ingest.run("2024-09-01 00:00:00") == {"versions_added": 1, "rows_added": 3}
+    stored = {r["id"]: (r["birthDate"], r["_rescued_data"])
+              for r in spark.read.parquet(f"{tmp_dir}/tables/bronze").collect()}
+    assert stored == {1: (datetime.datetime(2000, 1, 1), None),
+                      2: (datetime.datetime(1990, 2, 3), None),
+                      3: (None, '{"birthDate":"junk"}')}
+    assert ingest.quarantine().count() == 1
+    files = {r["file_path"]: r["rows"] for r in spark.read.parquet(f"{tmp_dir}/tables/files").collect()}
+    assert files == {"customer/2024/07/a.parquet": 1, "customer/2024/08/b.parquet": 3}
