@@ -16,9 +16,11 @@ Orders are lists of ``(column, direction)`` with direction one of ``asc``,
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
+from pyspark.sql.types import NumericType
 
 Order = list[tuple[str, str]]
 
@@ -36,14 +38,50 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Relative rank error of the sampled range bounds.
+BOUND_ERROR = 0.001
+
+
+def _quantile_ranges(df: DataFrame, name: str, direction: str, n: int) -> DataFrame:
+    """Label rows of a single numeric order key with ordered ranges taken
+    from sampled quantiles (``approxQuantile``; at most ``n - 1`` bounds reach
+    the driver).  ``Bucketizer`` finds each row's range by binary search in
+    the JVM; equal keys always share a range and ranges follow key order, so
+    no range shuffle is needed."""
+    probabilities = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(name, probabilities, BOUND_ERROR))) \
+        if probabilities else []
+    splits = [float("-inf")] + [b for b in bounds if b not in (float("-inf"), float("inf"))] \
+        + [float("inf")]
+    if len(splits) < 3:
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol=name, outputCol="_bucket",
+                              handleInvalid="keep").transform(df)
+    descending = direction.startswith("desc")
+    nulls_first = direction.endswith("nulls_first") or direction == "asc"
+    rank = -F.col("_bucket") if descending else F.col("_bucket")
+    null_range = F.lit(-(1 << 30)) if nulls_first else F.lit(1 << 30)
+    return bucketed.withColumn("_range", F.when(F.col(name).isNull(), null_range)
+                                          .otherwise(rank).cast("int")).drop("_bucket")
+
+
 def exclusive_prefix(df: DataFrame, order: Order, values: dict[str, str],
                      partitions: int | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over all rows that
     come strictly before each row in ``order``.  Rows must be unique under
-    ``order``; aggregate first otherwise."""
+    ``order``; aggregate first otherwise.
+
+    Rows are cut into ordered ranges: by sampled quantiles when the order is
+    one numeric column (one shuffle, for the per-range window), otherwise by
+    ``repartitionByRange`` (a range shuffle, then the window's)."""
     n = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, *sort_columns(order))
-                .withColumn("_range", F.spark_partition_id()))
+    name, direction = order[0]
+    if len(order) == 1 and isinstance(df.schema[name].dataType, NumericType):
+        ranged = _quantile_ranges(df, name, direction, n)
+    else:
+        ranged = (df.repartitionByRange(n, *sort_columns(order))
+                    .withColumn("_range", F.spark_partition_id()))
     inside = (Window.partitionBy("_range").orderBy(*sort_columns(order))
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged
