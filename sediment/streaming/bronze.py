@@ -67,6 +67,7 @@ class BronzeIngest:
         self._new_files: DataFrame | None = None
         self._new_sized: list[tuple[str, str]] = []
         self._conflicting: list[tuple[str, str]] = []
+        self._added: list[tuple[int, int]] = []
         self._zero_row_files: DataFrame | None = None
 
     # -- paths ---------------------------------------------------------------
@@ -94,7 +95,7 @@ class BronzeIngest:
         now.  Returns the versions and rows this run added."""
         spark = self.spark
         self._run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        before = self._versions()
+        self._added = []
         listing = list_data_files(spark, self.landing_root)
         logged = self._logged_files()
         new_files = listing if logged is None else listing.join(
@@ -131,14 +132,8 @@ class BronzeIngest:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         new_files.unpersist()
-        after = self._versions()
-        added = [v for v in after if v not in before]
-        rows = 0
-        if added:
-            audit = self.audit()
-            rows = audit.where(F.col("_commit_version").isin(added)) \
-                .agg(F.sum("rows_written")).first()[0] or 0
-        return {"versions_added": len(added), "rows_added": int(rows)}
+        return {"versions_added": len(self._added),
+                "rows_added": int(sum(rows for _, rows in self._added))}
 
     def _logged_files(self) -> DataFrame | None:
         """Files already ingested: those of committed versions and those read
@@ -156,7 +151,7 @@ class BronzeIngest:
             out = out.unionByName(part)
         return out
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
         """Committed versions, read from the audit folder names (completed
         writes only) without scanning the audit rows."""
         out = []
@@ -237,6 +232,7 @@ class BronzeIngest:
             F.lit(totals["null_keys"]).cast("bigint").alias("rows_quarantined"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._write_once(audit_row.coalesce(1), self.part("audit", version))
+        self._added.append((version, int(totals["rows"] - totals["null_keys"])))
         if self.table_name:
             # The catalog shows a version only after its audit row exists.
             table_schema = StructType(rows.schema.fields + [StructField("_commit_version", LongType())])
