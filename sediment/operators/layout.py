@@ -72,5 +72,8 @@ def compact(df: DataFrame, path: str, files: int = 1, mode: str = "errorifexists
 
 
 def file_counts(df: DataFrame) -> DataFrame:
-    """Rows per physical file of a scanned DataFrame, from the file metadata."""
-    return df.select(F.col("_metadata.file_path").alias("file")).groupBy("file").count()
+    """Rows and bytes per physical file of a scanned DataFrame, from the file
+    metadata (one partial aggregate; contents are not collected)."""
+    return (df.select(F.col("_metadata.file_path").alias("file"),
+                      F.col("_metadata.file_size").alias("size_bytes"))
+              .groupBy("file", "size_bytes").agg(F.count(F.lit(1)).alias("rows")))
