@@ -352,3 +352,13 @@ def test_generated_domain_follows_updates(spark):
     updated = dml.update_where(stored, F.col("id") == 1, {"email_id": F.lit("a@new.example")})
     again = dml.with_generated(updated, gen)
     assert rows(again, "id", "email_domain") == [(1, "new.example"), (2, None), (3, "plain")]
+
+
+def test_file_counts_report_rows_and_bytes_per_file(spark, tmp_dir):
+    df = spark.range(100).repartition(4)
+    df.write.parquet(f"{tmp_dir}/t")
+    counts = layout.file_counts(spark.read.parquet(f"{tmp_dir}/t")).collect()
+    assert len(counts) == 4
+    assert sum(r["rows"] for r in counts) == 100
+    for r in counts:
+        assert os.path.getsize(r["file"].replace("file:", "", 1)) == r["size_bytes"]
