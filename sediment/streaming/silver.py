@@ -12,10 +12,10 @@ so readers switch from the old table to the new one in one step.  Empty
 batches are skipped.  The merge is idempotent, so a batch that Spark replays
 after a failure changes nothing.
 
-``FirstSeenSilver`` is the first-row-wins variant: the stream drops every
-row whose key was seen before (state in the checkpoint) and upserts the
-survivors, so later changes to a key never reach silver.  It serves loads
-that must keep the first record ever delivered per key.
+``FirstSeenSilver`` is the first-row-wins variant: per key the stream keeps
+the change of the lowest version (streaming aggregation state in the
+checkpoint) and upserts it, so later changes to a key never reach silver.
+It serves loads that must keep the first record ever delivered per key.
 """
 
 from __future__ import annotations
@@ -115,16 +115,20 @@ class SilverLoad:
 
 
 class FirstSeenSilver:
-    """First-row-wins silver: streaming deduplication on the key with
-    unbounded state, then an upsert of each micro-batch.
-
-    Versions must reach the stream in order for "first seen" to mean "lowest
-    version"; with one file per version, ``files_per_batch=1`` does that.
+    """First-row-wins silver: per key only a change of its lowest version
+    passes, and passing rows are upserted.
+
+    The stream keeps, per key (NULL being one key), the smallest
+    ``(version, row)`` seen so far as streaming aggregation state in the
+    checkpoint, so the first version wins however the versions are split
+    into micro-batches and across restarts.  Each micro-batch upserts the
+    keys it touched, matching keys NULL-safe, so a key re-emitted with the
+    same first row changes nothing.
     """
 
     def __init__(self, spark: SparkSession, change_root: str, silver_root: str,
                  checkpoint: str | None = None, start_version: int = 1,
-                 files_per_batch: int | None = 1, key: str = "id"):
+                 files_per_batch: int | None = None, key: str = "id"):
         self.spark = spark
         self.change_root = change_root
         self.table = SnapshotTable(spark, silver_root)
@@ -137,26 +141,30 @@ class FirstSeenSilver:
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        source = batch.select(*PERSON_COLUMNS,
-                              F.col("_commit_version").cast("bigint").alias("bronze_version"),
-                              F.col("_change_type").alias("change_type"),
-                              F.col("_commit_timestamp").alias("commit_timestamp"))
+        source = batch.select(self.key, "_first.*").select(
+            *SILVER_COLUMNS)
         target = self.table.read()
         if target is None:
             merged = source
         else:
-            merged = merge_ops.upsert(target.select(*SILVER_COLUMNS), source, self.key,
-                                      matched_col=None, check_keys=False)
+            kept = target.select(*SILVER_COLUMNS).join(
+                source.select(F.col(self.key).alias("_k")),
+                F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
+            merged = kept.unionByName(source)
         self.table.publish(merged)
         self.batches_merged += 1
 
     def run(self) -> int:
         self.batches_merged = 0
         schema = change_table_schema(self.spark, self.change_root)
-        stream = (read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
-                  .where(F.col("_commit_version") >= self.start_version)
-                  .dropDuplicates([self.key]))
-        query = (stream.writeStream.foreachBatch(self._merge)
+        rows = (read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
+                .where(F.col("_commit_version") >= self.start_version))
+        first = F.struct(F.col("_commit_version").cast("bigint").alias("bronze_version"),
+                         *[F.col(c) for c in PERSON_COLUMNS if c != self.key],
+                         F.col("_change_type").alias("change_type"),
+                         F.col("_commit_timestamp").alias("commit_timestamp"))
+        firsts = rows.groupBy(self.key).agg(F.min(first).alias("_first"))
+        query = (firsts.writeStream.outputMode("update").foreachBatch(self._merge)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()

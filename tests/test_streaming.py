@@ -220,3 +220,18 @@ def test_bronze_keeps_rows_of_files_whose_types_conflict(spark, tmp_dir):
     assert ingest.quarantine().count() == 1
     files = {r["file_path"]: r["rows"] for r in spark.read.parquet(f"{tmp_dir}/tables/files").collect()}
     assert files == {"customer/2024/07/a.parquet": 1, "customer/2024/08/b.parquet": 3}
+
+
+def test_first_seen_silver_keeps_lowest_version_across_runs(spark, tmp_dir):
+    from sediment.streaming.silver import FirstSeenSilver
+    _change_table(spark, f"{tmp_dir}/changes", [(1, 10, "insert", 1, "2025-01-01"),
+                                                (None, 5, "insert", 1, "2025-01-01")])
+    load = FirstSeenSilver(spark, f"{tmp_dir}/changes", f"{tmp_dir}/silver")
+    load.run()
+    _change_table(spark, f"{tmp_dir}/changes", [(1, 99, "update_postimage", 2, "2025-01-02"),
+                                                (2, 20, "insert", 2, "2025-01-02"),
+                                                (None, 6, "insert", 2, "2025-01-02")])
+    FirstSeenSilver(spark, f"{tmp_dir}/changes", f"{tmp_dir}/silver").run()
+    got = sorted(((r["id"] or -1), r["salary"], r["bronze_version"])
+                 for r in load.silver().collect())
+    assert got == [(-1, 5, 1), (1, 10, 1), (2, 20, 2)]
