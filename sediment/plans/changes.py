@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.operators import changes as chg
 from sediment.operators import merge as merge_ops
 from sediment.session import scratch_root
+from sediment.sources import catalog
 from sediment.sources.tables import read_table
 
 CHANGE_COLUMNS = PERSON_COLUMNS + ["_rescued_data", "ingestion_time", "source_file",
@@ -175,13 +177,15 @@ def consumer_position(changes: DataFrame) -> DataFrame:
 
 
 def compact_changes(changes: DataFrame, horizon: str, out_path: str,
-                    force: bool = False) -> DataFrame:
+                    force: bool = False, table_name: str | None = None) -> DataFrame:
     """Rewrite the change feed without the rows a horizon removes.
 
     Refuses (nothing written) when the horizon lies past the silver
     consumer's position, unless ``force``.  Survivors go to ``out_path``, a
-    new location; readers switch to it, and a silver consumer of the compacted
-    feed starts with a fresh checkpoint.
+    new location partitioned by version; with ``table_name`` that catalog
+    table is switched to it in one metadata step.  A silver consumer of the
+    compacted feed starts with a fresh checkpoint (a file stream tracks files
+    by path).
     """
     if not force:
         position = consumer_position(changes).first()[0]
@@ -190,8 +194,13 @@ def compact_changes(changes: DataFrame, horizon: str, out_path: str,
                 f"horizon {horizon} is past the consumer position {position}")
     kept = chg.without_removable(changes, ts_literal(horizon))
     kept.write.mode("errorifexists").partitionBy("_commit_version").parquet(out_path)
-    return changes.sparkSession.read.schema(kept.schema).parquet(out_path) \
-        .select(*changes.columns)
+    spark = changes.sparkSession
+    if table_name:
+        ordered = StructType([f for f in kept.schema.fields if f.name != "_commit_version"]
+                             + [kept.schema["_commit_version"]])
+        catalog.point_partitioned(spark, table_name, ordered, out_path, ["_commit_version"])
+        return spark.table(table_name).select(*changes.columns)
+    return spark.read.schema(kept.schema).parquet(out_path).select(*changes.columns)
 
 
 def _later(horizon: str, position) -> bool:
@@ -204,8 +213,8 @@ def retention_compact(spark: SparkSession, data_dir: str,
     """The change feed rewritten without removable rows, read back from its
     new location."""
     out = scratch_root(spark, "changes-compacted")
-    return compact_changes(change_feed(spark, data_dir), horizon, out, force) \
-        .select(*CHANGE_COLUMNS)
+    return compact_changes(change_feed(spark, data_dir), horizon, out, force,
+                           table_name="people_changes_compacted").select(*CHANGE_COLUMNS)
 
 
 RETENTION_COMPACT_SQL = f"""

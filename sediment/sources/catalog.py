@@ -84,6 +84,15 @@ def add_partition(spark: SparkSession, name: str, column: str, value) -> None:
     spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION (`{column}` = {value})")
 
 
+def point_partitioned(spark: SparkSession, name: str, schema: StructType, location: str,
+                      partition_by: list[str]) -> None:
+    """Register ``name`` as the partitioned table at ``location`` (replacing
+    a registration elsewhere; files stay) and register every partition
+    folder found there."""
+    create_table(spark, name, schema, location, partition_by, replace=True)
+    spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+
+
 def relocate(spark: SparkSession, name: str, location: str) -> None:
     """Point a table at another complete folder in one metadata step."""
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
