@@ -55,9 +55,13 @@ class BronzeIngest:
 
     def __init__(self, spark: SparkSession, landing_root: str, table_root: str,
                  checkpoint: str | None = None, key: str = "id",
-                 table_name: str | None = None):
+                 table_name: str | None = None, files_per_batch: int | None = None):
+        """``files_per_batch`` bounds a micro-batch for large backfills: a run
+        then commits one version per batch instead of one for everything
+        that arrived."""
         self.spark = spark
         self.table_name = table_name
+        self.files_per_batch = files_per_batch
         self.landing_root = landing_root
         self.root = table_root.rstrip("/")
         self.checkpoint = checkpoint or f"{self.root}/_checkpoints/bronze"
@@ -121,10 +125,12 @@ class BronzeIngest:
             new_files.unpersist()
             return {"versions_added": 0, "rows_added": 0}
         root_uri = fs.qualify(spark, self.landing_root)
-        stream = (spark.readStream.schema(schema)
+        reader = (spark.readStream.schema(schema)
                   .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-                  .option("ignoreCorruptFiles", "true").option("maxFileAge", MAX_FILE_AGE)
-                  .parquet(self.landing_root)
+                  .option("ignoreCorruptFiles", "true").option("maxFileAge", MAX_FILE_AGE))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        stream = (reader.parquet(self.landing_root)
                   .withColumn("source_file",
                               relative_path(F.col("_metadata.file_path"), root_uri)))
         query = (stream.writeStream.foreachBatch(self._commit_batch)
@@ -132,6 +138,8 @@ class BronzeIngest:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         new_files.unpersist()
+        if self.files_per_batch is not None and new_sized:
+            self._check_unread_files(spark, new_sized)
         return {"versions_added": len(self._added),
                 "rows_added": int(sum(rows for _, rows in self._added))}
 
@@ -181,7 +189,7 @@ class BronzeIngest:
                            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
         file_count = totals["files"]
         unreadable = None
-        if totals["files_with_rows"] < len(self._new_sized):
+        if self.files_per_batch is None and totals["files_with_rows"] < len(self._new_sized):
             # Some new file with bytes gave no row: find out whether it is
             # Parquet at all.
             unreadable = self._unreadable(spark, per_file)
@@ -247,6 +255,24 @@ class BronzeIngest:
         self._zero_row_files = None
         self._conflicting = []
 
+    def _check_unread_files(self, spark: SparkSession, new_sized: list[tuple[str, str]]) -> None:
+        """After a run in bounded batches: new files with bytes that no batch
+        logged are checked for the Parquet magic; those that are not Parquet
+        are listed (``unreadable/run=<time>``) and marked read so later runs
+        skip them."""
+        logged = self._logged_files()
+        candidates = spark.createDataFrame(new_sized, "path string, file_path string")
+        if logged is not None:
+            candidates = candidates.join(logged, "file_path", "left_anti")
+        self._new_sized = [(r.path, r.file_path) for r in candidates.collect()]
+        empty = spark.createDataFrame([], "file_path string")
+        found = self._unreadable(spark, empty)
+        if found is not None:
+            stamp = self._run_time.replace(" ", "T").replace(":", "")
+            self._write_once(found, f"{self.root}/unreadable/run={stamp}")
+            self._write_once(found.select("file_path"), f"{self.root}/empty_reads/run={stamp}")
+        self._new_sized = []
+
     def _with_conflicting(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
         """Add the rows of set-aside files, each read under its own schema and
         conformed to the batch's column types (values that do not fit go to

@@ -235,3 +235,28 @@ def test_first_seen_silver_keeps_lowest_version_across_runs(spark, tmp_dir):
     got = sorted(((r["id"] or -1), r["salary"], r["bronze_version"])
                  for r in load.silver().collect())
     assert got == [(-1, 5, 1), (1, 10, 1), (2, 20, 2)]
+
+
+def test_bronze_backfill_in_bounded_batches(spark, tmp_dir):
+    land = f"{tmp_dir}/landing"
+    for i in range(5):
+        _write(land, f"customer/2024/07/part-{i}.parquet", [_person(i + 1)], 1e9 + i)
+    ingest = BronzeIngest(spark, land, f"{tmp_dir}/tables", files_per_batch=2)
+    assert ingest.run("2024-08-01 00:00:00") == {"versions_added": 3, "rows_added": 5}
+    audit = sorted((r["_commit_version"], r["files_read"]) for r in ingest.audit_log().collect())
+    assert audit == [(1, 2), (2, 2), (3, 1)]
+    assert sorted(r["id"] for r in ingest.bronze().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_bronze_bounded_batches_list_corrupt_files(spark, tmp_dir):
+    land = f"{tmp_dir}/landing"
+    for i in range(3):
+        _write(land, f"customer/2024/07/part-{i}.parquet", [_person(i + 1)], 1e9 + i)
+    with open(f"{land}/customer/2024/07/part-9.parquet", "wb") as out:
+        out.write(b"not parquet at all")  # deliberately corrupt file made up for the test
+    ingest = BronzeIngest(spark, land, f"{tmp_dir}/tables", files_per_batch=2)
+    assert ingest.run("2024-08-01 00:00:00")["rows_added"] == 3
+    bad = [r["file_path"] for r in spark.read.parquet(f"{tmp_dir}/tables/unreadable").collect()]
+    assert bad == ["customer/2024/07/part-9.parquet"]
+    assert BronzeIngest(spark, land, f"{tmp_dir}/tables", files_per_batch=2) \
+        .run("2024-09-01 00:00:00")["versions_added"] == 0
