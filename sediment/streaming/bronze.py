@@ -10,7 +10,8 @@ the checkpoint) and commits every non-empty micro-batch as one version:
   ``op``, else 'insert') and ``_commit_timestamp``;
 * ``quarantine/_commit_version=<v>``: rows without a key, with the reason;
 * ``files/_commit_version=<v>``: the files the version read and their rows;
-* ``unreadable/_commit_version=<v>``: files that are not valid Parquet;
+* ``unreadable/_commit_version=<v>`` (``unreadable/run=<time>`` after a run
+  in bounded batches): files that are not valid Parquet;
 * ``audit/_commit_version=<v>``: one row per commit, written last;
 * ``empty_reads/batch=<id>``: files read by a batch that held no row (such a
   run makes no version, but its files count as ingested).
@@ -25,7 +26,9 @@ completed folders) and adds nothing twice.  Nothing is ever deleted.
 
 The landing schema is inferred from the new files before each run, saved
 beside the checkpoint and only ever widened, so later columns (such as an
-e-mail column added mid-year) are appended and older rows read NULL.
+e-mail column added mid-year) are appended and older rows read NULL.  A file
+whose column types cannot widen into it is read under its own schema and
+conformed in the batch, so its rows are kept.
 """
 
 from __future__ import annotations
@@ -50,6 +53,7 @@ QUARANTINE_COLUMNS = PERSON_COLUMNS + ["source_file", "reason", "_commit_version
 AUDIT_COLUMNS = ["_commit_version", "commit_timestamp", "operation", "files_read",
                  "rows_written", "rows_quarantined"]
 
+
 class BronzeIngest:
     """Incremental ingest of one landing root into one bronze table root."""
 
