@@ -260,3 +260,46 @@ def test_bronze_bounded_batches_list_corrupt_files(spark, tmp_dir):
     assert bad == ["customer/2024/07/part-9.parquet"]
     assert BronzeIngest(spark, land, f"{tmp_dir}/tables", files_per_batch=2) \
         .run("2024-09-01 00:00:00")["versions_added"] == 0
+
+
+def test_change_stream_start_time_and_restart(spark, tmp_dir):
+    from sediment.operators.changes import commit_history, versions_between
+    from sediment.streaming.landing_streams import stream_changes
+    from sediment.streaming.silver import change_table_schema
+    rows = [(1, 10, "insert", 1, "2025-01-01"), (2, 20, "insert", 2, "2025-02-01"),
+            (3, 30, "insert", 3, "2025-03-01")]
+    _change_table(spark, f"{tmp_dir}/changes", rows)
+    schema = change_table_schema(spark, f"{tmp_dir}/changes")
+    feed = spark.read.schema(schema).parquet(f"{tmp_dir}/changes")
+    history = commit_history(feed)
+    late = stream_changes(spark, f"{tmp_dir}/changes", f"{tmp_dir}/late", f"{tmp_dir}/cp1",
+                          schema, "2026-01-01 00:00:00", history)
+    assert late.count() == 0
+    args = (spark, f"{tmp_dir}/changes", f"{tmp_dir}/out", f"{tmp_dir}/cp2", schema,
+            "2025-02-01 00:00:00", history)
+    stream_changes(*args)
+    again = stream_changes(*args)
+    assert sorted(r["id"] for r in again.collect()) == [2, 3]
+    # Inclusive version windows split and rejoin exactly; an empty window reads nothing.
+    whole = sorted(r["id"] for r in versions_between(feed, 1, 3).collect())
+    parts = sorted(r["id"] for r in versions_between(feed, 1, 1).union(
+        versions_between(feed, 2, 3)).collect())
+    assert whole == parts == [1, 2, 3]
+    assert versions_between(feed, 3, 1).count() == 0
+
+
+def test_folder_counts_restart_counts_each_file_once(spark, tmp_dir):
+    from sediment.streaming.landing_streams import FolderCounts
+    from sediment.sources.landing import EXTRACT_EXTRA
+    schema = StructType(PERSON_SCHEMA.fields + EXTRACT_EXTRA.fields)
+    land = f"{tmp_dir}/landing"
+    _write(land, "customer/2024/07/part-0.parquet", [_person(1), _person(None)], 1e9)
+    counts = FolderCounts(spark, land, f"{tmp_dir}/counts", schema)
+    counts.run()
+    _write(land, "customer/2024/07/part-1.parquet", [_person(2)], 1e9 + 10)
+    _write(land, "customer/2024/08/part-0.parquet", [_person(3)], 1e9 + 20)
+    FolderCounts(spark, land, f"{tmp_dir}/counts", schema).run()
+    FolderCounts(spark, land, f"{tmp_dir}/counts", schema).run()  # idle restart
+    got = {r["load_folder"]: (r["rows"], r["files"], r["null_ids"])
+           for r in counts.report().collect()}
+    assert got == {"2024/07": (3, 2, 1), "2024/08": (1, 1, 0)}
