@@ -74,3 +74,17 @@ def qualify(spark: SparkSession, path: str) -> str:
 def has_success_marker(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (its _SUCCESS marker)."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+class CheckpointMismatch(RuntimeError):
+    """Output written under batch ids exists, but the stream's checkpoint is
+    new, so batch ids would start again at 0."""
+
+
+def guard_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Refuse to pair a fresh checkpoint with output keyed by batch id: the
+    restarted ids would be taken for replays and new data skipped."""
+    if exists(spark, output) and not exists(spark, checkpoint.rstrip("/") + "/offsets"):
+        raise CheckpointMismatch(
+            f"{output} holds earlier batches but checkpoint {checkpoint} is new; "
+            "resume with the original checkpoint or write to a new location")

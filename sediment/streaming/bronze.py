@@ -102,6 +102,7 @@ class BronzeIngest:
         (UTC wall clock, 'YYYY-MM-DD HH:MM:SS') stamps the commit; default
         now.  Returns the versions and rows this run added."""
         spark = self.spark
+        fs.guard_checkpoint(spark, self.checkpoint, f"{self.root}/audit")
         self._run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         self._added = []
         listing = list_data_files(spark, self.landing_root)

@@ -303,3 +303,15 @@ def test_folder_counts_restart_counts_each_file_once(spark, tmp_dir):
     got = {r["load_folder"]: (r["rows"], r["files"], r["null_ids"])
            for r in counts.report().collect()}
     assert got == {"2024/07": (3, 2, 1), "2024/08": (1, 1, 0)}
+
+
+def test_bronze_refuses_a_new_checkpoint_over_existing_commits(spark, tmp_dir):
+    import pytest
+    from sediment.sources.fs import CheckpointMismatch
+    land = f"{tmp_dir}/landing"
+    _write(land, "customer/2024/07/part-0.parquet", [_person(1)], 1e9)
+    BronzeIngest(spark, land, f"{tmp_dir}/tables").run("2024-08-01 00:00:00")
+    _write(land, "customer/2024/08/part-0.parquet", [_person(2)], 1e9 + 10)
+    fresh = BronzeIngest(spark, land, f"{tmp_dir}/tables", checkpoint=f"{tmp_dir}/other_cp")
+    with pytest.raises(CheckpointMismatch):
+        fresh.run("2024-09-01 00:00:00")
