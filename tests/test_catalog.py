@@ -42,3 +42,12 @@ def test_snapshot_table_switches_and_truncates(spark, tmp_dir):
     table.truncate()
     assert spark.table("cat_snap").count() == 0 and table.counter() == 3
     assert table.read().columns == ["id"]
+
+
+def test_incomplete_snapshot_is_never_current(spark, tmp_dir):
+    table = SnapshotTable(spark, f"{tmp_dir}/snap2")
+    table.publish(spark.range(3))
+    # A later write that died before committing leaves a folder without _SUCCESS.
+    spark.range(9).write.parquet(f"{tmp_dir}/snap2/v00000002-0badc0ffee00")
+    os.remove(f"{tmp_dir}/snap2/v00000002-0badc0ffee00/_SUCCESS")
+    assert table.read().count() == 3 and table.counter() == 1
