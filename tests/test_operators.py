@@ -362,3 +362,12 @@ def test_file_counts_report_rows_and_bytes_per_file(spark, tmp_dir):
     assert sum(r["rows"] for r in counts) == 100
     for r in counts:
         assert os.path.getsize(r["file"].replace("file:", "", 1)) == r["size_bytes"]
+
+
+def test_hierarchy_has_no_depth_limit(spark):
+    # A made-up chain of 105 managers, deeper than a recursive CTE's default limit.
+    chain = [(0, None)] + [(i, i - 1) for i in range(1, 106)]
+    nodes = hierarchy.single_parent(spark.createDataFrame(chain, "emp long, mgr long"),
+                                    "emp", "mgr")
+    levels = hierarchy.descend(nodes, nodes.where(F.col("emp") == 0).select("emp"), "emp", "mgr")
+    assert levels.agg(F.max("level")).first()[0] == 105 and levels.count() == 106
