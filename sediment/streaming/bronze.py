@@ -105,6 +105,8 @@ class BronzeIngest:
         fs.guard_checkpoint(spark, self.checkpoint, f"{self.root}/audit")
         self._run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         self._added = []
+        if not fs.exists(spark, self.landing_root):
+            return {"versions_added": 0, "rows_added": 0}  # nothing has landed yet
         listing = list_data_files(spark, self.landing_root)
         logged = self._logged_files()
         new_files = listing if logged is None else listing.join(

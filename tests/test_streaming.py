@@ -315,3 +315,9 @@ def test_bronze_refuses_a_new_checkpoint_over_existing_commits(spark, tmp_dir):
     fresh = BronzeIngest(spark, land, f"{tmp_dir}/tables", checkpoint=f"{tmp_dir}/other_cp")
     with pytest.raises(CheckpointMismatch):
         fresh.run("2024-09-01 00:00:00")
+
+
+def test_bronze_run_before_anything_landed(spark, tmp_dir):
+    ingest = BronzeIngest(spark, f"{tmp_dir}/not_yet", f"{tmp_dir}/tables")
+    assert ingest.run("2024-08-01 00:00:00") == {"versions_added": 0, "rows_added": 0}
+    assert ingest.bronze().count() == 0 and ingest.audit_log().count() == 0
