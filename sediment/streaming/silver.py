@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.operators import merge as merge_ops
-from sediment.sources import catalog
+from sediment.sources import catalog, fs
 from sediment.streaming.snapshots import SnapshotTable
 
 SILVER_COLUMNS = PERSON_COLUMNS + ["bronze_version", "change_type", "commit_timestamp"]
@@ -92,6 +92,8 @@ class SilverLoad:
     def run(self) -> int:
         """Apply every change not yet applied; returns the batches merged."""
         self.batches_merged = 0
+        if not fs.exists(self.spark, self.change_root):
+            return 0  # no change has been committed yet
         schema = self.schema or change_table_schema(self.spark, self.change_root)
         stream = read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
         query = (stream.writeStream.foreachBatch(self._merge)
@@ -156,6 +158,8 @@ class FirstSeenSilver:
 
     def run(self) -> int:
         self.batches_merged = 0
+        if not fs.exists(self.spark, self.change_root):
+            return 0
         schema = change_table_schema(self.spark, self.change_root)
         rows = (read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
                 .where(F.col("_commit_version") >= self.start_version))

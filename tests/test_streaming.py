@@ -321,3 +321,8 @@ def test_bronze_run_before_anything_landed(spark, tmp_dir):
     ingest = BronzeIngest(spark, f"{tmp_dir}/not_yet", f"{tmp_dir}/tables")
     assert ingest.run("2024-08-01 00:00:00") == {"versions_added": 0, "rows_added": 0}
     assert ingest.bronze().count() == 0 and ingest.audit_log().count() == 0
+
+
+def test_silver_run_before_any_change(spark, tmp_dir):
+    load = SilverLoad(spark, f"{tmp_dir}/no_changes", f"{tmp_dir}/silver")
+    assert load.run() == 0 and load.silver().count() == 0
