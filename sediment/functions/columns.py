@@ -48,13 +48,6 @@ def folder_month_start(col: str | Column) -> Column:
     return F.to_timestamp_ntz(F.concat(c, F.lit("/01")), F.lit("yyyy/MM/dd"))
 
 
-def previous_month_folder(col: str | Column) -> Column:
-    """The ``YYYY/MM`` folder of the calendar month before ``col``."""
-    c = F.col(col) if isinstance(col, str) else col
-    start = F.to_date(F.concat(c, F.lit("/01")), "yyyy/MM/dd")
-    return F.date_format(F.add_months(start, -1), "yyyy/MM")
-
-
 def next_month_folder(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     start = F.to_date(F.concat(c, F.lit("/01")), "yyyy/MM/dd")

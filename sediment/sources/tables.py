@@ -9,7 +9,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` (a file or a folder of part files)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet by path; filters and projections reach the scan."""
-    return spark.read.parquet(path)

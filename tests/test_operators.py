@@ -371,3 +371,16 @@ def test_hierarchy_has_no_depth_limit(spark):
                                     "emp", "mgr")
     levels = hierarchy.descend(nodes, nodes.where(F.col("emp") == 0).select("emp"), "emp", "mgr")
     assert levels.agg(F.max("level")).first()[0] == 105 and levels.count() == 106
+
+
+def test_update_case_maps_listed_keys_only(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "k int, v string")
+    out = dml.update_case(df, "v", "k", {1: "one", 3: "three"})
+    assert rows(out, "k", "v") == ordered_rows([(1, "one"), (2, "b"), (3, "three"), (None, "d")])
+
+
+def test_with_ranks_attaches_rank_to_every_row(spark):
+    df = spark.createDataFrame([(5, "x"), (5, "y"), (None, "z"), (7, "w")], "g int, s string")
+    out = ordered.with_ranks(df, [("g", "desc_nulls_last")], partitions=2)
+    assert rows(out, "s", "rank", "dense_rank") == [("w", 1, 1), ("x", 2, 2), ("y", 2, 2),
+                                                      ("z", 4, 3)]
