@@ -37,6 +37,7 @@ class SnapshotTable:
         if name is None and bucket_by is not None:
             name = "snapshot_" + hashlib.md5(self.root.encode()).hexdigest()[:16]
         self.name = name
+        self._registered: str | None = None
 
     def _complete(self) -> list[tuple[int, str]]:
         found = []
@@ -59,12 +60,15 @@ class SnapshotTable:
     def _register(self, path: str) -> None:
         """Point the catalog name at ``path`` (after a restart the session
         catalog is empty, so the newest complete folder is registered again)."""
+        if self._registered == path and catalog.table_exists(self.spark, self.name):
+            return
         location = catalog.table_location(self.spark, self.name)
         if location is None:
             schema = self.spark.read.parquet(path).schema
             catalog.create_table(self.spark, self.name, schema, path, bucket_by=self.bucket_by)
         elif location.rstrip("/") != fs.qualify(self.spark, path).rstrip("/"):
             catalog.relocate(self.spark, self.name, path)
+        self._registered = path
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
