@@ -4,6 +4,7 @@ force or against the bound their purpose sets."""
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,19 +18,27 @@ def con(sf001):
     return duck(sf001)
 
 
-def test_approx_distinct_within_five_percent(spark, sf001, con):
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
+
+
+def test_approx_distinct_within_five_percent(spark, tables):
+    path, con = tables
     exact = dict(con.sql("SELECT load_folder, count(DISTINCT id) FROM person_landing "
                          "GROUP BY 1").fetchall())
-    for r in people.approx_distinct_persons_per_folder(spark, sf001).collect():
+    for r in people.approx_distinct_persons_per_folder(spark, path).collect():
         assert abs(r["distinct_ids_estimate"] - exact[r["load_folder"]]) <= 0.05 * exact[r["load_folder"]]
 
 
-def test_approx_quartiles_within_one_percent_rank(spark, sf001, con):
+def test_approx_quartiles_within_one_percent_rank(spark, tables):
+    path, con = tables
     salaries = {}
     for folder, salary in con.sql("SELECT load_folder, salary FROM person_landing "
                                   "WHERE salary IS NOT NULL").fetchall():
         salaries.setdefault(folder, []).append(salary)
-    for r in people.approx_salary_quartiles(spark, sf001).collect():
+    for r in people.approx_salary_quartiles(spark, path).collect():
         values = sorted(salaries[r["load_folder"]])
         n = len(values)
         for q, frac in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
