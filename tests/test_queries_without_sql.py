@@ -53,7 +53,8 @@ def _org(con):
     return nodes
 
 
-def test_subtree_sizes_brute_force(spark, sf001, con):
+def test_subtree_sizes_brute_force(spark, tables):
+    path, con = tables
     nodes = _org(con)
     children = {}
     for emp, mgr in nodes.items():
@@ -72,11 +73,12 @@ def test_subtree_sizes_brute_force(spark, sf001, con):
         if top in nodes:
             size(top)
     got = {r["emp_id"]: (r["direct_reports"], r["all_reports"])
-           for r in staff.org_subtree_size(spark, sf001).collect()}
+           for r in staff.org_subtree_size(spark, path).collect()}
     assert got == expect
 
 
-def test_broken_chains_brute_force(spark, sf001, con):
+def test_broken_chains_brute_force(spark, tables):
+    path, con = tables
     nodes = _org(con)
     expect = {}
     for emp in nodes:
@@ -96,7 +98,7 @@ def test_broken_chains_brute_force(spark, sf001, con):
                 break
             seen.add(mgr)
             cur = mgr
-    got = {r["emp_id"]: r["problem"] for r in staff.hierarchy_broken_chains(spark, sf001).collect()}
+    got = {r["emp_id"]: r["problem"] for r in staff.hierarchy_broken_chains(spark, path).collect()}
     assert got == expect
 
 
