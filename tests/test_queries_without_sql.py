@@ -102,26 +102,29 @@ def test_broken_chains_brute_force(spark, tables):
     assert got == expect
 
 
-def test_key_partition_keeps_keys_together_and_is_stable(spark, sf001):
-    first = staff.staff_key_partition(spark, sf001)
+def test_key_partition_keeps_keys_together_and_is_stable(spark, tables):
+    path, _ = tables
+    first = staff.staff_key_partition(spark, path)
     per_key = first.groupBy("emp_id").agg(F.countDistinct("partition").alias("n"))
     assert per_key.where(F.col("n") > 1).count() == 0
     assert first.where(~F.col("partition").between(0, 7)).count() == 0
-    again = {(r["emp_id"], r["partition"]) for r in staff.staff_key_partition(spark, sf001).collect()}
+    again = {(r["emp_id"], r["partition"]) for r in staff.staff_key_partition(spark, path).collect()}
     assert again == {(r["emp_id"], r["partition"]) for r in first.collect()}
 
 
-def test_repartition_by_id_keeps_ids_together(spark, sf001, con):
-    parts = people.people_repartition_by_id(spark, sf001)
+def test_repartition_by_id_keeps_ids_together(spark, tables):
+    path, con = tables
+    parts = people.people_repartition_by_id(spark, path)
     assert parts.count() == con.sql("SELECT count(*) FROM person_landing").fetchall()[0][0]
     per_id = parts.groupBy("id").agg(F.countDistinct("part").alias("n"))
     assert per_id.where(F.col("n") > 1).count() == 0
     assert parts.where(~F.col("part").between(0, 9)).count() == 0
 
 
-def test_silver_sample_rows_are_silver_rows(spark, sf001):
-    sample = changes.silver_sample_rows(spark, sf001)
-    silver = changes.silver_from_changes(spark, sf001).select(*sample.columns)
+def test_silver_sample_rows_are_silver_rows(spark, tables):
+    path, _ = tables
+    sample = changes.silver_sample_rows(spark, path)
+    silver = changes.silver_from_changes(spark, path).select(*sample.columns)
     assert sample.count() == min(10, silver.count())
     assert sample.subtract(silver).count() == 0
 
