@@ -1,0 +1,42 @@
+"""Connected components of a link table, computed as Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sediment.session import scratch_root
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable) for every node
+    that has a link.
+
+    In each round a node takes the smallest label among its neighbours' and its
+    label's own label, so long chains close in a few rounds.  Labels are written
+    to the shared checkpoint folder after every round, which also lets Spark
+    split the join tasks of a label that very many nodes share.
+    """
+    spark, root = links.sparkSession, scratch_root(links.sparkSession, "components")
+    links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node <> other") \
+        .unionByName(links.select(F.col(b).alias("node"), F.col(a).alias("other"))
+                     .where("node <> other")) \
+        .distinct().write.parquet(f"{root}/links")
+    sides = spark.read.parquet(f"{root}/links")
+    sides.select("node", F.col("node").alias("label"), F.lit(True).alias("changed")).distinct() \
+        .write.parquet(f"{root}/round-0")
+    rounds = 0
+    while True:
+        labels = spark.read.parquet(f"{root}/round-{rounds}")
+        if labels.where("changed").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        held = labels.select(F.col("node").alias("held"), F.col("label").alias("offer"))
+        none = F.lit(None).cast(labels.schema["label"].dataType)
+        own = labels.select("node", F.col("label").alias("offer"), F.col("label").alias("before"))
+        near = sides.join(held, sides.other == held.held).select("node", "offer", none.alias("before"))
+        far = labels.join(held, labels.label == held.held).select("node", "offer", none.alias("before"))
+        rounds += 1
+        own.union(near).union(far).groupBy("node") \
+            .agg(F.min("offer").alias("label"), F.max("before").alias("before")) \
+            .select("node", "label", (F.col("label") < F.col("before")).alias("changed")) \
+            .write.parquet(f"{root}/round-{rounds}")

@@ -1,0 +1,34 @@
+"""Bounded, repeatable samples of labelled rows, for fitting small models."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SLOTS = 1_000_000
+
+
+def id_remainder(id_col: str, modulus: int) -> Column:
+    """crc32 of the id written as text, modulo ``modulus`` (a NULL id counts as
+    empty text).  Splits rows into folds that do not depend on row order."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % modulus
+
+
+def bounded_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of every label, and never over twice that in
+    all, however large the table is.
+
+    Rows are chosen by a hash of their id, so a rerun gets the same ones.  Rows
+    whose label is NULL are left out.  Only the row count of each label reaches
+    the driver.
+    """
+    labelled = rows.where(F.col(label_col).isNotNull())
+    counts = labelled.groupBy(label_col).count().collect()
+    if not counts:
+        return labelled.limit(0)
+    slot = F.pmod(F.xxhash64(F.col(id_col)), F.lit(_SLOTS))
+    chosen = F.lit(False)
+    for label, n in counts:
+        share = min(_SLOTS, int(_SLOTS * per_label / n) + 1)
+        chosen = chosen | ((F.col(label_col) == F.lit(label)) & (slot < share))
+    return labelled.where(chosen).limit(2 * per_label * len(counts))
