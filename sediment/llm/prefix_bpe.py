@@ -30,6 +30,8 @@ _FOREVER = 1 << 62
 # Bounds on what one worker remembers, to keep its memory within about 200 MB.
 _CACHED_PIECES = 400_000
 _CACHED_BORDERS = 500_000
+_CACHED_STEMS = 50_000
+_STEM_BYTES = 6
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -54,7 +56,6 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.mergeable = {t for t in ranks if len(t) == 1 or self.halves(t)}
@@ -112,7 +113,13 @@ class PrefixTable:
         self.vocabulary = vocabulary
         self.data = b""
         self.last: list[bytes] = [b""]
-        self.append(data)
+        if data:
+            self.append(data)
+
+    def copy(self) -> PrefixTable:
+        other = PrefixTable(self.vocabulary)
+        other.data, other.last = self.data, self.last.copy()
+        return other
 
     def _fill(self, upto: int) -> None:
         """Add the last tokens of all prefixes up to a length."""
@@ -172,23 +179,37 @@ class PrefixTable:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; frequent pieces are remembered."""
+    """Encodes whole texts; frequent pieces are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.pieces = regex.compile(pattern)
         self.known: dict[str, list[int]] = {}
+        self.stems: dict[bytes, PrefixTable] = {}
+
+    def _encode_new(self, piece: str) -> list[int]:
+        """Encode a piece met for the first time, from the table of its stem:
+        words that begin alike share those entries."""
+        data = piece.encode("utf-8", "replace")
+        rank = self.vocabulary.ranks.get(data)
+        if rank is not None:
+            return [rank]
+        stem = self.stems.get(data[:_STEM_BYTES])
+        if stem is None:
+            if len(self.stems) >= _CACHED_STEMS:
+                self.stems.clear()
+            stem = self.stems[data[:_STEM_BYTES]] = PrefixTable(self.vocabulary, data[:_STEM_BYTES])
+        table = stem.copy()
+        table.append(data[_STEM_BYTES:])
+        return table.encode()
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
         known = self.known
-        for match in self.pieces.finditer(text or ""):
-            piece = match[0]
+        for piece in self.pieces.findall(text or ""):
             found = known.get(piece)
             if found is None:
-                data = piece.encode("utf-8", "replace")
-                rank = self.vocabulary.ranks.get(data)
-                found = [rank] if rank is not None else PrefixTable(self.vocabulary, data).encode()
+                found = self._encode_new(piece)
                 if len(known) >= _CACHED_PIECES:
                     known.clear()
                 if len(piece) < 100:
@@ -196,9 +217,6 @@ class Encoder:
             ids += found
         return ids
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
-
 
 _ENCODERS: dict[tuple[int, str], Encoder] = {}
 
@@ -213,7 +231,11 @@ def _encoder(ranks, pattern: str) -> Encoder:
 
 def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
            pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of every whole text; a NULL or empty text has none."""
+    """Token ids of every whole text; a NULL or empty text has none.
+
+    The column is marked as not deterministic so that Spark encodes once even
+    where several expressions use the ids.
+    """
     shared = spark.sparkContext.broadcast(ranks)
 
     def encoded(texts: pa.Array) -> pa.Array:
@@ -223,7 +245,7 @@ def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
         values = np.concatenate(rows) if rows else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
-    return F.arrow_udf(encoded, "array<int>")(text_col)
+    return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text_col)
 
 
 def decode(spark: SparkSession, ids_col: Column, ranks: dict[bytes, int]) -> Column:
@@ -231,8 +253,8 @@ def decode(spark: SparkSession, ids_col: Column, ranks: dict[bytes, int]) -> Col
     shared = spark.sparkContext.broadcast(ranks)
 
     def decoded(rows: pa.Array) -> pa.Array:
-        encoder = _encoder(shared, SPLIT_PATTERN)
-        return pa.array([encoder.decode(r.values.to_pylist() if r.is_valid else ()) for r in rows],
+        tokens = {rank: token for token, rank in shared.value.items()}
+        return pa.array([b"".join(map(tokens.__getitem__, row.as_py() or ())) for row in rows],
                         pa.binary())
 
     return F.arrow_udf(decoded, "binary")(ids_col)
