@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 _FOREVER = 1 << 62
 # Bounds on what one worker remembers, to keep its memory within about 200 MB.
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 250_000
 _CACHED_BORDERS = 500_000
 _CACHED_STEMS = 50_000
 _STEM_BYTES = 6
@@ -79,6 +79,7 @@ class Vocabulary:
 
     def may_follow(self, left: bytes, right: bytes) -> bool:
         """Whether the border between two adjacent tokens survives all merges.
+        Any token may follow nothing.
 
         Merges happen in rank order.  Going back in time, the younger of the
         two tokens is split again and the parts at the border are looked at:
@@ -89,7 +90,7 @@ class Vocabulary:
             self.followers.clear()
         a, b, a_used, b_used = left, right, _FOREVER, _FOREVER
         survives = True
-        while True:
+        while a:
             merge = self.ranks.get(a + b, _FOREVER)
             if merge < a_used and merge <= b_used and merge != _FOREVER:
                 survives = False
@@ -128,12 +129,10 @@ class PrefixTable:
         for end in range(len(last), upto + 1):
             for begin in range(end - 1, max(0, end - vocabulary.longest) - 1, -1):
                 token = data[begin:end]
-                if token in mergeable:
-                    if not begin:
-                        break
-                    fits = followers[last[begin]].get(token)
-                    if fits or fits is None and vocabulary.may_follow(last[begin], token):
-                        break
+                fits = followers[last[begin]].get(token)
+                if fits or fits is None and token in mergeable \
+                        and vocabulary.may_follow(last[begin], token):
+                    break
             else:
                 raise ValueError(f"the vocabulary lacks the byte {data[end - 1:end]!r}")
             last.append(token)
@@ -179,12 +178,17 @@ class PrefixTable:
 
 
 class Encoder:
-    """Encodes whole texts; frequent pieces are remembered."""
+    """Encodes whole texts; frequent pieces are remembered.
+
+    Ids are kept as packed 32-bit numbers, so a text is one join of its pieces.
+    When the memory is full, pieces that are not met again are forgotten.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.pieces = regex.compile(pattern)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.stems: dict[bytes, PrefixTable] = {}
 
     def _encode_new(self, piece: str) -> list[int]:
@@ -203,19 +207,20 @@ class Encoder:
         table.append(data[_STEM_BYTES:])
         return table.encode()
 
-    def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
-        known = self.known
-        for piece in self.pieces.findall(text or ""):
-            found = known.get(piece)
-            if found is None:
-                found = self._encode_new(piece)
-                if len(known) >= _CACHED_PIECES:
-                    known.clear()
-                if len(piece) < 100:
-                    known[piece] = found
-            ids += found
-        return ids
+    def _packed(self, piece: str) -> bytes:
+        found = self.earlier.get(piece)
+        if found is None:
+            found = np.array(self._encode_new(piece), np.int32).tobytes()
+        if len(piece) < 100:
+            self.known[piece] = found
+        return found
+
+    def encode(self, text: str | None) -> np.ndarray:
+        if len(self.known) >= _CACHED_PIECES:
+            self.known, self.earlier = {}, self.known
+        known, packed = self.known.get, self._packed
+        return np.frombuffer(b"".join([known(piece) or packed(piece)
+                                       for piece in self.pieces.findall(text or "")]), np.int32)
 
 
 _ENCODERS: dict[tuple[int, str], Encoder] = {}
@@ -240,7 +245,7 @@ def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
 
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared, pattern)
-        rows = [np.array(encoder.encode(t.as_py()), np.int32) for t in texts]
+        rows = [encoder.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
         values = np.concatenate(rows) if rows else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
@@ -254,7 +259,7 @@ def decode(spark: SparkSession, ids_col: Column, ranks: dict[bytes, int]) -> Col
 
     def decoded(rows: pa.Array) -> pa.Array:
         tokens = {rank: token for token, rank in shared.value.items()}
-        return pa.array([b"".join(map(tokens.__getitem__, row.as_py() or ())) for row in rows],
-                        pa.binary())
+        ids = ((row.values.to_numpy() if row.is_valid else np.zeros(0)).tolist() for row in rows)
+        return pa.array([b"".join(map(tokens.__getitem__, row)) for row in ids], pa.binary())
 
     return F.arrow_udf(decoded, "binary")(ids_col)
