@@ -60,14 +60,17 @@ def ngrams(words: Column) -> Column:
 def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every non-blank line of every document with its position (from 0)."""
     return documents.select(F.col(id_col), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice")) \
-        .where(F.length(F.trim("notice")) > 0) \
-        .withColumn("terms", ngrams(words_of(F.col("notice"))))
+        .where(F.length(F.trim("notice")) > 0)
+
+
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Adds the n-grams of every paragraph as ``terms``."""
+    return rows.withColumn("terms", ngrams(words_of(F.col("notice"))))
 
 
 def _template_terms(spark: SparkSession) -> DataFrame:
     rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, notice string") \
-        .withColumn("terms", ngrams(words_of(F.col("notice"))))
+    return with_terms(spark.createDataFrame(rows, "family string, notice string"))
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,7 @@ class LicenseModel:
 def fit(corpus: DataFrame, ordinary: int = 2000, false_alarms: float = 0.001,
         slots: int = 1 << 12) -> LicenseModel:
     """Train on the templates and on about ``ordinary`` paragraphs of ``corpus``
-    (rows with ``terms``) that share no word pair with a template.
+    that share no word pair with a template.
 
     The threshold is calibrated on the ordinary paragraphs: at most
     ``false_alarms`` of them may reach it with any licence family.
@@ -98,10 +101,9 @@ def fit(corpus: DataFrame, ordinary: int = 2000, false_alarms: float = 0.001,
     spark = corpus.sparkSession
     templates = _template_terms(spark)
     pairs = sorted({t for r in templates.collect() for t in r.terms if " " in t})
-    rows = corpus.select("terms").where(F.size("terms") > 0)
-    n = max(1, rows.count())
-    slot = F.pmod(F.xxhash64("terms"), F.lit(1_000_000))
-    plain = rows.where(slot < int(1_000_000 * ordinary / n) + 1) \
+    n = max(1, corpus.count())
+    slot = F.pmod(F.xxhash64("notice"), F.lit(1_000_000))
+    plain = with_terms(corpus.where(slot < int(1_000_000 * ordinary / n) + 1).select("notice")) \
         .where(~F.arrays_overlap("terms", F.array(*map(F.lit, pairs)))).limit(2 * ordinary)
     families = (UNKNOWN, *TEMPLATES)
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
@@ -142,7 +144,7 @@ def scan(documents: DataFrame, model: LicenseModel | None = None, id_col: str =
     """
     rows = paragraphs(documents, id_col, text_col)
     model = model or fit(rows)
-    return model.probabilities(rows) \
+    return model.probabilities(with_terms(rows)) \
         .where((F.col("family") != UNKNOWN) & (F.col("confidence") >= model.threshold)) \
         .withColumn("likeness", likeness(F.col("terms"), F.col("family"))) \
         .where(F.col("likeness") >= least_likeness) \
