@@ -81,10 +81,19 @@ class LicenseModel:
     families: tuple[str, ...]
     threshold: float
 
-    def probabilities(self, rows: DataFrame) -> DataFrame:
+    def classify(self, rows: DataFrame, least: float | None = None) -> DataFrame:
+        """Adds ``family`` and its ``confidence`` to paragraphs with ``terms``.
+
+        With ``least`` only licence families of at least that confidence stay;
+        the test is one expression, so Spark scores a paragraph once for it.
+        """
+        scored = self.pipeline.transform(rows)
         chances = vector_to_array("probability")
+        if least is not None:
+            scored = scored.where(F.exists(F.array(chances), lambda c: (
+                F.array_max(c) >= least) & (F.get(c, F.lit(0)) < F.array_max(c))))
         best = F.array_max(chances)
-        return self.pipeline.transform(rows).withColumn("confidence", best).withColumn(
+        return scored.withColumn("confidence", best).withColumn(
             "family", F.element_at(F.array(*map(F.lit, self.families)),
                                    F.array_position(chances, best).cast("int"))) \
             .drop("features", "counts", "rawPrediction", "probability", "prediction")
@@ -115,7 +124,7 @@ def fit(corpus: DataFrame, ordinary: int = 2000, false_alarms: float = 0.001,
               LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, weightCol="weight")]
     known = framed.union(marked).coalesce(1).cache()
     model = LicenseModel(Pipeline(stages=stages).fit(known), families, 0.0)
-    alarms = model.probabilities(known.where("label = 0").select("terms")) \
+    alarms = model.classify(known.where("label = 0").select("terms")) \
         .select(F.when(F.col("family") == UNKNOWN, 0.0).otherwise(F.col("confidence")).alias("alarm")) \
         .agg(F.percentile("alarm", 1 - false_alarms)).head()[0]
     known.unpersist()
@@ -144,8 +153,7 @@ def scan(documents: DataFrame, model: LicenseModel | None = None, id_col: str =
     """
     rows = paragraphs(documents, id_col, text_col)
     model = model or fit(rows)
-    return model.probabilities(with_terms(rows)) \
-        .where((F.col("family") != UNKNOWN) & (F.col("confidence") >= model.threshold)) \
+    return model.classify(with_terms(rows), model.threshold) \
         .withColumn("likeness", likeness(F.col("terms"), F.col("family"))) \
         .where(F.col("likeness") >= least_likeness) \
         .select(id_col, "paragraph", "family", "confidence", "likeness", "notice")
