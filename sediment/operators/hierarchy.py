@@ -11,6 +11,8 @@ and every node has a single parent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,18 @@ def single_parent(df: DataFrame, node: str, parent: str) -> DataFrame:
 
 def descend(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
             label: str | None = None) -> DataFrame:
-    """Every node reachable downward from ``seeds`` with its depth ``level``
-    (seeds are 0) and, if given, the seed's ``label`` column.
+    """Every node reachable downward from ``seeds``: the levels of
+    ``descend_levels`` in one table."""
+    return reduce(DataFrame.unionByName, descend_levels(nodes, seeds, node, parent, label))
+
+
+def descend_levels(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
+                   label: str | None = None) -> list[DataFrame]:
+    """The nodes reachable downward from ``seeds``, one table for each depth
+    ``level`` (seeds are 0), with the seed's ``label`` column if given.
 
     ``nodes`` has one row per node with its single parent; ``seeds`` has a
-    ``node`` column (and ``label``).  Returns node, parent, level[, label].
+    ``node`` column (and ``label``).  Tables hold node, parent, level[, label].
     """
     carried = [label] if label else []
     seed_ids = seeds.select(node).distinct()
@@ -54,27 +63,21 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
             break
         reached.append(step)
         frontier = step
-    out = reached[0]
-    for part in reached[1:]:
-        out = out.unionByName(part)
-    return out
+    return reached
 
 
-def subtree_sizes(levels: DataFrame, node: str, parent: str) -> DataFrame:
-    """Direct and total reports of every node in a descended tree.
+def subtree_sizes(levels: list[DataFrame], node: str, parent: str) -> DataFrame:
+    """Direct and total reports of every node in a tree, from the tables of
+    ``descend_levels``.
 
     Works bottom-up one level at a time: a node's total is the sum over its
     children of (1 + the child's total).  Each level is one aggregation and
     one join over that level's nodes only.
     """
-    deepest = levels.agg(F.max("level")).first()[0]
-    if deepest is None:
-        return levels.select(node, F.lit(0).cast("bigint").alias("direct_reports"),
-                             F.lit(0).cast("bigint").alias("all_reports"))
     below = None
     parts = []
-    for lvl in range(deepest, -1, -1):
-        here = levels.where(F.col("level") == lvl).select(node, parent)
+    for level in reversed(levels):
+        here = level.select(node, parent)
         if below is None:
             sized = here.select(node, parent,
                                 F.lit(0).cast("bigint").alias("direct_reports"),
@@ -92,10 +95,7 @@ def subtree_sizes(levels: DataFrame, node: str, parent: str) -> DataFrame:
         sized = sized.checkpoint()
         parts.append(sized)
         below = sized
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(node, "direct_reports", "all_reports")
+    return reduce(DataFrame.unionByName, parts).select(node, "direct_reports", "all_reports")
 
 
 def broken_chains(nodes: DataFrame, node: str, parent: str, tops: list) -> DataFrame:

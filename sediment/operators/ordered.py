@@ -74,14 +74,17 @@ def exclusive_prefix(df: DataFrame, order: Order, values: dict[str, str],
 
     Rows are cut into ordered ranges: by sampled quantiles when the order is
     one numeric column (one shuffle, for the per-range window), otherwise by
-    ``repartitionByRange`` (a range shuffle, then the window's)."""
+    ``repartitionByRange`` (a range shuffle, then the window's).  Its bounds are
+    sampled anew each time the plan runs, so the ranged rows are checkpointed:
+    the running sums and the range totals must see the same cut."""
     n = _partitions(df, partitions)
     name, direction = order[0]
     if len(order) == 1 and isinstance(df.schema[name].dataType, NumericType):
         ranged = _quantile_ranges(df, name, direction, n)
     else:
         ranged = (df.repartitionByRange(n, *sort_columns(order))
-                    .withColumn("_range", F.spark_partition_id()))
+                    .withColumn("_range", F.spark_partition_id())
+                    .checkpoint())
     inside = (Window.partitionBy("_range").orderBy(*sort_columns(order))
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from sediment.operators.ordered import join_on_keys, key_ranks, numbered_rows
 from sediment.sources.tables import read_table
 
-# A cross product is broadcast only when the side held in memory is at most
-# this many rows; past it Spark's nested-loop plan is used.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -35,14 +31,11 @@ FROM grade_book g RIGHT JOIN assignments a ON g.a_id = a.a_id
 def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student-assignment pairs with no grade row.
 
-    The result is by definition drawn from students x assignments.  The
-    assignments side is broadcast after its row count is checked against
-    BROADCAST_ROW_LIMIT; the graded pairs are removed with an anti join.
+    The result is by definition drawn from students x assignments; the graded
+    pairs are removed with an anti join.
     """
     students = _t(spark, data_dir, "students").select("s_id")
     assignments = _t(spark, data_dir, "assignments").select("a_id", "t_id")
-    if assignments.count() <= BROADCAST_ROW_LIMIT:
-        assignments = F.broadcast(assignments)
     graded = _t(spark, data_dir, "grade_book").select("s_id", "a_id").distinct()
     return (students.crossJoin(assignments)
                     .join(graded, ["s_id", "a_id"], "left_anti")

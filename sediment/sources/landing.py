@@ -200,13 +200,19 @@ class SavedSchema:
 
 # --- CSV extracts ---------------------------------------------------------------
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
+                   multi_line: bool = False) -> DataFrame:
     """Headered CSV under a declared schema.  Columns bind by position (the
     header names are ignored), a value that does not parse becomes NULL, and
-    empty text reads as NULL.  Spaces, case and Unicode are kept."""
+    empty text reads as NULL.  Spaces, case and Unicode are kept, quotes inside
+    a value are doubled, and a backslash is an ordinary character.
+
+    With ``multi_line`` values may hold line breaks; each file is then read
+    whole by one task."""
     df = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
           .option("enforceSchema", "true").option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true")
+          .option("ignoreTrailingWhiteSpace", "false").option("multiLine", multi_line)
+          .option("quote", '"').option("escape", '"')
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
           .option("encoding", "UTF-8").csv(path))
     return df.select(*[

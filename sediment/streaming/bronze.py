@@ -33,6 +33,7 @@ conformed in the batch, so its rows are kept.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -72,6 +73,7 @@ class BronzeIngest:
         self.key = key
         self.schema_store = SavedSchema(spark, f"{self.checkpoint}_schema.json")
         self._run_time: str | None = None
+        self._attempt = ""
         self._new_files: DataFrame | None = None
         self._new_sized: list[tuple[str, str]] = []
         self._conflicting: list[tuple[str, str]] = []
@@ -86,15 +88,17 @@ class BronzeIngest:
     def audit(self) -> DataFrame | None:
         if not fs.exists(self.spark, f"{self.root}/audit"):
             return None
-        return self.spark.read.parquet(f"{self.root}/audit")
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/audit")
 
     def _committed(self, table: str) -> DataFrame | None:
         audit = self.audit()
         if audit is None or not fs.exists(self.spark, f"{self.root}/{table}"):
             return None
         rows = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{table}")
-        return rows.join(F.broadcast(audit.select("_commit_version")), "_commit_version",
-                         "left_semi")
+        # An audit row names the attempt it commits.  Rows that an attempt left
+        # behind before it failed carry another name and are not read.
+        keys = ["_commit_version", *[c for c in ["_attempt"] if c in audit.columns]]
+        return rows.join(F.broadcast(audit.select(*keys)), keys, "left_semi").drop("_attempt")
 
     # -- one run ---------------------------------------------------------------
     def run(self, run_time: str | None = None) -> dict:
@@ -182,6 +186,7 @@ class BronzeIngest:
         committed = [] if audit is None else audit.select("_commit_version", "batch_id").collect()
         if any(r["batch_id"] == batch_id for r in committed):
             return  # replay of a committed batch
+        self._attempt = uuid.uuid4().hex
         batch = self._with_conflicting(spark, batch).persist(StorageLevel.MEMORY_AND_DISK)
         key_null = F.col(self.key).isNull()
         per_file = batch.groupBy("source_file").agg(
@@ -233,20 +238,20 @@ class BronzeIngest:
             *PERSON_COLUMNS, *extra, *[c for c in others if c != "source_file"], "source_file",
             stamp.alias("ingestion_time"), change_type.alias("_change_type"),
             stamp.alias("_commit_timestamp"), "_rescued_data")
-        self._write_once(rows, self.part("bronze", version))
+        self._write_part(rows, "bronze", version)
         quarantined = rescue(batch.where(key_null), declared, keep=others).select(
             *PERSON_COLUMNS, "source_file", F.lit("null_id").alias("reason"), "_rescued_data")
-        self._write_once(quarantined, self.part("quarantine", version))
-        self._write_once(files.coalesce(1), self.part("files", version))
+        self._write_part(quarantined, "quarantine", version)
+        self._write_part(files.coalesce(1), "files", version)
         if unreadable is not None:
-            self._write_once(unreadable, self.part("unreadable", version))
+            self._write_part(unreadable, "unreadable", version)
         audit_row = spark.range(1).select(
             stamp.alias("commit_timestamp"), F.lit("STREAMING UPDATE").alias("operation"),
             F.lit(file_count).cast("bigint").alias("files_read"),
             F.lit(totals["rows"] - totals["null_keys"]).cast("bigint").alias("rows_written"),
             F.lit(totals["null_keys"]).cast("bigint").alias("rows_quarantined"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
-        self._write_once(audit_row.coalesce(1), self.part("audit", version))
+        self._write_part(audit_row.coalesce(1), "audit", version)
         self._added.append((version, int(totals["rows"] - totals["null_keys"])))
         if self.table_name:
             # The catalog shows a version only after its audit row exists.
@@ -314,9 +319,16 @@ class BronzeIngest:
                            F.lit("not_parquet").alias("reason"))
         return None if found.isEmpty() else found
 
+    def _write_part(self, df: DataFrame, table: str, version: int) -> None:
+        """Write a table's rows of one version under this attempt's name.  An
+        earlier attempt that failed may have left files in the same folder; the
+        audit row decides which attempt counts."""
+        df.withColumn("_attempt", F.lit(self._attempt)).write.mode("append") \
+            .parquet(self.part(table, version))
+
     def _write_once(self, df: DataFrame, path: str) -> None:
-        """Write a version folder unless a completed write is already there (a
-        replayed batch); a crashed attempt leaves only hidden temporary files."""
+        """Write a list of files that made no version, unless it is complete
+        already.  Listing a file twice does no harm."""
         if fs.has_success_marker(self.spark, path):
             return
         df.write.mode("append").parquet(path)

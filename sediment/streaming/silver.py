@@ -108,11 +108,11 @@ class SilverLoad:
     def silver(self) -> DataFrame:
         """Silver as readers see it (live keys, public columns); through the
         catalog view when the table is named."""
-        if self.table_name and catalog.table_exists(self.spark, self.table_name):
-            return self.spark.table(self.table_name)
         state = self.table.read()
         if state is None:
-            return _empty_silver(self.spark)
+            return _empty_silver(self.spark)  # a view of this name is from another load
+        if self.table_name and catalog.table_exists(self.spark, self.table_name):
+            return self.spark.table(self.table_name)
         return merge_ops.visible(state).select(*SILVER_COLUMNS)
 
 

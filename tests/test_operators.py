@@ -303,7 +303,8 @@ def test_hierarchy_levels_sizes_and_broken_chains(spark):
     seeds = nodes.where(F.col("emp") == 1).select("emp")
     levels = hierarchy.descend(nodes, seeds, "emp", "mgr")
     assert rows(levels, "emp", "level") == [(1, 0), (2, 1), (3, 1), (4, 2), (10, 3)]
-    sizes = rows(hierarchy.subtree_sizes(levels, "emp", "mgr"), "emp", "direct_reports",
+    by_level = hierarchy.descend_levels(nodes, seeds, "emp", "mgr")
+    sizes = rows(hierarchy.subtree_sizes(by_level, "emp", "mgr"), "emp", "direct_reports",
                  "all_reports")
     assert sizes == [(1, 2, 4), (2, 1, 2), (3, 0, 0), (4, 1, 1), (10, 0, 0)]
     broken = rows(hierarchy.broken_chains(nodes, "emp", "mgr", [1]), "emp", "problem")
@@ -384,3 +385,17 @@ def test_with_ranks_attaches_rank_to_every_row(spark):
     out = ordered.with_ranks(df, [("g", "desc_nulls_last")], partitions=2)
     assert rows(out, "s", "rank", "dense_rank") == [("w", 1, 1), ("x", 2, 2), ("y", 2, 2),
                                                       ("z", 4, 3)]
+
+
+def test_running_total_on_text_order_does_not_depend_on_exchange_reuse(spark):
+    table = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"),
+                                       (F.col("id") % 7).alias("extra"), F.lit(1).alias("one"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            total = ordered.running_total(table, [("name", "asc"), ("extra", "asc")], "one", "total",
+                                          unique=True)
+            assert total.agg(F.countDistinct("total"), F.max("total")).head() == (60_000, 60_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

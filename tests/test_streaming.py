@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sediment.functions.columns import PERSON_COLUMNS
 from sediment.operators import merge
-from sediment.sources.landing import merge_schemas, PERSON_SCHEMA, EXTRACT_EXTRA, rescue
+from sediment.sources.landing import read_csv_typed, merge_schemas, PERSON_SCHEMA, EXTRACT_EXTRA, rescue
 from sediment.streaming.bronze import BronzeIngest
 from sediment.streaming.silver import SilverLoad
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -326,3 +328,41 @@ def test_bronze_run_before_anything_landed(spark, tmp_dir):
 def test_silver_run_before_any_change(spark, tmp_dir):
     load = SilverLoad(spark, f"{tmp_dir}/no_changes", f"{tmp_dir}/silver")
     assert load.run() == 0 and load.silver().count() == 0
+
+
+def test_crash_inside_a_version_neither_doubles_nor_loses_rows(spark, tmp_dir, monkeypatch):
+    land = f"{tmp_dir}/landing"
+    _write(land, "customer/2024/07/part-0.parquet", [_person(1), _person(2), _person(None)], 1e9)
+    write = BronzeIngest._write_part
+
+    def stop_before_audit(self, df, table, version):
+        if table == "audit":
+            raise RuntimeError("stopped for the test")
+        write(self, df, table, version)
+
+    monkeypatch.setattr(BronzeIngest, "_write_part", stop_before_audit)
+    with pytest.raises(Exception, match="stopped for the test"):
+        BronzeIngest(spark, land, f"{tmp_dir}/tables").run("2024-08-01 00:00:00")
+    monkeypatch.undo()
+    # A file with a conflicting column type lands before the retry.
+    pq.write_table(pa.table({"id": pa.array([7], pa.int64()), "salary": ["many"]}),
+                   f"{land}/customer/2024/07/part-1.parquet")
+    again = BronzeIngest(spark, land, f"{tmp_dir}/tables")
+    again.run("2024-08-02 00:00:00")
+    again.run("2024-08-03 00:00:00")
+    assert sorted(r.id for r in again.bronze().collect()) == [1, 2, 7]
+    assert again.quarantine().count() == 1
+
+
+def test_named_silver_without_changes_is_empty(spark, tmp_dir):
+    spark.sql("CREATE OR REPLACE TEMP VIEW earlier_load AS SELECT 1 AS id")
+    load = SilverLoad(spark, f"{tmp_dir}/none", f"{tmp_dir}/silver", table_name="earlier_load")
+    assert load.run() == 0 and load.silver().isEmpty()
+
+
+def test_csv_quotes_and_backslashes_survive(spark, tmp_dir):
+    names = ['Ann "Bo" Lee', "back\\slash", 'ends with "', "a,b"]  # made up for the test
+    pd.DataFrame({"id": range(4), "name": names}).to_csv(f"{tmp_dir}/people.csv", index=False)
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    found = read_csv_typed(spark, f"{tmp_dir}/people.csv", schema).orderBy("id").collect()
+    assert [r.name for r in found] == names
