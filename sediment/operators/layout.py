@@ -77,3 +77,17 @@ def file_counts(df: DataFrame) -> DataFrame:
     return (df.select(F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_size").alias("size_bytes"))
               .groupBy("file", "size_bytes").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def key_ranges(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The lowest and highest key of every file of a scanned DataFrame, keys
+    compared column by column."""
+    key = F.struct(*columns)
+    return (df.groupBy(F.col("_metadata.file_path").alias("file"))
+              .agg(F.min(key).alias("low"), F.max(key).alias("high")))
+
+
+def files_between(ranges: DataFrame, low: Column, high: Column) -> list[str]:
+    """Paths of the files whose key range overlaps ``low`` to ``high``."""
+    return [r.file for r in ranges.where((F.col("low") <= high) & (F.col("high") >= low))
+            .select("file").collect()]

@@ -3,13 +3,14 @@ history, silver state, retention and rescued values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sediment.functions.columns import PERSON_COLUMNS, ts_literal
+from sediment.functions.columns import PERSON_COLUMNS, change_type_rank, ts_literal
 from sediment.operators import changes as chg
 from sediment.operators import merge as merge_ops
+from sediment.operators.latest import latest_per_key
 from sediment.session import scratch_root
 from sediment.sources import catalog
 from sediment.sources.tables import read_table
@@ -120,6 +121,70 @@ WHERE rn = 1 AND _change_type <> 'delete'
 """
 
 
+def silver_as_of_version(spark: SparkSession, data_dir: str, version: int = 20) -> DataFrame:
+    """Silver as it stood after one bronze version, rebuilt from the change
+    feed, to see what its readers saw then."""
+    state = silver_state(change_feed(spark, data_dir).where(F.col("_commit_version") <= version))
+    return merge_ops.visible(state).select(*SILVER_COLUMNS)
+
+
+SILVER_AS_OF_VERSION_SQL = SILVER_APPLY_CHANGES_SQL.replace(
+    "WHERE id IS NOT NULL", "WHERE _commit_version <= 20 AND id IS NOT NULL")
+
+
+def silver_person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a person's record stayed the same, with the
+    versions and times between which it held; an open period ends in NULL.
+
+    Changes are first cut down to the last one per id and version, so the
+    window of one id never holds more rows than there are versions.
+    """
+    fields = PERSON_COLUMNS[1:]
+    feed = change_feed(spark, data_dir).where(
+        F.col("id").isNotNull() & (F.col("_change_type") != "update_preimage"))
+    last = latest_per_key(feed, ["id", "_commit_version"],
+                          ["ingestion_time", "source_file", change_type_rank("_change_type")],
+                          columns=fields + ["_change_type", "_commit_timestamp"])
+    by_version = Window.partitionBy("id").orderBy("_commit_version")
+    # A deleted person has no record; equal neighbours belong to one period.
+    record = F.when(F.col("_change_type") != "delete", F.struct(*fields))
+    turns = (last.withColumn("_record", record)
+             .withColumn("_before", F.lag("_record").over(by_version))
+             .where(~F.col("_record").eqNullSafe(F.col("_before"))))
+    periods = turns.select(
+        "id", *fields, "_record", F.col("_commit_version").alias("valid_from_version"),
+        F.lead("_commit_version").over(by_version).alias("valid_to_version"),
+        F.col("_commit_timestamp").alias("valid_from"),
+        F.lead("_commit_timestamp").over(by_version).alias("valid_to"))
+    return periods.where(F.col("_record").isNotNull()).drop("_record")
+
+
+# A period starts at a record unlike the one before it and ends at the next
+# version that starts another or deletes the person.
+SILVER_PERSON_HISTORY_SQL = f"""
+WITH last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, _commit_version ORDER BY
+             ingestion_time DESC NULLS LAST, source_file DESC NULLS LAST,
+             CASE _change_type WHEN 'insert' THEN 1 WHEN 'update_postimage' THEN 3
+                               WHEN 'delete' THEN 4 ELSE 0 END DESC,
+             {', '.join(f'{c} DESC NULLS LAST' for c in PERSON_COLUMNS[1:])}) AS rn
+    FROM person_changes WHERE id IS NOT NULL AND _change_type <> 'update_preimage') w
+  WHERE rn = 1),
+turns AS (
+  SELECT n.* FROM last n
+  ASOF LEFT JOIN last p ON n.id = p.id AND n._commit_version > p._commit_version
+  WHERE CASE WHEN n._change_type = 'delete' THEN p._change_type <> 'delete'
+             ELSE p.id IS NULL OR p._change_type = 'delete'
+                  OR {' OR '.join(f'n.{c} IS DISTINCT FROM p.{c}' for c in PERSON_COLUMNS[1:])} END)
+SELECT t.id, {', '.join(f't.{c}' for c in PERSON_COLUMNS[1:])},
+       t._commit_version AS valid_from_version, u._commit_version AS valid_to_version,
+       t._commit_timestamp AS valid_from, u._commit_timestamp AS valid_to
+FROM turns t ASOF LEFT JOIN turns u ON t.id = u.id AND t._commit_version < u._commit_version
+WHERE t._change_type <> 'delete'
+"""
+
+
 def silver_resume_version(spark: SparkSession, data_dir: str, through: int = 30) -> DataFrame:
     """The version an incremental silver load restarts from: the highest
     bronze version silver holds after versions 1..through, or 1 if none."""

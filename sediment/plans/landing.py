@@ -66,3 +66,47 @@ r AS (SELECT f.load_folder, count(*) AS rows FROM person_landing p
 SELECT per.load_folder, per.files, coalesce(r.rows, 0) AS rows, per.skipped_files
 FROM per LEFT JOIN r USING (load_folder) WHERE per.files > 0
 """
+
+
+def relanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files that hold the same records as a file that arrived earlier,
+    with that file, so that a folder landed twice is noticed.
+
+    Each file gets a signature that does not depend on row order or repeats:
+    the number of its distinct records and the sums of the four parts of
+    their SHA-256 digests.
+    """
+    people = read_table(spark, data_dir, "person_landing")
+    files = listing(spark, data_dir).where(is_data_file("file_path")) \
+        .select("file_path", "arrived_at")
+    fields = [c for c in people.columns if c not in ("load_folder", "file_path")]
+    record = F.sha2(F.to_json(F.struct(*fields)), 256)
+    copies = people.groupBy("file_path", record.alias("record")) \
+        .agg(F.count(F.lit(1)).alias("copies"))
+    parts = [F.sum(F.conv(F.substring("record", start, 16), 16, 10).cast("decimal(20,0)"))
+             for start in (1, 17, 33, 49)]
+    signed = (copies.groupBy("file_path")
+              .agg(F.sum("copies").alias("rows"),
+                   F.struct(F.count(F.lit(1)), *parts).alias("signature"))
+              .join(files, "file_path"))
+    first = signed.groupBy("signature").agg(
+        F.min(F.struct("arrived_at", "file_path")).alias("first"))
+    return (signed.join(first, "signature").where(F.col("file_path") != F.col("first.file_path"))
+            .select("file_path", F.col("first.file_path").alias("first_file"),
+                    F.col("first.arrived_at").alias("first_arrived_at"), "rows"))
+
+
+RELANDED_FILES_SQL = f"""
+WITH held AS (
+  SELECT file_path, count(*) AS rows, list_sort(list(DISTINCT to_json(
+           {{'a': id, 'b': firstName, 'c': middleName, 'd': lastName, 'e': gender, 'f': birthDate,
+            'g': ssn, 'h': salary, 'i': email, 'j': op, 'k': extracted_at}})::VARCHAR)) AS records
+  FROM person_landing GROUP BY file_path),
+ranked AS (
+  SELECT file_path, rows, arrived_at,
+         first_value(file_path) OVER same AS first_file,
+         first_value(arrived_at) OVER same AS first_arrived_at
+  FROM held JOIN landing_files USING (file_path) WHERE {_DATA_FILE_SQL}
+  WINDOW same AS (PARTITION BY records ORDER BY arrived_at, file_path))
+SELECT file_path, first_file, first_arrived_at, rows FROM ranked WHERE file_path <> first_file
+"""

@@ -17,8 +17,10 @@ from sediment.functions.columns import (PERSON_COLUMNS, folder_month_start,
 from sediment.operators import merge as merge_ops
 from sediment.operators.changes import diff_snapshots
 from sediment.operators.latest import latest_per_key
-from sediment.sources.landing import PERSON_SCHEMA, rescue
+from sediment.session import scratch_root
+from sediment.sources import catalog
 from sediment.sources.tables import read_table
+from sediment.streaming.snapshots import SnapshotTable
 
 # Order that picks one landed row per person: newest extract, then the
 # greatest file path, then name and salary; NULL lowest at every step.
@@ -201,16 +203,19 @@ GROUP BY ALL
 
 
 def schema_drift_union(spark: SparkSession, data_dir: str,
-                       email_since: str = "2025/01") -> DataFrame:
-    """Union, by column name, of loads written before the email column existed
-    (read without it) and loads written after; older rows read NULL email."""
+                       email_since: str = "2025/01",
+                       table: str = "people_of_all_loads") -> DataFrame:
+    """Loads written before the email column existed and loads written after
+    it, in one table.  The table is created from the older loads and gains the
+    column when the newer ones are appended; older rows read NULL there."""
     rows = landing(spark, data_dir)
     base = PERSON_COLUMNS + ["op", "extracted_at", "load_folder"]
     older = rows.where(F.col("load_folder") < email_since).select(*base)
-    newer = rows.where(F.col("load_folder") >= email_since).select(*base[:8], "email",
-                                                                     *base[8:])
-    combined = older.unionByName(newer, allowMissingColumns=True)
-    return (combined.groupBy("load_folder")
+    newer = rows.where(F.col("load_folder") >= email_since).select(*base, "email")
+    location = scratch_root(spark, "all-loads")
+    catalog.append_widening(spark, table, older, location)
+    catalog.append_widening(spark, table, newer, location)
+    return (spark.table(table).groupBy("load_folder")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("email").alias("rows_with_email"))
             .withColumn("email_in_schema", F.col("load_folder") >= email_since))
@@ -320,16 +325,21 @@ FROM pairs p
 
 def upsert_batch_merge(spark: SparkSession, data_dir: str, target_folder: str = "2024/07",
                        source_folder: str = "2025/06") -> DataFrame:
-    """Merge a monthly batch into a keyed target as the MERGE statement reads:
-    matched rows are overwritten, NULL-key rows never match and are inserted."""
+    """Merge a monthly batch into a stored keyed target as the MERGE statement
+    reads: matched rows are overwritten, NULL-key rows never match and are
+    inserted.  The merged table replaces the target in one step; a batch that
+    repeats a key is refused before anything is written."""
     rows = landing(spark, data_dir)
+    table = SnapshotTable(spark, scratch_root(spark, "merged-people"))
     target = (folder_snapshot(rows, target_folder).select(*PERSON_COLUMNS)
               .withColumn("load_folder", F.lit(target_folder)))
     source = (folder_snapshot(rows, source_folder).select(*PERSON_COLUMNS)
               .unionByName(rows.where((F.col("load_folder") == source_folder)
                                       & F.col("id").isNull()).select(*PERSON_COLUMNS))
               .withColumn("load_folder", F.lit(source_folder)))
-    return merge_ops.upsert(target, source, "id", matched_col="matched")
+    table.publish(target)
+    table.publish(merge_ops.upsert(table.read(), source, "id", matched_col="matched"))
+    return table.read()
 
 
 UPSERT_BATCH_MERGE_SQL = f"""
@@ -414,16 +424,3 @@ def people_repartition_by_id(spark: SparkSession, data_dir: str, parts: int = 10
     the partition each row sits in; all rows of an id share one part."""
     rows = landing(spark, data_dir).select("id", "load_folder")
     return rows.repartition(parts, "id").withColumn("part", F.spark_partition_id())
-
-
-
-# --- rescue ----------------------------------------------------------------------
-
-def bronze_rescue_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows conformed to the bronze person schema.  Values that do not
-    fit it (a failed cast, or a column the schema lacks: e-mail, operation,
-    extract time) are kept as text in a JSON object, ``_rescued_data``,
-    instead of being dropped; a row that fits has NULL there."""
-    rows = landing(spark, data_dir).drop("load_folder")
-    return rescue(rows, PERSON_SCHEMA, keep=["file_path"]) \
-        .withColumnRenamed("file_path", "source_file")

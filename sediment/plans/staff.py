@@ -3,7 +3,7 @@ DML, joins, hierarchy, rankings and layouts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.functions.columns import email_domain
@@ -14,7 +14,9 @@ from sediment.operators import layout
 from sediment.operators.ordered import numbered_rows
 from sediment.operators.subqueries import greater_than_all
 from sediment.session import scratch_root
+from sediment.sources import catalog
 from sediment.sources.tables import read_table
+from sediment.streaming.snapshots import SnapshotTable
 
 STAFF_COLUMNS = ["emp_id", "dept_id", "mgr_id", "first_name", "last_name", "email_id",
                  "hire_date", "salary", "project_assigned", "project_id"]
@@ -37,6 +39,18 @@ def _changed_projects(spark: SparkSession, data_dir: str, every: int = 50) -> Da
     return projects(spark, data_dir).where(F.col("project_id") % every == 0)
 
 
+def publish_staff_and_projects(spark: SparkSession, staff_after: DataFrame,
+                               projects_after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write both tables as they stand after a change and return them as stored."""
+    root = scratch_root(spark, "staff-and-projects")
+    stored = []
+    for name, rows in (("staff", staff_after), ("projects", projects_after)):
+        table = SnapshotTable(spark, f"{root}/{name}")
+        table.publish(rows)
+        stored.append(table.read())
+    return stored[0], stored[1]
+
+
 # --- key and reference checks ---------------------------------------------------
 
 def staff_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +92,11 @@ WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM proje
 # --- referential actions ---------------------------------------------------------
 
 def delete_projects_cascade(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """ON DELETE CASCADE: (staff after, projects after)."""
+    """ON DELETE CASCADE, carried out on both tables: (staff after, projects after)."""
     removed = _changed_projects(spark, data_dir)
-    return (con.cascade_delete(staff(spark, data_dir), removed, "project_id", "project_id"),
-            projects(spark, data_dir).join(removed.select("project_id"), "project_id",
-                                           "left_anti"))
+    return publish_staff_and_projects(
+        spark, con.cascade_delete(staff(spark, data_dir), removed, "project_id", "project_id"),
+        projects(spark, data_dir).join(removed.select("project_id"), "project_id", "left_anti"))
 
 
 def project_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +112,15 @@ WHERE project_id IS NULL OR project_id NOT IN (SELECT project_id FROM projects W
 
 def rekey_projects_cascade(spark: SparkSession, data_dir: str,
                            offset: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """ON UPDATE CASCADE: (staff after, projects after)."""
+    """ON UPDATE CASCADE, carried out on both tables: (staff after, projects after)."""
     changed = _changed_projects(spark, data_dir)
     mapping = changed.select(F.col("project_id").alias("old"),
                              (F.col("project_id") + offset).alias("new"))
     new_projects = con.cascade_update(projects(spark, data_dir), mapping, "project_id",
                                       "old", "new")
-    return (con.cascade_update(staff(spark, data_dir), mapping, "project_id", "old", "new"),
-            new_projects)
+    return publish_staff_and_projects(
+        spark, con.cascade_update(staff(spark, data_dir), mapping, "project_id", "old", "new"),
+        new_projects)
 
 
 def project_rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,10 +209,13 @@ def apply_project_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def project_changes_no_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NO ACTION: references are checked only after the whole change set;
-    returns the violations.  Writing goes through ``write_if_clean``, which
-    writes nothing while any violation remains."""
-    return apply_project_changes(spark, data_dir)[2]
+    """NO ACTION: references are checked only after the whole change set.
+    Both tables are written if no violation remains; otherwise nothing is
+    written and the violations say why."""
+    staff_after, projects_after, violations = apply_project_changes(spark, data_dir)
+    if violations.isEmpty():
+        publish_staff_and_projects(spark, staff_after, projects_after)
+    return violations
 
 
 PROJECT_CHANGES_NO_ACTION_SQL = """
@@ -316,12 +334,12 @@ FROM staff WHERE strpos(email_id, '@') > 0 GROUP BY 1
 
 def staff_project_view(spark: SparkSession, data_dir: str,
                        view: str = "staff_project_view") -> DataFrame:
-    """Register a view of every staff row with its project's name and read it.
-    The view is defined over the table files, so it reflects later writes."""
+    """Register a view of every staff row with its project's name in the
+    catalog and read it.  The view is defined over the table files, so it
+    reflects later writes."""
     staff_path = f"{data_dir.rstrip('/')}/staff.parquet"
     projects_path = f"{data_dir.rstrip('/')}/projects.parquet"
-    spark.sql(f"""
-        CREATE OR REPLACE TEMP VIEW {view} AS
+    catalog.create_view(spark, view, f"""
         SELECT s.emp_id, s.dept_id, s.first_name, s.last_name, s.project_id, p.project_name
         FROM parquet.`{staff_path}` s
         LEFT JOIN parquet.`{projects_path}` p ON s.project_id = p.project_id""")
@@ -577,13 +595,22 @@ def staff_key_partition(spark: SparkSession, data_dir: str, parts: int = 8) -> D
 
 def staff_cluster_for_lookup(spark: SparkSession, data_dir: str, dept_id: int = 20,
                              emp_from: int = 10001, emp_to: int = 20000) -> DataFrame:
-    """Rewrite staff clustered on (dept_id, emp_id), then look up one
-    department and an employee range; statistics skip non-overlapping files."""
-    path = scratch_root(spark, "staff-clustered")
+    """Rewrite staff clustered on (dept_id, emp_id) with an index of each
+    file's key range, then look up one department and an employee range in
+    the files that can hold it."""
+    root, key = scratch_root(spark, "staff-clustered"), ["dept_id", "emp_id"]
     rows = staff(spark, data_dir)
-    layout.write_clustered(rows, path, ["dept_id", "emp_id"])
-    return (spark.read.schema(rows.schema).parquet(path)
-            .where((F.col("dept_id") == dept_id) & F.col("emp_id").between(emp_from, emp_to))
+    layout.write_clustered(rows, f"{root}/rows", key)
+    reader = spark.read.schema(rows.schema)
+    layout.key_ranges(reader.parquet(f"{root}/rows"), key).write.parquet(f"{root}/ranges")
+
+    def bound(emp_id: int) -> Column:
+        return F.struct(F.lit(dept_id).alias("dept_id"),
+                        F.lit(emp_id).cast("bigint").alias("emp_id"))
+
+    files = layout.files_between(spark.read.parquet(f"{root}/ranges"), bound(emp_from), bound(emp_to))
+    found = reader.parquet(*files) if files else rows.limit(0)
+    return (found.where((F.col("dept_id") == dept_id) & F.col("emp_id").between(emp_from, emp_to))
             .select(*STAFF_COLUMNS))
 
 

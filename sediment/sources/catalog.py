@@ -13,7 +13,7 @@ all-or-nothing switches cheap metadata operations:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sediment.sources import fs
@@ -103,3 +103,11 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
     """``CREATE OR REPLACE VIEW`` over catalog tables; the view reads the
     tables as they are at query time."""
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+
+
+def append_widening(spark: SparkSession, name: str, rows: DataFrame, location: str) -> None:
+    """Append ``rows`` to the external table ``name`` at ``location``.  Columns
+    the table lacks are added first, and rows written before read NULL there."""
+    ensure_table(spark, name, rows.schema, location)
+    rows.write.mode("append").parquet(location)
+    spark.catalog.refreshTable(name)

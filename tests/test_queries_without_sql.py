@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sediment.plans import changes, people, staff
+from sediment.sources.landing import PERSON_SCHEMA, rescue
 from tests.compare import duck
 
 
@@ -130,7 +131,7 @@ def test_silver_sample_rows_are_silver_rows(spark, tables):
 
 
 def test_rescue_keeps_columns_outside_the_schema(spark, sf001, con):
-    out = people.bronze_rescue_values(spark, sf001)
+    out = rescue(people.landing(spark, sf001), PERSON_SCHEMA, keep=["file_path", "load_folder"])
     assert out.count() == con.sql("SELECT count(*) FROM person_landing").fetchall()[0][0]
     row = out.where(F.col("_rescued_data").contains("email")).first()
     blob = json.loads(row["_rescued_data"])
