@@ -155,14 +155,15 @@ class BronzeIngest:
                 "rows_added": int(sum(rows for _, rows in self._added))}
 
     def _logged_files(self) -> DataFrame | None:
-        """Files already ingested: those of committed versions and those read
-        by batches that held no row."""
+        """Files already ingested: those of committed versions and, without a
+        version, those read by batches that held no row."""
         parts = []
         committed = self._committed("files")
         if committed is not None:
-            parts.append(committed.select("file_path"))
+            parts.append(committed.select("file_path", "_commit_version"))
         if fs.exists(self.spark, f"{self.root}/empty_reads"):
-            parts.append(self.spark.read.parquet(f"{self.root}/empty_reads").select("file_path"))
+            parts.append(self.spark.read.parquet(f"{self.root}/empty_reads").select(
+                "file_path", F.lit(None).cast("int").alias("_commit_version")))
         if not parts:
             return None
         out = parts[0]
@@ -360,6 +361,26 @@ class BronzeIngest:
         return audit.select(F.col("_commit_version").cast("bigint"),
                             *AUDIT_COLUMNS[1:])
 
+    def file_report(self) -> DataFrame:
+        """Per ingested file: the version that read it (NULL for a run without
+        rows), the rows and distinct keys in bronze and the rows set aside."""
+        logged = self._logged_files()
+        if logged is None:
+            return self.spark.range(0).select(
+                F.lit("").alias("source_file"),
+                *[F.col("id").alias(c) for c in ["_commit_version", "rows_written", "distinct_ids",
+                                                 "rows_quarantined"]])
+        written = self.bronze().groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows_written"), F.countDistinct(self.key).alias("distinct_ids"))
+        aside = self.quarantine().groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows_quarantined"))
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                  for c in ["rows_written", "distinct_ids", "rows_quarantined"]]
+        return (logged.groupBy(F.col("file_path").alias("source_file"))
+                .agg(F.max("_commit_version").cast("bigint").alias("_commit_version"))
+                .join(written, "source_file", "left").join(aside, "source_file", "left")
+                .select("source_file", "_commit_version", *counts))
+
     def table_schema(self) -> StructType:
         """Schema of the bronze change table as a stream reads it: the saved
         landing schema plus lineage and commit columns (version as BIGINT)."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sediment.plans import changes, people, staff
+from sediment.plans import silver as silver_jobs
 from sediment.sources.landing import PERSON_SCHEMA, rescue
 from tests.compare import duck
 
@@ -136,3 +137,14 @@ def test_rescue_keeps_columns_outside_the_schema(spark, sf001, con):
     row = out.where(F.col("_rescued_data").contains("email")).first()
     blob = json.loads(row["_rescued_data"])
     assert set(blob) <= {"email", "op", "extracted_at"} and "email" in blob
+
+
+def test_first_seen_merge_passes_lowest_version_once(spark, sf001):
+    silver = silver_jobs.silver_first_seen_merge(spark, sf001)
+    changes = spark.read.parquet(f"{sf001}/person_changes.parquet")
+    lowest = changes.groupBy("id").agg(F.min("_commit_version").alias("v"))
+    got = silver.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first("bronze_version").alias("v"))
+    assert got.where(F.col("n") != 1).count() == 0
+    joined = got.join(lowest, got["id"].eqNullSafe(lowest["id"]))
+    assert joined.where(got["v"] != lowest["v"]).count() == 0
+    assert silver.count() == lowest.count()
