@@ -10,8 +10,8 @@ the checkpoint) and commits every non-empty micro-batch as one version:
   ``op``, else 'insert') and ``_commit_timestamp``;
 * ``quarantine/_commit_version=<v>``: rows without a key, with the reason;
 * ``files/_commit_version=<v>``: the files the version read and their rows;
-* ``unreadable/_commit_version=<v>`` (``unreadable/run=<time>`` after a run
-  in bounded batches): files that are not valid Parquet;
+* ``unreadable/_commit_version=<v>`` (``unreadable/run=<time>`` for files that
+  no batch gave rows of): files that are not Parquet or are damaged inside;
 * ``audit/_commit_version=<v>``: one row per commit, written last;
 * ``empty_reads/batch=<id>``: files read by a batch that held no row (such a
   run makes no version, but its files count as ingested).
@@ -75,7 +75,8 @@ class BronzeIngest:
         self._run_time: str | None = None
         self._attempt = ""
         self._new_files: DataFrame | None = None
-        self._new_sized: list[tuple[str, str]] = []
+        self._new_sized: list[tuple[str, str, int]] = []
+        self._footers: DataFrame | None = None
         self._conflicting: list[tuple[str, str]] = []
         self._added: list[tuple[int, int]] = []
         self._zero_row_files: DataFrame | None = None
@@ -116,9 +117,9 @@ class BronzeIngest:
         new_files = listing if logged is None else listing.join(
             logged, "file_path", "left_anti")
         new_files = new_files.persist(StorageLevel.MEMORY_AND_DISK)
-        new_sized = [(r.path, r.file_path) for r in new_files.where(F.col("size_bytes") > 0)
-                     .select("path", "file_path").collect()]
-        readable = [path for path, _ in new_sized]
+        new_sized = [tuple(r) for r in new_files.where(F.col("size_bytes") > 0)
+                     .select("path", "file_path", "size_bytes").collect()]
+        readable = [path for path, _, _ in new_sized]
         self._new_sized = new_sized
         schema, conflicting = infer_schema_split(spark, self.schema_store.load(), readable)
         if readable:
@@ -126,7 +127,7 @@ class BronzeIngest:
         # Files whose column types cannot widen into the saved schema are
         # skipped by the stream's reader; the batch reads them under their own
         # schema and conforms them, so their rows are not lost.
-        by_path = dict(new_sized)
+        by_path = {path: rel for path, rel, _ in new_sized}
         self._conflicting = [(p, by_path[p]) for p in conflicting]
         self._new_files = new_files
         self._zero_row_files = new_files.where(F.col("size_bytes") == 0) \
@@ -136,6 +137,7 @@ class BronzeIngest:
             new_files.unpersist()
             return {"versions_added": 0, "rows_added": 0}
         root_uri = fs.qualify(spark, self.landing_root)
+        self._footers = footer_rows(spark, readable, root_uri) if readable else None
         reader = (spark.readStream.schema(schema)
                   .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
                   .option("ignoreCorruptFiles", "true").option("maxFileAge", MAX_FILE_AGE))
@@ -149,7 +151,7 @@ class BronzeIngest:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         new_files.unpersist()
-        if self.files_per_batch is not None and new_sized:
+        if new_sized:
             self._check_unread_files(spark, new_sized)
         return {"versions_added": len(self._added),
                 "rows_added": int(sum(rows for _, rows in self._added))}
@@ -194,6 +196,13 @@ class BronzeIngest:
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(key_null, 1)).alias("null_keys")) \
             .withColumnRenamed("source_file", "file_path")
+        damaged = self._damaged(per_file)
+        if damaged:
+            # Nothing of a damaged file is kept, so its next delivery adds
+            # every row once.
+            names = spark.createDataFrame([(name,) for name in damaged], "file_path string")
+            batch = batch.join(names, F.col("source_file") == F.col("file_path"), "left_anti")
+            per_file = per_file.join(names, "file_path", "left_anti")
         files = per_file.unionByName(self._zero_row_files) \
             if self._zero_row_files is not None else per_file
         totals = files.agg(F.count(F.lit(1)).alias("files"),
@@ -202,10 +211,11 @@ class BronzeIngest:
                            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
         file_count = totals["files"]
         unreadable = None
-        if self.files_per_batch is None and totals["files_with_rows"] < len(self._new_sized):
+        if damaged or (self.files_per_batch is None
+                       and totals["files_with_rows"] < len(self._new_sized)):
             # Some new file with bytes gave no row: find out whether it is
             # Parquet at all.
-            unreadable = self._unreadable(spark, per_file)
+            unreadable = self._unreadable(spark, damaged)
         if unreadable is not None:
             found = unreadable.select(
                 "file_path", F.lit(0).cast("bigint").alias("rows"),
@@ -268,23 +278,33 @@ class BronzeIngest:
         self._zero_row_files = None
         self._conflicting = []
 
-    def _check_unread_files(self, spark: SparkSession, new_sized: list[tuple[str, str]]) -> None:
-        """After a run in bounded batches: new files with bytes that no batch
-        logged are checked for the Parquet magic; those that are not Parquet
-        are listed (``unreadable/run=<time>``) and marked read so later runs
-        skip them."""
+    def _check_unread_files(self, spark: SparkSession,
+                            new_sized: list[tuple[str, str, int]]) -> None:
+        """After a run: new files with bytes that no batch logged although they
+        are not Parquet or their footer counts rows are listed
+        (``unreadable/run=<time>``) and marked read, so later runs skip them."""
+        sized = spark.createDataFrame(new_sized, "path string, file_path string, size_bytes bigint")
         logged = self._logged_files()
-        candidates = spark.createDataFrame(new_sized, "path string, file_path string")
-        if logged is not None:
-            candidates = candidates.join(logged, "file_path", "left_anti")
-        self._new_sized = [(r.path, r.file_path) for r in candidates.collect()]
-        empty = spark.createDataFrame([], "file_path string")
-        found = self._unreadable(spark, empty)
-        if found is not None:
-            stamp = self._run_time.replace(" ", "T").replace(":", "")
-            self._write_once(found, f"{self.root}/unreadable/run={stamp}")
-            self._write_once(found.select("file_path"), f"{self.root}/empty_reads/run={stamp}")
-        self._new_sized = []
+        rest = sized if logged is None else sized.join(logged, "file_path", "left_anti")
+        rest = [tuple(r) for r in rest.select("path", "file_path", "size_bytes").collect()]
+        if rest:
+            self._new_sized = rest
+            counted = self._footers.where(F.col("footer_rows") > 0).select("file_path").join(
+                spark.createDataFrame(rest, sized.schema).select("file_path"), "file_path")
+            found = self._unreadable(spark, [r.file_path for r in counted.collect()])
+            if found is not None:
+                stamp = self._run_time.replace(" ", "T").replace(":", "")
+                self._write_once(found, f"{self.root}/unreadable/run={stamp}")
+                self._write_once(found.select("file_path"), f"{self.root}/empty_reads/run={stamp}")
+        self._new_sized, self._footers = [], None
+
+    def _damaged(self, per_file: DataFrame) -> list[str]:
+        """Files of a batch that gave fewer rows than their footer counts: the
+        reader leaves a file at its first damaged part."""
+        if self._footers is None:
+            return []
+        short = per_file.join(self._footers, "file_path").where(F.col("rows") < F.col("footer_rows"))
+        return [r.file_path for r in short.select("file_path").collect()]
 
     def _with_conflicting(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
         """Add the rows of set-aside files, each read under its own schema and
@@ -295,29 +315,21 @@ class BronzeIngest:
         target = StructType([f for f in batch.schema.fields if f.name != "source_file"])
         out = batch
         for path, rel in self._conflicting:
-            own = spark.read.parquet(path)
+            own = spark.read.option("ignoreCorruptFiles", "true").parquet(path)
             conformed = rescue(own, target).withColumn("source_file", F.lit(rel))
             out = out.unionByName(conformed, allowMissingColumns=True)
         return out
 
-    def _unreadable(self, spark: SparkSession, per_file: DataFrame) -> DataFrame | None:
-        """New files with bytes that gave no rows and are not Parquet (no
-        'PAR1' magic at both ends).  Only those rare files are opened; the
-        comparison uses the run's file names, which are listing metadata."""
-        if not self._new_sized:
-            return None
-        with_rows = {r.file_path for r in per_file.select("file_path").collect()}
-        paths = [path for path, rel in self._new_sized if rel not in with_rows]
-        if not paths:
+    def _unreadable(self, spark: SparkSession, damaged: list[str]) -> DataFrame | None:
+        """The ``damaged`` files and the new files without a Parquet footer."""
+        if not self._new_sized and not damaged:
             return None
-        magic = F.lit(bytearray(b"PAR1"))
-        content = spark.read.format("binaryFile").load(paths)
-        bad = content.where(~((F.substring("content", 1, 4) == magic)
-                              & (F.expr("substring(content, -4, 4)") == magic)))
-        root_uri = fs.qualify(spark, self.landing_root)
-        found = bad.select(relative_path(F.col("path"), root_uri).alias("file_path"),
-                           F.col("length").alias("size_bytes"),
-                           F.lit("not_parquet").alias("reason"))
+        sized = spark.createDataFrame(self._new_sized, "path string, file_path string, size_bytes bigint")
+        broken = F.col("file_path").isin(damaged)
+        found = (sized.join(self._footers, "file_path", "left")
+                 .where(F.col("footer_rows").isNull() | broken)
+                 .select("file_path", "size_bytes",
+                         F.when(broken, "damaged").otherwise("not_parquet").alias("reason")))
         return None if found.isEmpty() else found
 
     def _write_part(self, df: DataFrame, table: str, version: int) -> None:
@@ -401,6 +413,14 @@ class BronzeIngest:
                                     F.max("_commit_version").alias("latest_version"))
 
 
+def footer_rows(spark: SparkSession, paths: list[str], root_uri: str) -> DataFrame:
+    """Rows of each file by its footer; no column is read.  Files that are not
+    Parquet are left out."""
+    return (spark.read.schema("id bigint").option("ignoreCorruptFiles", "true").parquet(*paths)
+            .groupBy(relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"))
+            .agg(F.count(F.lit(1)).alias("footer_rows")))
+
+
 _TYPES = {"id": "bigint", "salary": "int", "birthDate": "timestamp_ntz",
           "extracted_at": "timestamp_ntz", "ingestion_time": "timestamp_ntz",
           "_commit_timestamp": "timestamp_ntz", "commit_timestamp": "timestamp_ntz",

@@ -366,3 +366,27 @@ def test_csv_quotes_and_backslashes_survive(spark, tmp_dir):
     schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
     found = read_csv_typed(spark, f"{tmp_dir}/people.csv", schema).orderBy("id").collect()
     assert [r.name for r in found] == names
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_damaged_files_are_listed_and_give_no_row(spark, tmp_dir, files_per_batch):
+    # Made-up files, two of them overwritten inside with both ends intact: one
+    # in its second row group, one in its first page.
+    os.makedirs(f"{tmp_dir}/landing/2025/01")
+    for name, damage in (("whole", None), ("late", 0.6), ("early", 0.0)):
+        path = f"{tmp_dir}/landing/2025/01/{name}.parquet"
+        ids = pa.array(range(20_000), pa.int64())
+        pq.write_table(pa.table({"id": ids}), path, row_group_size=10_000, use_dictionary=False)
+        if damage is not None:
+            with open(path, "r+b") as out:
+                out.seek(4 + int(os.path.getsize(path) * damage))
+                out.write(b"\xff" * (os.path.getsize(path) // 4))
+    ingest = BronzeIngest(spark, f"{tmp_dir}/landing", f"{tmp_dir}/tables",
+                          files_per_batch=files_per_batch)
+    ingest.run("2025-02-01 00:00:00")
+    assert {r[0]: r[1] for r in ingest.bronze().groupBy("source_file").count().collect()} \
+        == {"2025/01/whole.parquet": 20_000}
+    listed = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/tables/unreadable")
+    assert sorted(r.file_path for r in listed.collect()) \
+        == ["2025/01/early.parquet", "2025/01/late.parquet"]
+    assert ingest.run("2025-03-01 00:00:00")["rows_added"] == 0
