@@ -37,7 +37,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -77,6 +77,7 @@ class BronzeIngest:
         self._new_files: DataFrame | None = None
         self._new_sized: list[tuple[str, str, int]] = []
         self._footers: DataFrame | None = None
+        self._files_seen = 0
         self._conflicting: list[tuple[str, str]] = []
         self._added: list[tuple[int, int]] = []
         self._zero_row_files: DataFrame | None = None
@@ -109,7 +110,7 @@ class BronzeIngest:
         spark = self.spark
         fs.guard_checkpoint(spark, self.checkpoint, f"{self.root}/audit")
         self._run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        self._added = []
+        self._added, self._files_seen = [], 0
         if not fs.exists(spark, self.landing_root):
             return {"versions_added": 0, "rows_added": 0}  # nothing has landed yet
         listing = list_data_files(spark, self.landing_root)
@@ -151,7 +152,7 @@ class BronzeIngest:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         new_files.unpersist()
-        if new_sized:
+        if self._files_seen < len(new_sized):
             self._check_unread_files(spark, new_sized)
         return {"versions_added": len(self._added),
                 "rows_added": int(sum(rows for _, rows in self._added))}
@@ -196,19 +197,17 @@ class BronzeIngest:
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(key_null, 1)).alias("null_keys")) \
             .withColumnRenamed("source_file", "file_path")
-        damaged = self._damaged(per_file)
-        if damaged:
+        damaged: list[str] = []
+        files, totals = self._batch_totals(per_file)
+        if totals["short_files"]:
             # Nothing of a damaged file is kept, so its next delivery adds
             # every row once.
+            damaged = self._damaged(per_file)
             names = spark.createDataFrame([(name,) for name in damaged], "file_path string")
             batch = batch.join(names, F.col("source_file") == F.col("file_path"), "left_anti")
             per_file = per_file.join(names, "file_path", "left_anti")
-        files = per_file.unionByName(self._zero_row_files) \
-            if self._zero_row_files is not None else per_file
-        totals = files.agg(F.count(F.lit(1)).alias("files"),
-                           F.count(F.when(F.col("rows") > 0, 1)).alias("files_with_rows"),
-                           F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-                           F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
+            files, totals = self._batch_totals(per_file)
+        self._files_seen += totals["files_with_rows"] + len(damaged)
         file_count = totals["files"]
         unreadable = None
         if damaged or (self.files_per_batch is None
@@ -298,11 +297,22 @@ class BronzeIngest:
                 self._write_once(found.select("file_path"), f"{self.root}/empty_reads/run={stamp}")
         self._new_sized, self._footers = [], None
 
+    def _batch_totals(self, per_file: DataFrame) -> tuple[DataFrame, Row]:
+        """The files a batch accounts for, and their totals; ``short_files``
+        gave fewer rows than their footers count."""
+        files = per_file if self._zero_row_files is None else per_file.unionByName(self._zero_row_files)
+        counted = files.withColumn("footer_rows", F.lit(0)) if self._footers is None \
+            else files.join(self._footers, "file_path", "left")
+        return files, counted.agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count(F.when(F.col("rows") > 0, 1)).alias("files_with_rows"),
+            F.count(F.when(F.col("rows") < F.col("footer_rows"), 1)).alias("short_files"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys")).first()
+
     def _damaged(self, per_file: DataFrame) -> list[str]:
         """Files of a batch that gave fewer rows than their footer counts: the
         reader leaves a file at its first damaged part."""
-        if self._footers is None:
-            return []
         short = per_file.join(self._footers, "file_path").where(F.col("rows") < F.col("footer_rows"))
         return [r.file_path for r in short.select("file_path").collect()]
 
