@@ -103,15 +103,14 @@ def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str], languages: list[str], width: int = 12, epochs: int = 8,
-          rate: float = 20.0, max_error: float = 0.01, floor: float = 0.4,
-          seed: int = 5) -> LanguageModel:
+          rate: float = 20.0, floor: float = 0.4, seed: int = 5) -> LanguageModel:
     """Fit embeddings and softmax on labelled texts, then calibrate.
 
     Each text is also shown as a short excerpt, so short documents are learned
     too.  A fifth of the texts is kept out of training.  On it, the softmax is
-    sharpened or softened to its best likelihood, and the rejection confidence
-    is set to the lowest value (``floor`` at least) at which no more than
-    ``max_error`` of the accepted texts get a wrong language.
+    sharpened or softened to its best likelihood.  Texts are rejected if their
+    probability is then below ``floor``.  Errors on single labels set no bound,
+    as some labels are wrong themselves and would reject texts that are clear.
     """
     names = tuple(sorted(set(languages)))
     if not names:
@@ -149,14 +148,7 @@ def train(texts: list[str], languages: list[str], width: int = 12, epochs: int =
     own = np.arange(len(truth))
     sharpness = max(np.geomspace(0.25, 8, 21),
                     key=lambda s: np.log(_softmax(logits * s)[own, truth] + 1e-12).sum())
-    chances = _softmax(logits * sharpness)
-    order = np.argsort(-chances.max(axis=1))
-    wrong = np.cumsum((chances.argmax(axis=1) != truth)[order]) / (own + 1)
-    passing = np.flatnonzero(wrong <= max_error)
-    least = chances.max(axis=1)[order][passing[-1]] if len(passing) else 1.0
-    if len(passing) and passing[-1] == len(own) - 1:
-        least = floor
-    return LanguageModel(names, table, bias, float(sharpness), float(max(floor, least)))
+    return LanguageModel(names, table, bias, float(sharpness), floor)
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
