@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from sediment.llm import page_layouts
 
-# Elements that never hold readable text.
-UNREAD = frozenset(("script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe",
-                    "object", "canvas", "audio", "video", "select", "button", "textarea", "datalist"))
+# Elements that never hold readable text.  All that can stand in a head is here or
+# in VOID, so a head needs no end tag: what else follows it belongs to the body.
+UNREAD = frozenset(("script", "style", "noscript", "noframes", "template", "title", "svg", "math",
+                    "iframe", "object", "canvas", "audio", "video", "select", "button", "textarea",
+                    "datalist"))
 # Elements that stand inside a line of text.
 INLINE = frozenset(("a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
                     "font", "i", "ins", "kbd", "label", "mark", "nobr", "q", "ruby", "rb", "rp", "rt",

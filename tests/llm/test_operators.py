@@ -46,6 +46,15 @@ def test_main_text_of_varied_pages():
     assert right > 120
 
 
+def test_head_without_end_tag():
+    model = main_text.train()
+    head = "<html><head><meta charset=utf-8><title>Title</title><style>p {}</style><noscript>None</noscript>"
+    body = "<article><h1>Heading</h1><p>One two three four</p><p>Five six seven</p></article>"
+    wanted = ["Heading\nOne two three four\nFive six seven"]
+    for between in ("</head><body>", "<body>", ""):
+        assert main_text.extract([head + between + body], model) == wanted
+
+
 def test_dropped_block_drops_everything_inside():
     blocks = main_text.blocks_of("<body><div>out<p>in</p></div><p>kept</p></body>")
     odds = np.array([5.0 if b.tag != "div" else -30.0 for b in blocks])
