@@ -23,14 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese put no spaces between words.
+_UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+             "\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = re.compile(rf"(?=\w)[{_UNSPACED}]|[^\W{_UNSPACED}]+")
+_STEPPED = 8  # words from which items of similar length share a window size
 _SAMPLED = 2  # steps of a walk that make up its key
 _GROUP_WORDS = 1_000_000  # looked up at a time, to bound memory
 _FOUND = "array<struct<item_id:long,first_word:int,last_word:int,edits:int>>"
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores."""
-    return _WORD.findall((text or "").lower())
+    """Lower-cased runs of letters, digits and underscores.  In scripts without
+    spaces every character counts as a word."""
+    lowered = (text or "").lower()
+    return (_WORD_OR_CHARACTER if _UNSPACED_CHARACTER.search(lowered) else _WORD).findall(lowered)
 
 
 def best_match(pattern: list, text: list) -> tuple[int, int]:
@@ -127,19 +135,19 @@ class Items:
     """An index of benchmark items, held by every worker."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float,
-                 least_words: int = 8, seed: int = 11):
+                 seed: int = 11):
         self.numbers: dict[str, int] = {}
         self.items: list[tuple[int, list[int]]] = []
         for item_id, text in items:
             words = words_of(text)
-            if len(words) >= least_words:
+            if words:
                 self.items.append((item_id, [self.numbers.setdefault(w, len(self.numbers) + 1)
                                              for w in words]))
         self.edits = [int((1 - similarity) * len(words) + 1e-9) for _, words in self.items]
         sizes = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
-            size = least_words
-            while size * 5 // 4 <= len(words):
+            size = min(len(words), _STEPPED)
+            while size >= _STEPPED and size * 5 // 4 <= len(words):
                 size = size * 5 // 4
             sizes[size].append(k)
         self.classes = [self._index(size, members, recall, seed)
@@ -258,9 +266,10 @@ def passages(text_col: Column, benchmark: DataFrame, id_col: str = "item_id",
     An item is found where a stretch of the text turns into it with edits to at
     most a fifth of its words (at ``similarity`` 0.8).  Each entry has item_id,
     first_word and last_word (word positions in the text) and edits.  Items of
-    fewer than eight words, NULL items and NULL texts match nothing.  Items are
-    shipped to the workers in slices of about ``slice_chars`` characters, so a
-    large benchmark takes more passes, not more memory.
+    fewer than five words are thus found as exact copies only.  Items without
+    words, NULL items and NULL texts match nothing.  Items are shipped to the
+    workers in slices of about ``slice_chars`` characters, so a large benchmark
+    takes more passes, not more memory.
     """
     items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(item_col).alias("text")) \
         .where(F.col("text").isNotNull()).distinct()

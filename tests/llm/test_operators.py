@@ -197,6 +197,17 @@ def test_benchmark_items_with_edits(spark):
     assert spark.createDataFrame(rows, DOC).select(F.explode(sliced)).count() == len(found)
 
 
+def test_short_benchmark_items():
+    items = ["Who wrote Hamlet?", "Paris", "What is the capital of Peru?", "日本の首都はどこですか。", "水は何度で沸騰しますか", "?!"]
+    index = contamination.Items(list(enumerate(items)), similarity=0.8, recall=0.95)
+    draw = random.Random(12)
+    texts = [f"{sentence(draw, 20)} {item} {sentence(draw, 20)}" for item in items]
+    found = index.find([*texts, "who really wrote Hamlet", "問い：日本の首部はどこですか？", None])
+    assert [[(m["item_id"], m["edits"]) for m in ms] for ms in found] == \
+        [[(0, 0)], [(1, 0)], [(2, 0)], [(3, 0)], [(4, 0)], [], [], [(3, 1)], []]
+    assert (found[0][0]["first_word"], found[0][0]["last_word"]) == (20, 22)
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
