@@ -41,21 +41,24 @@ def words_of(text: str | None) -> list[str]:
     return (_WORD_OR_CHARACTER if _UNSPACED_CHARACTER.search(lowered) else _WORD).findall(lowered)
 
 
-def best_match(pattern: list, text: list) -> tuple[int, int]:
-    """Fewest edits that turn ``pattern`` into some stretch of ``text``, and the
-    position after its last word.
+def best_match(pattern: list, text: list, begin: int, stop: int, most: int) -> tuple[int, int]:
+    """Fewest edits that turn ``pattern`` into some stretch of ``text`` between
+    ``begin`` and ``stop``, and the position after its last word.
 
-    Columns of the edit-distance table are kept as bit sets of their rises and
-    falls, so one number stands for a whole column.
+    The search ends early once a stretch with at most ``most`` edits is found and
+    no better one can overlap it.  Columns of the edit-distance table are kept as
+    bit sets of their rises and falls, so one number stands for a whole column.
     """
     places: dict = defaultdict(int)
     for k, word in enumerate(pattern):
         places[word] |= 1 << k
     full, top = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     rise, fall, edits = full, 0, len(pattern)
-    best, end = edits, 0
-    for k, word in enumerate(text):
-        same = places.get(word, 0)
+    best, end = edits, begin
+    for k in range(begin, stop):
+        if best <= most and (not best or k >= end + len(pattern) + most):
+            break
+        same = places.get(text[k], 0)
         flat = (((same & rise) + rise) ^ rise) | same | fall
         up, down = fall | (full & ~(flat | rise)), rise & flat
         edits += bool(up & top) - bool(down & top)
@@ -182,7 +185,7 @@ class Items:
         return int(np.ceil(np.log(1 - recall) / np.log(1 - np.clip(met, 0.02, 0.95))))
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
-        """For every whole text, the items that occur in it, at their best places."""
+        """For every whole text, the items that occur in it, at all their places."""
         number = self.numbers.get
         found, group, held = [], [], 0
         for text in texts:
@@ -227,24 +230,29 @@ class Items:
                         spots[text, k].append(int(starts[hit] - begins[text]))
         matches: list[list[dict]] = [[] for _ in texts]
         for (text, k), starts in spots.items():
-            match = self._verify(k, texts[text], sorted(set(starts)))
-            if match:
-                matches[text].append(match)
+            matches[text] += self._verify(k, texts[text], sorted(set(starts)))
         return [sorted(m, key=lambda x: (x["first_word"], x["item_id"] or 0)) for m in matches]
 
-    def _verify(self, k: int, text: list[int], starts: list[int]) -> dict | None:
+    def _verify(self, k: int, text: list[int], starts: list[int]) -> list[dict]:
+        """Places of one item that do not overlap.  Where places overlap, the one
+        with the fewest edits counts."""
         item_id, item = self.items[k]
-        best = None
-        for begin, end in self._stretches(starts, len(item) + self.edits[k]):
-            edits, stop = best_match(item, text[begin:end])
-            if edits <= self.edits[k] and (best is None or edits < best[0]):
-                best = edits, begin, begin + stop
-        if not best:
-            return None
-        edits, begin, stop = best
-        _, length = best_match(item[::-1], text[begin:stop][::-1])
-        return {"item_id": item_id, "first_word": stop - length, "last_word": stop - 1,
-                "edits": edits}
+        most, found = self.edits[k], []
+        waiting = list(self._stretches(starts, len(item) + most))
+        while waiting:
+            begin, end = waiting.pop()
+            end = min(end, len(text))
+            if end - begin < len(item) - most:
+                continue
+            edits, stop = best_match(item, text, begin, end, most)
+            if edits > most:
+                continue
+            own = text[max(begin, stop - len(item) - most):stop][::-1]
+            _, length = best_match(item[::-1], own, 0, len(own), edits)
+            found.append({"item_id": item_id, "first_word": stop - length, "last_word": stop - 1,
+                          "edits": edits})
+            waiting += [(begin, stop - length), (stop, end)]
+        return found
 
     @staticmethod
     def _stretches(starts: list[int], reach: int):
@@ -261,7 +269,7 @@ class Items:
 def passages(text_col: Column, benchmark: DataFrame, id_col: str = "item_id",
              item_col: str = "text", similarity: float = 0.8, recall: float = 0.95,
              slice_chars: int = 4_000_000) -> Column:
-    """Array of the benchmark items found in every whole text.
+    """Array of the benchmark items found in every whole text, once for each place.
 
     An item is found where a stretch of the text turns into it with edits to at
     most a fifth of its words (at ``similarity`` 0.8).  Each entry has item_id,

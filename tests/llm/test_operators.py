@@ -208,6 +208,17 @@ def test_short_benchmark_items():
     assert (found[0][0]["first_word"], found[0][0]["last_word"]) == (20, 22)
 
 
+def test_repeated_benchmark_items():
+    draw = random.Random(13)
+    item = sentence(draw, 12)
+    edited = item.replace(item.split()[5], "zzz")
+    index = contamination.Items([(1, item), (2, "Paris")], similarity=0.8, recall=0.95)
+    text = " ".join([sentence(draw, 30), edited, item, item, sentence(draw, 50), edited, "paris paris"])
+    found = [(m["item_id"], m["first_word"], m["last_word"], m["edits"]) for m in index.find([text])[0]]
+    assert found == [(1, 30, 41, 1), (1, 42, 53, 0), (1, 54, 65, 0), (1, 116, 127, 1),
+                     (2, 128, 128, 0), (2, 129, 129, 0)]
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
