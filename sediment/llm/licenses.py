@@ -1,14 +1,16 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, on one line or wrapped over several.
 
 A multinomial logistic regression on hashed word n-grams sorts paragraphs into
 licence families or ``unknown``.  It is trained on the notice templates below
 and on ordinary paragraphs of the corpus.  A prediction counts only if its
 probability passes the calibrated threshold and the paragraph holds most of a
-template of that family.  All of it runs as DataFrame operations in the JVM.
+template of that family.  Only lines near a word that every such paragraph has
+are looked at.  All of it runs as DataFrame operations in the JVM.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -63,6 +65,74 @@ def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.length(F.trim("notice")) > 0)
 
 
+def _template_words() -> list[list[str]]:
+    return [re.findall(r"[^\W_]+", text.lower()) for texts in TEMPLATES.values() for text in texts]
+
+
+def signal_words(least_likeness: float) -> list[str]:
+    """Words of which a text has at least one if it holds ``least_likeness`` of
+    a template's word pairs.  Rare words are preferred: long ones, no common ones."""
+    common = {"under", "by", "the", "this", "of", "is", "to", "in", "with", "as", "and"}
+    chosen: set[str] = set()
+    for words in _template_words():
+        pairs = set(zip(words, words[1:]))
+        for word in sorted(set(words), key=lambda w: (w in common, -len(w), w)):
+            if sum(not chosen & set(pair) for pair in pairs) < least_likeness * len(pairs):
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def passages(documents: DataFrame, signals: list[str], id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """Stretches of neighbouring lines with a signal word, none of them without
+    words: ``source`` (a number of the document row), first line (from 0),
+    number of lines, and the text.
+
+    The lines between the first and the last have fewer words than the longest
+    template, so every wrapped notice is in a stretch of its own.
+    """
+    longest = max(map(len, _template_words()))
+    pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(signals)})(?![\p{{L}}\p{{N}}])"
+    near = documents.where(F.col(text_col).rlike(pattern)) \
+        .select(F.col(id_col), F.monotonically_increasing_id().alias("source"),
+                F.split(text_col, "\n").alias("lines")) \
+        .withColumn("marked", F.transform("lines", lambda line: line.rlike(pattern))) \
+        .withColumn("n_words", F.transform("lines", lambda line: F.size(words_of(line))))
+
+    def from_line(line: Column, first: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.lit(longest + 1), F.size("lines") - first))
+        fitting = F.filter(lengths, lambda n: F.array_contains(F.slice("marked", first + 1, n), True)
+                           & ~F.array_contains(F.slice("n_words", first + 1, n), 0)
+                           & (F.aggregate(F.slice("n_words", first + 2, F.greatest(n - 2, F.lit(0))),
+                                          F.lit(0), lambda a, b: a + b) < longest))
+        return F.transform(fitting, lambda n: F.struct(
+            first.alias("paragraph"), n.alias("n_lines"),
+            F.array_join(F.slice("lines", first + 1, n), "\n").alias("notice")))
+
+    return near.select(id_col, "source", F.explode(F.flatten(F.transform("lines", from_line))).alias("at")) \
+        .select(id_col, "source", "at.*")
+
+
+def without_overlaps(found: DataFrame, id_col: str) -> DataFrame:
+    """Of stretches that share a line and a family, the one most like a template,
+    then the shortest."""
+    ranked = F.struct((-F.col("likeness")).alias("unlikeness"), "n_lines",
+                      (-F.col("confidence")).alias("doubt"), "paragraph", "notice")
+
+    def with_next(kept: Column, x: Column) -> Column:
+        shared = F.exists(kept, lambda y: (x["paragraph"] < y["paragraph"] + y["n_lines"])
+                          & (y["paragraph"] < x["paragraph"] + x["n_lines"]))
+        return F.when(shared, kept).otherwise(F.concat(kept, F.array(x)))
+
+    return found.groupBy("source", "family") \
+        .agg(F.first(id_col).alias(id_col), F.sort_array(F.collect_list(ranked)).alias("all")) \
+        .select(id_col, "family", F.explode(F.aggregate(
+            "all", F.filter("all", lambda x: F.lit(False)), with_next)).alias("x")) \
+        .select(id_col, "x.paragraph", "family", (-F.col("x.doubt")).alias("confidence"),
+                (-F.col("x.unlikeness")).alias("likeness"), "x.notice")
+
+
 def with_terms(rows: DataFrame) -> DataFrame:
     """Adds the n-grams of every paragraph as ``terms``."""
     return rows.withColumn("terms", ngrams(words_of(F.col("notice"))))
@@ -137,15 +207,15 @@ def likeness(terms: Column, family: Column) -> Column:
 
 def scan(documents: DataFrame, model: LicenseModel | None = None, id_col: str = "doc_id",
          text_col: str = "text", least_likeness: float = 0.6) -> DataFrame:
-    """Every licence notice: document id, paragraph number, family, confidence,
-    likeness to the closest template, and the paragraph itself.
+    """Every licence notice: document id, number of its first line, family,
+    confidence, likeness to the closest template, and the lines themselves.
 
-    NULL and blank texts have no paragraphs.  Repeated notices are all returned.
+    NULL and blank texts have no notices.  Repeated notices are all returned.
     """
-    rows = paragraphs(documents, id_col, text_col)
-    model = model or fit(rows)
-    return model.probabilities(with_terms(rows)) \
+    model = model or fit(paragraphs(documents, id_col, text_col))
+    near = passages(documents, signal_words(least_likeness), id_col, text_col)
+    found = model.probabilities(with_terms(near)) \
         .where((F.col("family") != UNKNOWN) & (F.col("confidence") >= model.threshold)) \
         .withColumn("likeness", likeness(F.col("terms"), F.col("family"))) \
-        .where(F.col("likeness") >= least_likeness) \
-        .select(id_col, "paragraph", "family", "confidence", "likeness", "notice")
+        .where(F.col("likeness") >= least_likeness)
+    return without_overlaps(found, id_col)

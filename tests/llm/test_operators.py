@@ -158,6 +158,27 @@ def test_licence_notices(spark):
     assert {r.doc_id: r.family for r in found} == {k: family for k, (family, _) in notices.items()}
 
 
+def test_wrapped_licence_notices(spark):
+    draw = random.Random(14)
+    bsd = """BSD 3-Clause License
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+    gpl = """# it under the terms of the GNU
+# General Public License as
+# published by the Free Software
+# Foundation, either version 3"""
+    rows = [(k, sentence(draw, 30) + "\n" + sentence(draw, 5)) for k in range(200)]
+    rows += [(1000, bsd), (1001, f"{sentence(draw, 30)}\n{gpl}\n{sentence(draw, 30)}"),
+             (1002, "Released under the MIT License.\nReleased under the MIT License.")]
+    found = licenses.scan(spark.createDataFrame(rows, DOC)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == \
+        [(1000, 2, "bsd"), (1001, 1, "gpl"), (1002, 0, "mit"), (1002, 1, "mit")]
+    assert {r.notice for r in found if r.doc_id == 1001} == {gpl.rsplit(",")[0] + ", either version 3"}
+
+
 def test_archive_round_trip(spark, tmp_dir):
     page = "<p>Zoë said hello</p>" * 20
     rows = [(5, "http://a/ü b", page), (3, "http://b", page), (4, None, page), (1, "http://c", "short"),
