@@ -6,12 +6,14 @@ its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.llm import (
-    contamination, language, licenses, main_text, maxscore, prefix_bpe, quality, simhash, url_filter,
-    warc,
+    collocations, contamination, filter_audit, language, licenses, main_text, maxscore, packing,
+    prefix_bpe, quality, simhash, url_filter, warc,
 )
 from sediment.llm.sampling import id_remainder
 from sediment.sources.tables import read_table
@@ -98,3 +100,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from all documents, in every order."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of at most 4096 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        return packing.pack_documents(read_table(spark, data_dir, "documents"), definition.read())
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), "lang") \
+        .withColumnRenamed("part", "lang")
