@@ -14,22 +14,31 @@ capacities have the largest weighted dot product with the piece's needs.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sediment.session import scratch_root
 
 # Rows that one task numbers at a time.
 _ROWS_PER_GROUP = 200_000
-# Words one worker remembers, about 100 MB in two generations.
-_CACHED_WORDS = 400_000
+# Words one worker remembers, under 250 MB in two generations.
+_CACHED_WORDS = 600_000
+_TEXTS_AT_ONCE = 1000
+# How split patterns state that letters stand apart from other characters.
+_LETTER_RUN = r"[\p{L}]+"
+_PUNCTUATION = ".,;:!?"
+# Below this character, letters are their own normal form.
+_NORMAL_BELOW = "\u0250"
 
 
 @dataclass(frozen=True)
@@ -133,42 +142,75 @@ class WordEncoder:
     """Token ids of whole texts, as packed 32-bit numbers.
 
     White space separates words for the tokenizer, so each distinct word is
-    encoded once and then remembered.  Special tokens written in a text are
-    ordinary text.
+    encoded once and then remembered.  Most tokenizers also keep runs of letters
+    apart from other characters.  Then a word in front of punctuation is the same
+    as the word alone, and letters need no normalizing.  Special tokens written in
+    a text are ordinary text.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (letters, letters.lower())]
-        self.ignores_case = ids[0] == ids[1]
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([[w.decode() for w in words]], is_pretokenized=True,
-                                            add_special_tokens=False)[0]
-        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words)), side="right")
-        packed, begin = np.array(found.ids, "<u4").tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self.known[word] = packed[begin:end]
-            begin = end
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        spec = json.loads(definition)
+        steps = [spec.get("normalizer") or {}, spec.get("pre_tokenizer") or {}]
+        rules = [[s for s in step.get("normalizers") or step.get("pretokenizers") or [step]] for step in steps]
+        self.folds_case = any(s.get("type") == "Lowercase" for s in rules[0])
+        self.letters = None
+        if self.folds_case and any(_LETTER_RUN in s.get("pattern", {}).get("Regex", "") for s in rules[1]) \
+                and rules[1][-1].get("type") == "ByteLevel" and not rules[1][-1].get("add_prefix_space"):
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        """Ids of single words.  A zero byte stands between them, and its id shows
+        where each one ends."""
+        mark = tokenizer.encode_batch_fast([["\0"]], is_pretokenized=True, add_special_tokens=False)[0].ids
+        if len(mark) != 1 or any("\0" in w for w in words):
+            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [np.array(f.ids, "<u4").tobytes() for f in found]
+        row = ["\0"] * (2 * len(words))
+        row[::2] = words
+        ids = np.array(tokenizer.encode_batch_fast([row], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        ends, packed = (4 * np.nonzero(ids == mark[0])[0]).tolist(), ids.tobytes()
+        return [packed[begin:end] for begin, end in zip([0, *(e + 4 for e in ends)], ends)]
+
+    def _learn(self, words: list[str]) -> None:
+        known, split, plain, rest = self.known, [], {}, {}
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION).lower() if self.letters else ""
+            if stem.isalpha() and max(stem) < _NORMAL_BELOW:
+                tail = word[len(stem):]
+                split.append((word, stem, tail))
+                plain[stem] = rest[tail] = None
+            else:
+                rest[word] = None
+        for tokenizer, parts in ((self.letters, plain), (self.tokenizer, rest)):
+            new = [p for p in parts if p not in known]
+            if new:
+                known.update(zip(new, self._encode_words(tokenizer, new)))
+        for word, stem, tail in split:
+            known[word] = known[stem] + known[tail]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text; NULL and blank texts have none."""
         if len(self.known) > _CACHED_WORDS:
             self.known, self.earlier = {}, self.known
-        rows = [(t or "").encode("utf-8", "replace") for t in texts]
-        rows = [(r.lower() if self.ignores_case else r).split() for r in rows]
-        known, new = self.known, []
-        for word in {w for row in rows for w in row if w not in known}:
-            if word in self.earlier:
-                known[word] = self.earlier[word]
-            else:
-                new.append(word)
-        if new:
-            self._learn(new)
-        return [b"".join([known[w] for w in row]) for row in rows]
+        texts = texts.cast(pa.large_string()).fill_null("")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.folds_case else texts)
+        coded = words.flatten().dictionary_encode()
+        distinct, known, earlier = coded.dictionary.to_pylist(), self.known, self.earlier
+        new = [w for w in distinct if w not in known]
+        known.update((w, earlier[w]) for w in new if w in earlier)
+        self._learn([w for w in new if w not in earlier])
+        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        _, ends, packed = ids.buffers()
+        places = np.frombuffer(ends, np.int64)[np.asarray(words.offsets)].tolist()
+        packed = memoryview(packed)
+        return [bytes(packed[a:b]) for a, b in zip(places, places[1:])]
 
 
 # The worker's encoder, by the tokenizer it was made from.
@@ -192,8 +234,8 @@ def pieces(text_col: Column, tokenizer: str, most_tokens: int = 4096, end_id: in
             _ENCODERS.clear()
             _ENCODERS[tokenizer] = WordEncoder(tokenizer)
         encoder, found = _ENCODERS[tokenizer], []
-        for k in range(0, len(texts), 256):
-            for ids in encoder.encode(texts[k:k + 256].to_pylist()):
+        for k in range(0, len(texts), _TEXTS_AT_ONCE):
+            for ids in encoder.encode(texts[k:k + _TEXTS_AT_ONCE]):
                 ids, step = ids + end, 4 * most_tokens
                 found.append([{"piece": at // step, "start": at // 4, "length": min(len(ids) - at, step) // 4,
                                "ids_crc32": zlib.crc32(ids[at:at + step])} for at in range(0, len(ids), step)])
