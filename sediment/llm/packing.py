@@ -197,7 +197,8 @@ class WordEncoder:
         """Ids of every text; NULL and blank texts have none."""
         if len(self.known) > _CACHED_WORDS:
             self.known, self.earlier = {}, self.known
-        texts = texts.cast(pa.large_string()).fill_null("")
+        # A fresh array: lower-casing misreads the offsets of a slice.
+        texts = pa.array(texts.to_pylist(), pa.large_string()).fill_null("")
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.folds_case else texts)
         coded = words.flatten().dictionary_encode()
         distinct, known, earlier = coded.dictionary.to_pylist(), self.known, self.earlier

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,6 +145,17 @@ def test_packed_documents(spark, documents):
     assert len(sequences) == -(-sum(w[3] for w in wanted) // 4096)
 
 
+def test_slices_of_odd_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    texts = ["é à", "It's don't É, ÀÇ. ŉa İ ΑΣ. ß, a.b ?!.", "x́.  z y ", None, "", "\0a b\0", "a1 2.5 ½² ª.",
+             "<|endoftext|>. '''s 's. ll'll", "ſſ ĳ. ǆ ŒUVRE; 漢字。 \x1c\x1d"]
+    wanted = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for begin, end in ((0, 9), (1, 5), (4, 9)):
+        found = encoder.encode(pa.array(texts)[begin:end])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted[begin:end]
+
+
 def test_numbers_of_a_length_many_rows_share(spark, monkeypatch):
     monkeypatch.setattr(packing, "_ROWS_PER_GROUP", 50)
     rows = spark.range(1000).select(F.col("id").alias("row"), F.when(F.col("id") < 900, 5).otherwise(6).cast("long")
