@@ -1,21 +1,27 @@
 """Hierarchies stored as an adjacency list (node, parent).
 
-Traversal is breadth-first: each step is one equi-join of the current
-frontier with the child edges, so the work per step is the frontier, not the
-table, and the number of steps is the depth.  Each frontier is checkpointed
-to the session's checkpoint folder so lineage stays short however deep the
-tree is and a lost executor never forces a replay of earlier steps.  There is
-no depth limit; cycles cannot loop because edges into the seeds are removed
-and every node has a single parent.
+Chains are followed by path doubling: every node knows the ancestor a number of
+steps above it, and each round doubles that number by asking the ancestor for
+its own.  The rounds therefore grow with the logarithm of the depth; a chain of
+10,000 nodes takes 14.  Each round is written to the session's checkpoint folder
+and read again, so plans stay short and a lost executor replays one round at most.
+Chains that run into a cycle stop counting once a round settles no node.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sediment.session import scratch_root
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to a fresh folder and read back."""
+    folder = scratch_root(df.sparkSession, "hierarchy")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
 def single_parent(df: DataFrame, node: str, parent: str) -> DataFrame:
     """One row per distinct node; its parent is the least non-NULL parent
@@ -25,77 +31,61 @@ def single_parent(df: DataFrame, node: str, parent: str) -> DataFrame:
 
 def descend(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
             label: str | None = None) -> DataFrame:
-    """Every node reachable downward from ``seeds``: the levels of
-    ``descend_levels`` in one table."""
-    return reduce(DataFrame.unionByName, descend_levels(nodes, seeds, node, parent, label))
-
-
-def descend_levels(nodes: DataFrame, seeds: DataFrame, node: str, parent: str,
-                   label: str | None = None) -> list[DataFrame]:
-    """The nodes reachable downward from ``seeds``, one table for each depth
-    ``level`` (seeds are 0), with the seed's ``label`` column if given.
+    """Every node reachable downward from ``seeds``, with its depth ``level``
+    (seeds are 0) and the seed's ``label`` column if given.
 
     ``nodes`` has one row per node with its single parent; ``seeds`` has a
-    ``node`` column (and ``label``).  Tables hold node, parent, level[, label].
+    ``node`` column (and ``label``).
     """
     carried = [label] if label else []
-    seed_ids = seeds.select(node).distinct()
-    # The edge table is materialised once, partitioned by parent, so every
-    # level reads it instead of re-deriving it from the source rows.
-    children = (nodes.where(F.col(parent).isNotNull())
-                     .join(seed_ids, node, "left_anti")
-                     .select(F.col(parent).alias("_from"), F.col(node).alias("_to"),
-                             F.col(parent).alias("_parent"))
-                     .repartition("_from")
-                     .checkpoint())
-    frontier = (seeds.join(nodes, node, "left")
-                     .select(node, parent, F.lit(0).alias("level"), *carried)
-                     .checkpoint())
-    reached = [frontier]
-    depth = 0
+    found = (seeds.join(nodes, node, "left")
+                  .select(node, parent, F.lit(0).alias("level"), *carried))
+    unknown = [F.lit(None).cast(seeds.schema[c].dataType).alias(c) for c in carried]
+    below = (nodes.where(F.col(parent).isNotNull())
+                  .join(seeds.select(node), node, "left_anti")
+                  .select(node, parent, F.lit(None).cast("int").alias("level"), *unknown))
+    # Nodes still on their way have an ancestor ``_up``, exactly ``steps`` above.
+    table = _stored(found.withColumn("_up", F.lit(None).cast(nodes.schema[parent].dataType))
+                         .unionByName(below.withColumn("_up", F.col(parent))))
+    steps = 1
     while True:
-        depth += 1
-        step = (frontier.join(children, frontier[node] == children["_from"])
-                        .select(F.col("_to").alias(node), F.col("_parent").alias(parent),
-                                F.lit(depth).alias("level"), *carried)
-                        .checkpoint())
-        if step.isEmpty():
-            break
-        reached.append(step)
-        frontier = step
-    return reached
-
-
-def subtree_sizes(levels: list[DataFrame], node: str, parent: str) -> DataFrame:
-    """Direct and total reports of every node in a tree, from the tables of
-    ``descend_levels``.
-
-    Works bottom-up one level at a time: a node's total is the sum over its
-    children of (1 + the child's total).  Each level is one aggregation and
-    one join over that level's nodes only.
+        above = table.select(F.col(node).alias("_at"), F.col("level").alias("_level"),
+                             F.col("_up").alias("_next"), *[F.col(c).alias(f"_{c}") for c in carried])
+        moved = (table.where(F.col("_up").isNotNull())
+                      .join(above, F.col("_up") == F.col("_at"))
+                      .select(node, parent, (F.col("_level") + steps).alias("level"),
+                              *[F.col(f"_{c}").alias(c) for c in carried], F.col("_next").alias("_up")))
+        before = table.where(F.col("_up").isNull())
+        table, steps = _stored(before.unionByName(moved)), 2 * steps
+        # The nodes settled in this round lie at least half its reach down.
+        if table.where(F.col("level") >= steps // 2).isEmpty():
+            return table.where(F.col("level").isNotNull()).drop("_up")
+
+
+def subtree_sizes(tree: DataFrame, node: str, parent: str) -> DataFrame:
+    """Direct and total reports of every node in a tree, as ``descend`` returns
+    it.
+
+    A node's count covers the levels below it up to a distance.  Each round adds
+    the counts of the nodes exactly that far below, which doubles the distance.
     """
-    below = None
-    parts = []
-    for level in reversed(levels):
-        here = level.select(node, parent)
-        if below is None:
-            sized = here.select(node, parent,
-                                F.lit(0).cast("bigint").alias("direct_reports"),
-                                F.lit(0).cast("bigint").alias("all_reports"))
-        else:
-            rollup = (below.groupBy(F.col(parent).alias(node))
-                           .agg(F.count(F.lit(1)).alias("_direct"),
-                                F.sum(F.col("all_reports") + 1).alias("_all")))
-            sized = (here.join(rollup, node, "left")
-                         .select(node, parent,
-                                 F.coalesce(F.col("_direct"), F.lit(0)).cast("bigint")
-                                  .alias("direct_reports"),
-                                 F.coalesce(F.col("_all"), F.lit(0)).cast("bigint")
-                                  .alias("all_reports")))
-        sized = sized.checkpoint()
-        parts.append(sized)
-        below = sized
-    return reduce(DataFrame.unionByName, parts).select(node, "direct_reports", "all_reports")
+    up = F.when(F.col("level") > 0, F.col(parent))
+    table = _stored(tree.select(node, up.alias("_up"), F.lit(1).cast("bigint").alias("_size")))
+    direct = (table.where(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_at"))
+                   .agg(F.count(F.lit(1)).alias("direct_reports")))
+    direct = (tree.select(node).join(direct, F.col(node) == F.col("_at"), "left")
+                  .select(node, F.coalesce("direct_reports", F.lit(0)).alias("direct_reports")))
+    while not table.where(F.col("_up").isNotNull()).isEmpty():
+        gained = (table.where(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_below"))
+                       .agg(F.sum("_size").alias("_gained")))
+        above = table.select(F.col(node).alias("_at"), F.col("_up").alias("_next"))
+        table = _stored(table.join(gained, F.col(node) == F.col("_below"), "left")
+                             .join(above, F.col("_up") == F.col("_at"), "left")
+                             .select(node, F.col("_next").alias("_up"),
+                                     (F.col("_size") + F.coalesce("_gained", F.lit(0))).alias("_size")))
+    sizes = table.select(F.col(node).alias("_at"), (F.col("_size") - 1).alias("all_reports"))
+    return direct.join(sizes, F.col(node).eqNullSafe(F.col("_at"))) \
+        .select(node, "direct_reports", "all_reports")
 
 
 def broken_chains(nodes: DataFrame, node: str, parent: str, tops: list) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sediment.operators import layout
 from sediment.operators.changes import commit_history
@@ -15,22 +16,22 @@ from sediment.plans.changes import CHANGE_COLUMNS, SILVER_APPLY_CHANGES_SQL, cha
 from sediment.session import scratch_root
 from sediment.sources.catalog import drop_table
 from sediment.streaming.landing_streams import stream_changes
-from sediment.streaming.silver import FirstSeenSilver, SilverLoad, change_table_schema
+from sediment.streaming.silver import FirstSeenSilver, SilverLoad
 
 
-def publish_changes(spark: SparkSession, data_dir: str, label: str) -> str:
+def publish_changes(spark: SparkSession, data_dir: str, label: str) -> tuple[str, StructType]:
     """Write the change feed by commit version into ``changes`` under a fresh
-    folder, which is returned."""
-    root = scratch_root(spark, label)
-    layout.write_partitioned(change_feed(spark, data_dir), f"{root}/changes", "_commit_version")
-    return root
+    folder.  Returns the folder and the schema to read the feed with."""
+    root, feed = scratch_root(spark, label), change_feed(spark, data_dir)
+    layout.write_partitioned(feed, f"{root}/changes", "_commit_version")
+    return root, feed.schema
 
 
 def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after streaming the change feed: one row per live person with
     the latest values, deletes removing the person."""
-    root = publish_changes(spark, data_dir, "silver")
-    load = SilverLoad(spark, f"{root}/changes", f"{root}/silver",
+    root, schema = publish_changes(spark, data_dir, "silver")
+    load = SilverLoad(spark, f"{root}/changes", f"{root}/silver", schema=schema,
                       buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
     load.run()
     return load.silver()
@@ -39,8 +40,8 @@ def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_first_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-row-wins silver: per key only a change of its lowest version is
     merged; later changes never reach silver."""
-    root = publish_changes(spark, data_dir, "silver-first-seen")
-    load = FirstSeenSilver(spark, f"{root}/changes", f"{root}/silver", start_version=1)
+    root, schema = publish_changes(spark, data_dir, "silver-first-seen")
+    load = FirstSeenSilver(spark, f"{root}/changes", f"{root}/silver", start_version=1, schema=schema)
     load.run()
     return load.silver()
 
@@ -48,10 +49,10 @@ def silver_first_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rerun_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver figures after a full load and after a restart with nothing new,
     which must merge no batch."""
-    root = publish_changes(spark, data_dir, "silver-rerun")
+    root, schema = publish_changes(spark, data_dir, "silver-rerun")
     out = []
     for attempt in (1, 2):
-        load = SilverLoad(spark, f"{root}/changes", f"{root}/silver")
+        load = SilverLoad(spark, f"{root}/changes", f"{root}/silver", schema=schema)
         merged = load.run()
         figures = load.silver().agg(F.count(F.lit(1)), F.sum("salary")).first()
         out.append((attempt, merged, figures[0], figures[1]))
@@ -61,7 +62,7 @@ def silver_rerun_idle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_RERUN_IDLE_SQL = f"""
 WITH silver AS ({SILVER_APPLY_CHANGES_SQL})
-SELECT 1 AS attempt, CAST(1 AS BIGINT) AS batches_merged, count(*) AS silver_rows,
+SELECT 1 AS attempt, (SELECT CAST(count(*) > 0 AS BIGINT) FROM person_changes) AS batches_merged, count(*) AS silver_rows,
        CAST(sum(salary) AS BIGINT) AS silver_salary_sum FROM silver
 UNION ALL
 SELECT 2, 0, count(*), CAST(sum(salary) AS BIGINT) FROM silver
@@ -72,19 +73,20 @@ def silver_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of silver after a full load, after emptying the table,
     and after loading it again from the first version with a new stream
     position."""
-    root = publish_changes(spark, data_dir, "silver-reload")
+    root, schema = publish_changes(spark, data_dir, "silver-reload")
     stages = []
 
     def record(stage: str, load: SilverLoad) -> None:
         silver = load.silver()
         stages.append((stage, silver.count(), silver.columns))
 
-    load = SilverLoad(spark, f"{root}/changes", f"{root}/silver")
+    load = SilverLoad(spark, f"{root}/changes", f"{root}/silver", schema=schema)
     load.run()
     record("loaded", load)
     load.table.truncate()
     record("truncated", load)
-    reload = SilverLoad(spark, f"{root}/changes", f"{root}/silver", checkpoint=f"{root}/reload")
+    reload = SilverLoad(spark, f"{root}/changes", f"{root}/silver", schema=schema,
+                        checkpoint=f"{root}/reload")
     reload.run()
     record("reloaded", reload)
     return spark.createDataFrame(
@@ -104,9 +106,8 @@ def stream_changes_since_time(spark: SparkSession, data_dir: str,
                               start_time: str | None = "2025-03-01 00:00:00") -> DataFrame:
     """Change rows committed at or after a start time, streamed from the
     version the commit history resolves it to; a restart adds nothing."""
-    root = publish_changes(spark, data_dir, "change-stream")
+    root, schema = publish_changes(spark, data_dir, "change-stream")
     drop_table(spark, "people_changes_since")
-    schema = change_table_schema(spark, f"{root}/changes")
     history = commit_history(spark.read.schema(schema).parquet(f"{root}/changes"))
     args = (spark, f"{root}/changes", f"{root}/out", f"{root}/checkpoint", schema, start_time,
             history, "people_changes_since")

@@ -497,8 +497,7 @@ def org_subtree_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and total reports of everyone under the top managers."""
     nodes = _org_nodes(spark, data_dir)
     seeds = nodes.where(F.col("emp_id").isin(TOP_MANAGERS)).select("emp_id")
-    levels = hier.descend_levels(nodes, seeds, "emp_id", "mgr_id")
-    return hier.subtree_sizes(levels, "emp_id", "mgr_id")
+    return hier.subtree_sizes(hier.descend(nodes, seeds, "emp_id", "mgr_id"), "emp_id", "mgr_id")
 
 
 def hierarchy_broken_chains(spark: SparkSession, data_dir: str) -> DataFrame:

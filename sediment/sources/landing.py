@@ -66,6 +66,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     modification time, contents never read.  Sizes and times come from a
     distributed metadata scan; that scan drops zero-length files, so the
     file index's path list (which keeps them) supplies those, with size 0."""
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], "path string, file_path string, size_bytes bigint, "
+                                         "modified_at timestamp_ntz")
     root_uri = fs.qualify(spark, root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     sized = reader.select("path", "length", "modificationTime")
@@ -221,6 +224,49 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
         for f in schema.fields])
 
 
+_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+
+
+def read_csv_with_misfits(spark: SparkSession, path: str, schema: StructType,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Headered CSV under a declared schema, with the raw text of what does not
+    fit it.
+
+    Every data line gives a row.  Whole numbers and timestamps
+    (``YYYY-MM-DD HH:MM:SS``, fractions allowed) that are written otherwise or
+    lie outside their type are NULL, and ``misfits`` lists their
+    ``column_name`` and ``raw_text`` as the file has it.  Empty fields are NULL
+    and no misfits.  ``keep`` names partition folders to keep as text columns.
+    """
+    names = [*schema.fieldNames(), *keep]
+    raw = read_csv_typed(spark, path, StructType([StructField(n, StringType()) for n in names]))
+    values, misfits = [], []
+    for field in schema.fields:
+        text, kind = F.col(field.name), field.dataType.simpleString()
+        if kind == "string":
+            values.append(text)
+            continue
+        form = _DATE_TIME if kind.startswith("timestamp") else _WHOLE_NUMBER
+        value = F.when(text.rlike(form), text.try_cast(field.dataType))
+        values.append(value.alias(field.name))
+        misfits.append(F.when(text.isNotNull() & value.isNull(),
+                              F.struct(F.lit(field.name).alias("column_name"), text.alias("raw_text"))))
+    found = F.filter(F.array(*misfits), lambda m: m.isNotNull()) if misfits else F.array()
+    return raw.select(*values, *keep, found.alias("misfits"))
+
+
+def land_with_misfits(spark: SparkSession, csv_root: str, out_root: str, schema: StructType,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Land CSV extracts as Parquet in ``rows`` under ``out_root``, and return
+    the misfits recorded beside them: one row for each, with the line's first
+    column and the ``keep`` columns."""
+    read_csv_with_misfits(spark, csv_root, schema, keep).write.parquet(f"{out_root}/rows")
+    landed = spark.read.parquet(f"{out_root}/rows")
+    landed.select(*keep, schema.fieldNames()[0], F.inline("misfits")).write.parquet(f"{out_root}/misfits")
+    return spark.read.parquet(f"{out_root}/misfits")
+
+
 def land_extract(spark: SparkSession, csv_path: str, out_folder: str, parts: int,
                  schema: StructType) -> DataFrame:
     """Convert one CSV extract into exactly ``parts`` Parquet files in

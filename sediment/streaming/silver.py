@@ -28,6 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sediment.functions.columns import PERSON_COLUMNS, ts_literal
 from sediment.operators import merge as merge_ops
 from sediment.sources import catalog, fs
+from sediment.streaming.commits import for_each_commit
 from sediment.streaming.snapshots import SnapshotTable
 
 SILVER_COLUMNS = PERSON_COLUMNS + ["bronze_version", "change_type", "commit_timestamp"]
@@ -56,7 +57,9 @@ class SilverLoad:
                  checkpoint: str | None = None, order: list[Column] | None = None,
                  start_time: str | None = None, files_per_batch: int | None = None,
                  schema: StructType | None = None, table_name: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, audit_root: str | None = None):
+        """With ``audit_root`` the load follows the change table's audit log, so
+        rows of an attempt that was never committed are not read."""
         self.spark = spark
         self.change_root = change_root
         self.table_name = table_name
@@ -69,6 +72,7 @@ class SilverLoad:
         self.start_time = start_time
         self.files_per_batch = files_per_batch
         self.schema = schema
+        self.audit_root = audit_root
         self.batches_merged = 0
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,6 +99,10 @@ class SilverLoad:
         if not fs.exists(self.spark, self.change_root):
             return 0  # no change has been committed yet
         schema = self.schema or change_table_schema(self.spark, self.change_root)
+        if self.audit_root:
+            for_each_commit(self.spark, self.change_root, self.audit_root, schema, self.checkpoint,
+                            self._merge, self.files_per_batch)
+            return self.batches_merged
         stream = read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
         query = (stream.writeStream.foreachBatch(self._merge)
                  .option("checkpointLocation", self.checkpoint)
@@ -130,7 +138,8 @@ class FirstSeenSilver:
 
     def __init__(self, spark: SparkSession, change_root: str, silver_root: str,
                  checkpoint: str | None = None, start_version: int = 1,
-                 files_per_batch: int | None = None, key: str = "id"):
+                 files_per_batch: int | None = None, key: str = "id",
+                 schema: StructType | None = None):
         self.spark = spark
         self.change_root = change_root
         self.table = SnapshotTable(spark, silver_root)
@@ -138,6 +147,7 @@ class FirstSeenSilver:
         self.start_version = start_version
         self.files_per_batch = files_per_batch
         self.key = key
+        self.schema = schema
         self.batches_merged = 0
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -160,7 +170,7 @@ class FirstSeenSilver:
         self.batches_merged = 0
         if not fs.exists(self.spark, self.change_root):
             return 0
-        schema = change_table_schema(self.spark, self.change_root)
+        schema = self.schema or change_table_schema(self.spark, self.change_root)
         rows = (read_changes_stream(self.spark, self.change_root, schema, self.files_per_batch)
                 .where(F.col("_commit_version") >= self.start_version))
         first = F.struct(F.col("_commit_version").cast("bigint").alias("bronze_version"),

@@ -303,8 +303,7 @@ def test_hierarchy_levels_sizes_and_broken_chains(spark):
     seeds = nodes.where(F.col("emp") == 1).select("emp")
     levels = hierarchy.descend(nodes, seeds, "emp", "mgr")
     assert rows(levels, "emp", "level") == [(1, 0), (2, 1), (3, 1), (4, 2), (10, 3)]
-    by_level = hierarchy.descend_levels(nodes, seeds, "emp", "mgr")
-    sizes = rows(hierarchy.subtree_sizes(by_level, "emp", "mgr"), "emp", "direct_reports",
+    sizes = rows(hierarchy.subtree_sizes(levels, "emp", "mgr"), "emp", "direct_reports",
                  "all_reports")
     assert sizes == [(1, 2, 4), (2, 1, 2), (3, 0, 0), (4, 1, 1), (10, 0, 0)]
     broken = rows(hierarchy.broken_chains(nodes, "emp", "mgr", [1]), "emp", "problem")
@@ -365,13 +364,19 @@ def test_file_counts_report_rows_and_bytes_per_file(spark, tmp_dir):
         assert os.path.getsize(r["file"].replace("file:", "", 1)) == r["size_bytes"]
 
 
-def test_hierarchy_has_no_depth_limit(spark):
-    # A made-up chain of 105 managers, deeper than a recursive CTE's default limit.
-    chain = [(0, None)] + [(i, i - 1) for i in range(1, 106)]
+def test_hierarchy_has_no_depth_limit(spark, monkeypatch):
+    # A made-up chain of 10,000 managers, deeper than a recursive CTE's default limit.
+    chain = [(0, None)] + [(i, i - 1) for i in range(1, 10_001)]
+    rounds = []
+    stored = hierarchy._stored
+    monkeypatch.setattr(hierarchy, "_stored", lambda df: rounds.append(1) or stored(df))
     nodes = hierarchy.single_parent(spark.createDataFrame(chain, "emp long, mgr long"),
                                     "emp", "mgr")
     levels = hierarchy.descend(nodes, nodes.where(F.col("emp") == 0).select("emp"), "emp", "mgr")
-    assert levels.agg(F.max("level")).first()[0] == 105 and levels.count() == 106
+    assert levels.where("level = emp").count() == 10_001
+    assert len(rounds) < 20
+    sizes = hierarchy.subtree_sizes(levels, "emp", "mgr")
+    assert sizes.where("all_reports = 10000 - emp").count() == 10_001
 
 
 def test_update_case_maps_listed_keys_only(spark):

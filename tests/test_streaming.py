@@ -390,3 +390,68 @@ def test_damaged_files_are_listed_and_give_no_row(spark, tmp_dir, files_per_batc
     assert sorted(r.file_path for r in listed.collect()) \
         == ["2025/01/early.parquet", "2025/01/late.parquet"]
     assert ingest.run("2025-03-01 00:00:00")["rows_added"] == 0
+
+
+def test_silver_never_reads_a_failed_attempt(spark, tmp_dir, monkeypatch):
+    land, tables = f"{tmp_dir}/landing", f"{tmp_dir}/tables"
+    write = BronzeIngest._write_part
+
+    def silver():
+        load = SilverLoad(spark, f"{tables}/bronze", f"{tmp_dir}/silver", audit_root=f"{tables}/audit",
+                          schema=BronzeIngest(spark, land, tables).table_schema(),
+                          order=[F.col("_commit_version"), F.col("source_file")])
+        load.run()
+        return sorted((r.id, r.salary, r.bronze_version) for r in load.silver().collect())
+
+    def stop_before_audit(self, df, table, version):
+        if table == "audit":
+            raise RuntimeError("stopped for the test")
+        write(self, df, table, version)
+
+    _write(land, "customer/2024/07/part-0.parquet", [_person(1), _person(2)], 1e9)
+    BronzeIngest(spark, land, tables).run("2024-08-01 00:00:00")
+    assert silver() == [(1, 100, 1), (2, 100, 1)]
+    _write(land, "customer/2024/08/part-0.parquet", [_person(1, 300), _person(3)], 1e9 + 10)
+    with monkeypatch.context() as patched:
+        patched.setattr(BronzeIngest, "_write_part", stop_before_audit)
+        with pytest.raises(Exception, match="stopped for the test"):
+            BronzeIngest(spark, land, tables).run("2024-09-01 00:00:00")
+    assert len([f for f in os.listdir(f"{tables}/bronze/_commit_version=2") if f.endswith(".parquet")]) > 0
+    assert silver() == [(1, 100, 1), (2, 100, 1)]
+    BronzeIngest(spark, land, tables).run("2024-09-01 00:00:00")
+    assert silver() == [(1, 300, 2), (2, 100, 1), (3, 100, 2)] == silver()
+
+
+def test_change_stream_compares_times_within_a_version(spark, tmp_dir):
+    from sediment.operators.changes import commit_history
+    from sediment.streaming.landing_streams import stream_changes
+    _change_table(spark, f"{tmp_dir}/changes", [(1, 10, "insert", 1, "2025-01-01"), (2, 20, "insert", 2, "2025-01-31"),
+                                                (3, 30, "insert", 2, "2025-02-02")])
+    schema = spark.read.parquet(f"{tmp_dir}/changes").schema
+    found = stream_changes(spark, f"{tmp_dir}/changes", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", schema,
+                           "2025-02-01 00:00:00", commit_history(spark.read.parquet(f"{tmp_dir}/changes")))
+    assert [r.id for r in found.collect()] == [3]
+
+
+def test_csv_misfits_keep_their_raw_text(spark, tmp_dir):
+    from sediment.sources.landing import land_with_misfits
+    os.makedirs(f"{tmp_dir}/csv/extract=a%2Fb")
+    # An extract made up for the test, with values that fit no declared type.
+    with open(f"{tmp_dir}/csv/extract=a%2Fb/people.csv", "w", encoding="utf-8") as out:
+        out.write("""id,first,middle,last,gender,birth,ssn,pay
+1,Ann,,Lee,F,1990-01-02 03:04:05.5,1,12
+2,"A ""B"", C",,Lee,F,02/01/1990,2,"1,200"
+3,,,,,,,
+x4, é ,,,,1990-13-01 00:00:00,,2147483648
+5,,,,,1990-01-02,, 7
+6,,,,,,,-5
+""")
+    schema = StructType([f for f in PERSON_SCHEMA.fields if f.name in PERSON_COLUMNS])
+    found = land_with_misfits(spark, f"{tmp_dir}/csv", f"{tmp_dir}/out", schema, keep=("extract",))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("a/b", 2, "birthDate", "02/01/1990"), ("a/b", 2, "salary", "1,200"),
+        ("a/b", None, "id", "x4"), ("a/b", None, "birthDate", "1990-13-01 00:00:00"),
+        ("a/b", None, "salary", "2147483648"), ("a/b", 5, "birthDate", "1990-01-02"), ("a/b", 5, "salary", " 7")], key=repr)
+    landed = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/out/rows").where("id is not null").collect()}
+    assert len(landed) == 5 and landed[1].salary == 12 and landed[1].birthDate.microsecond == 500_000
+    assert landed[2].firstName == 'A "B", C' and landed[3].firstName is None and landed[6].salary == -5
