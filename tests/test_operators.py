@@ -404,3 +404,21 @@ def test_running_total_on_text_order_does_not_depend_on_exchange_reuse(spark):
             assert total.agg(F.countDistinct("total"), F.max("total")).head() == (60_000, 60_000)
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_lookup_by_either_column_reads_few_files(spark, tmp_dir):
+    from sediment.operators.lookup import look_up, write_lookup_copy
+    people = spark.range(4000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("ssn"),
+        F.when(F.col("id") % 4 > 0, F.concat(F.lit("P"), F.col("id") % 900, F.lit("@x.example"))).alias("email"))
+    people = people.unionByName(people.where("id = 7"))
+    copy = write_lookup_copy(people, f"{tmp_dir}/copy", {"ssn": F.col("ssn"), "email": F.lower("email")})
+    assert rows(copy, "id", "ssn", "email") == rows(people, "id", "ssn", "email")
+    for name, value, ids in (("ssn", "7", [7, 7]), ("email", "p7@x.example", [7, 7, 907, 1807, 2707, 3607])):
+        found = look_up(copy, name, spark.createDataFrame([(value,), (value,), (None,)], "value string"))
+        assert sorted(r.id for r in found.collect()) == ids
+        scan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert f"{name}_cell" in scan
+        cells = copy.where(F.col(f"{name}_key") == value).select(f"{name}_cell").distinct().collect()
+        folders = copy.where(F.col(f"{name}_cell") == cells[0][0]).select("_metadata.file_path").distinct().count()
+        assert len(cells) == 1 and folders <= len(copy.inputFiles()) / 4
