@@ -10,18 +10,18 @@ slot, and predicting is a table lookup and a mean.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sediment.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SLOT_BITS = 15
 _SIZES = (3, 4)
 _CHUNK = 1 << 20
