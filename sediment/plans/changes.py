@@ -37,8 +37,11 @@ SELECT {_CHANGE_COLS_SQL} FROM person_changes WHERE _commit_version BETWEEN 10 A
 
 
 def changes_since_version(spark: SparkSession, data_dir: str, start_version: int = 35) -> DataFrame:
-    """Change rows from a commit version onward, inclusive."""
-    return chg.versions_since(change_feed(spark, data_dir), start_version).select(*CHANGE_COLUMNS)
+    """Change rows from a commit version onward, inclusive, read in SQL through a
+    table function."""
+    change_feed(spark, data_dir).createOrReplaceTempView("people_change_feed")
+    catalog.create_changes_function(spark, "people_changes", "people_change_feed", CHANGE_COLUMNS)
+    return spark.sql(f"SELECT {_CHANGE_COLS_SQL} FROM people_changes({int(start_version)})")
 
 
 CHANGES_SINCE_VERSION_SQL = f"""

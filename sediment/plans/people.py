@@ -424,3 +424,39 @@ def people_repartition_by_id(spark: SparkSession, data_dir: str, parts: int = 10
     the partition each row sits in; all rows of an id share one part."""
     rows = landing(spark, data_dir).select("id", "load_folder")
     return rows.repartition(parts, "id").withColumn("part", F.spark_partition_id())
+
+
+PROFILED_COLUMNS = ["id", "firstName", "middleName", "lastName", "gender", "birthDate", "ssn", "salary",
+                    "email", "op", "extracted_at"]
+_PROFILED_TEXT = ["firstName", "middleName", "lastName", "gender", "ssn", "email", "op"]
+
+
+def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, blank texts, distinct values and the most frequent value's
+    rows for every column of every landed month, so that a broken extract is
+    noticed before bronze reads it."""
+    landed = read_table(spark, data_dir, "person_landing")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in PROFILED_COLUMNS])
+    # Counted per value first, so a value that fills a month is one row early on.
+    counted = landed.select("load_folder", F.inline(cells)).groupBy("load_folder", "column_name", "value") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    blank = F.col("column_name").isin(_PROFILED_TEXT) & (F.trim("value") == "")
+    known = F.col("value").isNotNull()
+    return counted.groupBy("load_folder", "column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("most_common_rows"))
+
+
+LANDING_COLUMN_PROFILE_SQL = "WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT load_folder, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, {c in _PROFILED_TEXT} AS is_text "
+    "FROM person_landing" for c in PROFILED_COLUMNS) + """),
+counted AS (SELECT load_folder, column_name, value, is_text, count(*) AS n FROM cells GROUP BY ALL)
+SELECT load_folder, column_name, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (value IS NULL), 0) AS BIGINT) AS nulls,
+       CAST(coalesce(sum(n) FILTER (is_text AND trim(value) = ''), 0) AS BIGINT) AS blanks,
+       count(value) AS distinct_values, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS most_common_rows
+FROM counted GROUP BY load_folder, column_name
+"""

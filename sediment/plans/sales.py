@@ -3,7 +3,7 @@ whole-table running total."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,3 +149,33 @@ SALES_RUNNING_TOTAL_SQL = """
 SELECT sale_id, amount, CAST(sum(amount) OVER (ORDER BY sale_id) AS DECIMAL(28,2)) AS running_total
 FROM product_sales
 """
+
+
+def sales_best_sellers(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The best-selling products of every region and year, with their share of
+    the region's sales and their revenue of the year before."""
+    sold = sales(spark, data_dir).withColumn("region", F.lower(F.trim("region"))) \
+        .where("region IS NOT NULL AND sale_year IS NOT NULL") \
+        .groupBy("region", "sale_year", "product").agg(F.sum("amount").alias("revenue"))
+    totals = sold.groupBy("region", "sale_year").agg(F.sum("revenue").alias("total"))
+    before = sold.select("region", (F.col("sale_year") + 1).alias("sale_year"), "product",
+                         F.col("revenue").alias("previous_revenue"))
+    order = Window.partitionBy("region", "sale_year").orderBy(F.desc("revenue"), "product")
+    share = F.col("revenue").cast("double") / F.nullif(F.col("total").cast("double"), F.lit(0.0))
+    return sold.withColumn("position", F.row_number().over(order)).where(F.col("position") <= places) \
+        .join(totals, ["region", "sale_year"]).join(before, ["region", "sale_year", "product"], "left") \
+        .select("region", "sale_year", "position", "product", "revenue", share.alias("revenue_share"),
+                "previous_revenue")
+
+
+SALES_BEST_SELLERS_SQL = """
+WITH sold AS (SELECT lower(trim(region)) AS region, sale_year, product, sum(amount) AS revenue
+              FROM product_sales WHERE region IS NOT NULL AND sale_year IS NOT NULL GROUP BY 1, 2, 3),
+placed AS (SELECT *, row_number() OVER (PARTITION BY region, sale_year ORDER BY revenue DESC, product) AS position,
+                  sum(revenue) OVER (PARTITION BY region, sale_year) AS total FROM sold)
+SELECT p.region, p.sale_year, CAST(p.position AS INTEGER) AS position, p.product, p.revenue,
+       CAST(p.revenue AS DOUBLE) / nullif(CAST(p.total AS DOUBLE), 0) AS revenue_share,
+       b.revenue AS previous_revenue
+FROM placed p LEFT JOIN sold b ON b.region = p.region AND b.product = p.product AND b.sale_year + 1 = p.sale_year
+WHERE p.position <= 3
+"""

@@ -162,3 +162,40 @@ SELECT s_id, name, enrolled_on FROM students s
 WHERE EXISTS (SELECT 1 FROM grade_book g JOIN assignments a
               ON g.a_id = a.a_id AND g.t_id = a.t_id WHERE g.s_id = s.s_id)
 """
+
+
+def student_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every student and subject: assignments, how many were graded and how
+    many are missing, and the average of the latest grades."""
+    owned = _t(spark, data_dir, "assignments").join(
+        _t(spark, data_dir, "teachers").select("t_id", "subject"), "t_id").select("a_id", "subject").distinct()
+    # One entry per subject taught; the teachers' table is fixed in size.
+    subjects = owned.groupBy("subject").agg(F.count(F.lit(1)).alias("assignments")) \
+        .agg(F.collect_list(F.struct("subject", "assignments")).alias("subjects")).head()[0]
+    if not subjects:
+        subjects = [("", 0)]
+    offered = F.array(*[F.struct(F.lit(s[0]).alias("subject"), F.lit(s[1]).cast("bigint").alias("assignments"))
+                        for s in subjects])
+    cards = _t(spark, data_dir, "students").select("s_id", F.inline(offered)).where("assignments > 0")
+    latest = _t(spark, data_dir, "grade_book").where("grade IS NOT NULL").groupBy("s_id", "a_id") \
+        .agg(F.max(F.struct("graded_at", "grade")).alias("latest"))
+    graded = latest.join(F.broadcast(owned), "a_id").groupBy("s_id", "subject") \
+        .agg(F.count(F.lit(1)).alias("graded"), F.avg("latest.grade").alias("average_grade"))
+    found = F.coalesce("graded", F.lit(0))
+    return cards.join(graded, ["s_id", "subject"], "left").select(
+        "s_id", "subject", "assignments", found.alias("graded"),
+        (F.col("assignments") - found).alias("missing"), "average_grade")
+
+
+STUDENT_REPORT_CARDS_SQL = """
+WITH owned AS (SELECT DISTINCT a_id, subject FROM assignments JOIN (SELECT t_id, subject FROM teachers) USING (t_id)),
+subjects AS (SELECT subject, count(*) AS assignments FROM owned GROUP BY subject),
+latest AS (SELECT s_id, a_id, max(grade) AS grade
+           FROM (SELECT *, rank() OVER (PARTITION BY s_id, a_id ORDER BY graded_at DESC) AS r
+                 FROM grade_book WHERE grade IS NOT NULL) WHERE r = 1 GROUP BY s_id, a_id),
+graded AS (SELECT s_id, subject, count(*) AS graded, avg(grade) AS average_grade
+           FROM latest JOIN owned USING (a_id) GROUP BY s_id, subject)
+SELECT s.s_id, j.subject, j.assignments, coalesce(g.graded, 0) AS graded,
+       j.assignments - coalesce(g.graded, 0) AS missing, g.average_grade
+FROM students s CROSS JOIN subjects j LEFT JOIN graded g ON g.s_id = s.s_id AND g.subject = j.subject
+"""

@@ -622,15 +622,17 @@ SELECT {_STAFF_COLS_SQL} FROM staff WHERE dept_id = 20 AND emp_id BETWEEN 10001
 
 def project_name_default(spark: SparkSession, data_dir: str,
                          default: str = "Untitled") -> DataFrame:
-    """Insert projects once without naming project_name (the default applies)
-    and once with an explicit NULL name (NULL stays)."""
-    base = projects(spark, data_dir)
-    defaults = {"project_name": default}
-    without_name = dml.insert_with_defaults(
-        base, [{"project_id": i} for i in range(301, 306)], ["project_id"], defaults)
-    return dml.insert_with_defaults(
-        without_name, [{"project_id": i, "project_name": None} for i in range(306, 311)],
-        ["project_id", "project_name"], defaults)
+    """Insert projects once without naming project_name (the default declared in
+    the catalog applies) and once with an explicit NULL name (NULL stays)."""
+    base = projects(spark, data_dir).select("project_id", "project_name")
+    name, location = "projects_with_default", scratch_root(spark, "projects")
+    base.write.parquet(location)
+    catalog.create_table(spark, name, base.schema, location, replace=True, defaults={"project_name": default})
+    unnamed = ", ".join(f"({i})" for i in range(301, 306))
+    spark.sql(f"INSERT INTO {name} (project_id) VALUES {unnamed}")
+    nulls = ", ".join(f"({i}, NULL)" for i in range(306, 311))
+    spark.sql(f"INSERT INTO {name} (project_id, project_name) VALUES {nulls}")
+    return spark.read.schema(base.schema).parquet(location)
 
 
 PROJECT_NAME_DEFAULT_SQL = """

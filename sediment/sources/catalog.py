@@ -23,8 +23,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _columns_ddl(schema: StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _columns_ddl(schema: StructType, defaults: dict[str, str] | None = None) -> str:
+    texts = {name: value.replace("'", "\\'") for name, value in (defaults or {}).items()}
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                     + (f" DEFAULT '{texts[f.name]}'" if f.name in texts else "") for f in schema.fields)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -42,18 +44,20 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
                  partition_by: list[str] | None = None, replace: bool = False,
-                 bucket_by: tuple[str, int] | None = None) -> None:
+                 bucket_by: tuple[str, int] | None = None,
+                 defaults: dict[str, str] | None = None) -> None:
     """``CREATE TABLE [IF NOT EXISTS]`` an external Parquet table; with
     ``replace`` an existing registration is dropped first (its files stay).
     ``bucket_by=(column, n)`` declares files written bucketed and sorted on
     that column, so scans keep the hash partitioning and joins on the
-    column need no shuffle of this side."""
+    column need no shuffle of this side.  An ``INSERT`` that leaves out a column
+    named in ``defaults`` stores the text given there."""
     if replace:
         drop_table(spark, name)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     buckets = (f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) "
                f"INTO {bucket_by[1]} BUCKETS") if bucket_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_columns_ddl(schema)}) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_columns_ddl(schema, defaults)}) "
               f"USING parquet{parts}{buckets} LOCATION '{location}'")
 
 
@@ -93,6 +97,18 @@ def point_partitioned(spark: SparkSession, name: str, schema: StructType, locati
     spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
 
 
+def create_changes_function(spark: SparkSession, name: str, table: str,
+                            columns: list[str] | None = None) -> None:
+    """Let SQL users read a change table from a version onward, inclusive, with
+    ``SELECT ... FROM name(start_version)``.  The function lasts as long as the
+    session, and folders of earlier versions are not read."""
+    fields = [f for f in spark.table(table).schema.fields if columns is None or f.name in columns]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_quote(name)}(start_version BIGINT) "
+              f"RETURNS TABLE ({_columns_ddl(StructType(fields))}) "
+              f"RETURN SELECT {', '.join(f'`{f.name}`' for f in fields)} FROM {_quote(table)} "
+              "WHERE _commit_version >= start_version")
+
+
 def relocate(spark: SparkSession, name: str, location: str) -> None:
     """Point a table at another complete folder in one metadata step."""
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")

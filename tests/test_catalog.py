@@ -51,3 +51,15 @@ def test_incomplete_snapshot_is_never_current(spark, tmp_dir):
     spark.range(9).write.parquet(f"{tmp_dir}/snap2/v00000002-0badc0ffee00")
     os.remove(f"{tmp_dir}/snap2/v00000002-0badc0ffee00/_SUCCESS")
     assert table.read().count() == 3 and table.counter() == 1
+
+
+def test_changes_function_skips_earlier_versions(spark, tmp_dir):
+    rows = spark.createDataFrame([(k, k) for k in range(1, 6)], "id long, _commit_version long")
+    rows.write.partitionBy("_commit_version").parquet(f"{tmp_dir}/changes")
+    catalog.point_partitioned(spark, "cat_changes", rows.schema, f"{tmp_dir}/changes", ["_commit_version"])
+    catalog.create_changes_function(spark, "changes_from", "cat_changes")
+    late = spark.sql("SELECT id FROM changes_from(4)")
+    assert sorted(r.id for r in late.collect()) == [4, 5]
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_commit_version" in plan and ">= 4" in plan
+    catalog.drop_table(spark, "cat_changes")
