@@ -33,7 +33,7 @@ from sediment.session import scratch_root
 _ROWS_PER_GROUP = 200_000
 # Words one worker remembers, under 250 MB in two generations.
 _CACHED_WORDS = 600_000
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 4000
 # How split patterns state that letters stand apart from other characters.
 _LETTER_RUN = r"[\p{L}]+"
 _PUNCTUATION = ".,;:!?"
@@ -155,17 +155,27 @@ class WordEncoder:
         steps = [spec.get("normalizer") or {}, spec.get("pre_tokenizer") or {}]
         rules = [[s for s in step.get("normalizers") or step.get("pretokenizers") or [step]] for step in steps]
         self.folds_case = any(s.get("type") == "Lowercase" for s in rules[0])
-        self.letters = None
-        if self.folds_case and any(_LETTER_RUN in s.get("pattern", {}).get("Regex", "") for s in rules[1]) \
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.letters, self.last = None, np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix and self.folds_case and any(_LETTER_RUN in s.get("pattern", {}).get("Regex", "") for s in rules[1]) \
                 and rules[1][-1].get("type") == "ByteLevel" and not rules[1][-1].get("add_prefix_space"):
             self.letters = Tokenizer(self.tokenizer.model)
             self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.last[[k for token, k in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
-    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        """Ids of single words.  A zero byte stands between them, and its id shows
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters.  Each ends in a token that only ends words."""
+        ids = np.array(self.letters.encode_batch_fast([words], is_pretokenized=True,
+                                                      add_special_tokens=False)[0].ids, "<u4")
+        ends, packed = (4 * np.nonzero(self.last[ids])[0] + 4).tolist(), ids.tobytes()
+        return [packed[begin:end] for begin, end in zip([0, *ends], ends)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of any words.  A zero byte stands between them, and its id shows
         where each one ends."""
+        tokenizer = self.tokenizer
         mark = tokenizer.encode_batch_fast([["\0"]], is_pretokenized=True, add_special_tokens=False)[0].ids
         if len(mark) != 1 or any("\0" in w for w in words):
             found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -179,17 +189,19 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         known, split, plain, rest = self.known, [], {}, {}
         for word in words:
-            stem = word.rstrip(_PUNCTUATION).lower() if self.letters else ""
-            if stem.isalpha() and max(stem) < _NORMAL_BELOW:
+            stem = word.rstrip(_PUNCTUATION) if self.letters else ""
+            if not stem.isascii():
+                stem = stem.lower()
+            if stem.isalpha() and (stem.isascii() or max(stem) < _NORMAL_BELOW):
                 tail = word[len(stem):]
                 split.append((word, stem, tail))
                 plain[stem] = rest[tail] = None
             else:
                 rest[word] = None
-        for tokenizer, parts in ((self.letters, plain), (self.tokenizer, rest)):
+        for encode, parts in ((self._encode_letters, plain), (self._encode_words, rest)):
             new = [p for p in parts if p not in known]
             if new:
-                known.update(zip(new, self._encode_words(tokenizer, new)))
+                known.update(zip(new, encode(new)))
         for word, stem, tail in split:
             known[word] = known[stem] + known[tail]
 

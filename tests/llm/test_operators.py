@@ -55,6 +55,12 @@ def test_head_without_end_tag():
         assert main_text.extract([head + between + body], model) == wanted
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(k, "one two three", "en") for k in range(30)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([("½ ² 12_",), ("é",)], "text string")
+    assert [r[0] for r in odd.select(language.fit(docs).predict(F.col("text"))["lang"]).collect()] == ["und", "en"]
+
+
 def test_dropped_block_drops_everything_inside():
     blocks = main_text.blocks_of("<body><div>out<p>in</p></div><p>kept</p></body>")
     odds = np.array([5.0 if b.tag != "div" else -30.0 for b in blocks])
