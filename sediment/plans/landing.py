@@ -80,7 +80,8 @@ def relanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = listing(spark, data_dir).where(is_data_file("file_path")) \
         .select("file_path", "arrived_at")
     fields = [c for c in people.columns if c not in ("load_folder", "file_path")]
-    record = F.sha2(F.to_json(F.struct(*fields)), 256)
+    # As text, times keep their microseconds; JSON would cut them.
+    record = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields])), 256)
     copies = people.groupBy("file_path", record.alias("record")) \
         .agg(F.count(F.lit(1)).alias("copies"))
     parts = [F.sum(F.conv(F.substring("record", start, 16), 16, 10).cast("decimal(20,0)"))

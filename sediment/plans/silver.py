@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sediment.functions.columns import PERSON_COLUMNS, change_type_rank
 from sediment.operators import layout
 from sediment.operators.changes import commit_history
 from sediment.plans.changes import CHANGE_COLUMNS, SILVER_APPLY_CHANGES_SQL, change_feed
@@ -17,6 +18,7 @@ from sediment.session import scratch_root
 from sediment.sources.catalog import drop_table
 from sediment.streaming.landing_streams import stream_changes
 from sediment.streaming.silver import FirstSeenSilver, SilverLoad
+from sediment.streaming.snapshots import SnapshotTable
 
 
 def publish_changes(spark: SparkSession, data_dir: str, label: str) -> tuple[str, StructType]:
@@ -119,3 +121,63 @@ STREAM_CHANGES_SINCE_TIME_SQL = f"""
 SELECT {', '.join(CHANGE_COLUMNS)} FROM person_changes
 WHERE _commit_timestamp >= TIMESTAMP '2025-03-01 00:00:00'
 """
+
+
+def _current_records(changes: DataFrame) -> DataFrame:
+    """Each live person's record after some changes, with its bronze version.
+    Changes tied in every other respect are ordered by the record itself."""
+    order = ["_commit_version", "ingestion_time", "source_file"]
+    last = F.max(F.struct(*order, change_type_rank("_change_type").alias("rank"), *PERSON_COLUMNS[1:],
+                          "_change_type"))
+    return changes.where("id IS NOT NULL AND _change_type <> 'update_preimage'") \
+        .groupBy("id").agg(last.alias("last")).where("last._change_type <> 'delete'") \
+        .select("id", *[f"last.{c}" for c in PERSON_COLUMNS[1:]], F.col("last._commit_version").alias("bronze_version"))
+
+
+def silver_withdraw_load(spark: SparkSession, data_dir: str, version: int = 20) -> DataFrame:
+    """Withdraw one faulty load from bronze and repair silver: everyone whose
+    record changes by it, with the record they have afterwards.
+
+    Only people named in the withdrawn load can change, so only their records are
+    derived anew.
+    """
+    root, feed = scratch_root(spark, "withdraw"), change_feed(spark, data_dir)
+    silver = SnapshotTable(spark, f"{root}/silver")
+    silver.publish(_current_records(feed))
+    loaded = silver.read()
+    layout.write_partitioned(feed.where(F.col("_commit_version") != version), f"{root}/changes", "_commit_version")
+    kept = spark.read.schema(feed.schema).parquet(f"{root}/changes")
+    named = feed.where(F.col("_commit_version") == version).select("id").distinct()
+    before = loaded.join(named, "id", "left_semi")
+    _current_records(kept.join(named, "id", "left_semi")).write.parquet(f"{root}/repaired")
+    after = spark.read.schema(loaded.schema).parquet(f"{root}/repaired")
+    silver.publish(loaded.join(named, "id", "left_anti").unionByName(after))
+    fields = [c for c in loaded.columns if c != "id"]
+    pairs = before.select("id", F.struct(*fields).alias("old")) \
+        .join(after.select("id", F.struct(*fields).alias("new")), "id", "full") \
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    action = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "revived").otherwise("restored")
+    return pairs.select("id", action.alias("action"), *[f"new.{c}" for c in fields])
+
+
+_RECORDS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY _commit_version DESC, ingestion_time DESC, source_file DESC,
+      CASE _change_type WHEN 'insert' THEN 1 WHEN 'update_postimage' THEN 2 ELSE 3 END DESC,
+      firstName DESC NULLS LAST, middleName DESC NULLS LAST, lastName DESC NULLS LAST, gender DESC NULLS LAST,
+      birthDate DESC NULLS LAST, ssn DESC NULLS LAST, salary DESC NULLS LAST) AS place
+  FROM person_changes WHERE id IS NOT NULL AND _change_type <> 'update_preimage' AND {kept})
+WHERE place = 1 AND _change_type <> 'delete'
+"""
+
+SILVER_WITHDRAW_LOAD_SQL = f"""
+WITH old AS ({_RECORDS_SQL.format(kept='true')}), new AS ({_RECORDS_SQL.format(kept='_commit_version <> 20')})
+SELECT id, CASE WHEN new._commit_version IS NULL THEN 'removed' WHEN old._commit_version IS NULL THEN 'revived'
+                ELSE 'restored' END AS action,
+       new.firstName, new.middleName, new.lastName, new.gender, new.birthDate, new.ssn, new.salary,
+       new._commit_version AS bronze_version
+FROM old FULL JOIN new USING (id)
+WHERE (old.firstName, old.middleName, old.lastName, old.gender, old.birthDate, old.ssn, old.salary, old._commit_version)
+      IS DISTINCT FROM
+      (new.firstName, new.middleName, new.lastName, new.gender, new.birthDate, new.ssn, new.salary, new._commit_version)
+"""
