@@ -185,6 +185,45 @@ modification, are permitted provided that the following conditions are met:
     assert {r.notice for r in found if r.doc_id == 1001} == {gpl.rsplit(",")[0] + ", either version 3"}
 
 
+@pytest.fixture(scope="module")
+def license_model(spark):
+    return licenses.fit(spark)
+
+
+def test_licence_families_are_told_apart(spark, license_model):
+    """Made-up files with the usual notices, and sentences that grant nothing."""
+    lesser = """This library is free software; you can redistribute it and/or modify it
+under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation; either version 2.1"""
+    mit = "MIT License\n\nCopyright (c) 2020 X\n\nPermission is hereby granted, free of charge, to any person\nobtaining a copy"
+    texts = {
+        lesser: [(1, "lgpl")], mit: [(4, "mit")], "MIT License": [(0, "mit")],
+        "under the terms of the GNU Affero General Public License": [(0, "agpl")],
+        "This work is licensed under CC BY-NC-SA 4.0.": [(0, "cc-by-nc-sa")],
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": [(0, "cc-by-nc-nd")],
+        "Licensed under a Creative Commons Attribution-Non-Commercial 4.0 License": [(0, "cc-by-nc")],
+        "Licensed under the Mozilla Public License 2.0": [(0, "mpl")],
+        "// SPDX-License-Identifier: EPL-2.0": [(0, "epl")], "# SPDX-License-Identifier: MIT": [(0, "mit")],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": [(0, "gpl")],
+        "Offered under the ISC licence.": [(0, "isc")],
+        "Licensed under the MIT License or the Apache License, Version 2.0": [(0, "apache-2.0"), (0, "mit")],
+        "word " * 5000 + "released under the BSD 3-Clause License" + " word" * 5000: [(0, "bsd")],
+        "She held a seminar about the MIT License.": [], "The commit licensed nobody.": [],
+        "You should have received a copy of the GNU General Public License.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), DOC)
+    found = licenses.scan(rows, license_model).collect()
+    for k, wanted in enumerate(texts.values()):
+        assert sorted((r.paragraph, r.family) for r in found if r.doc_id == k) == wanted, list(texts)[k][:80]
+
+
+def test_document_with_very_many_notices(spark, license_model):
+    line = "Released under the MIT License."
+    rows = spark.createDataFrame([(1, "\n".join([line, "plain"] * 20_000))], DOC)
+    found = licenses.scan(rows, license_model).agg(F.count("*"), F.count_distinct("paragraph"), F.max("paragraph")).head()
+    assert tuple(found) == (20_000, 20_000, 39_998)
+
+
 def test_archive_round_trip(spark, tmp_dir):
     page = "<p>Zoë said hello</p>" * 20
     rows = [(5, "http://a/ü b", page), (3, "http://b", page), (4, None, page), (1, "http://c", "short"),
