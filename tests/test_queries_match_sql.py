@@ -9,10 +9,10 @@ import os
 
 import pytest
 
-from sediment.plans import changes, landing, people, sales, school, seats, silver, staff
+from sediment.plans import changes, landing, people, records, sales, school, seats, silver, staff
 from tests.compare import assert_same, duck
 
-MODULES = [changes, landing, people, sales, school, seats, silver, staff]
+MODULES = [changes, landing, people, records, sales, school, seats, silver, staff]
 
 
 def _pairs():
