@@ -19,6 +19,7 @@ from sediment.sources.catalog import drop_table
 from sediment.streaming.landing_streams import stream_changes
 from sediment.streaming.silver import FirstSeenSilver, SilverLoad
 from sediment.streaming.snapshots import SnapshotTable
+from sediment.streaming.summary import SummarisedSilver
 
 
 def publish_changes(spark: SparkSession, data_dir: str, label: str) -> tuple[str, StructType]:
@@ -181,3 +182,19 @@ WHERE (old.firstName, old.middleName, old.lastName, old.gender, old.birthDate, o
       IS DISTINCT FROM
       (new.firstName, new.middleName, new.lastName, new.gender, new.birthDate, new.ssn, new.salary, new._commit_version)
 """
+
+
+def gold_people_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and salaries by birth decade, kept up to date from the change feed."""
+    root, schema = publish_changes(spark, data_dir, "gold")
+    load = SummarisedSilver(spark, f"{root}/changes", f"{root}/silver", schema=schema,
+                            buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    load.run()
+    return load.summary()
+
+
+GOLD_PEOPLE_SUMMARY_SQL = f"""
+SELECT CAST(floor(year(birthDate) / 10) * 10 AS INT) AS birth_decade, count(*) AS people,
+       count(salary) AS people_with_salary, CAST(sum(salary) AS BIGINT) AS salary_sum, max(salary) AS highest_salary
+FROM ({_RECORDS_SQL.format(kept='true')}) GROUP BY 1
+"""
