@@ -14,6 +14,7 @@ adjacent pair with the lowest rank.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections import defaultdict
 
@@ -223,15 +224,27 @@ class Encoder:
                                        for piece in self.pieces.findall(text or "")]), np.int32)
 
 
-_ENCODERS: dict[tuple[int, str], Encoder] = {}
+# What a worker process keeps between batches and jobs, by vocabulary content.
+_ENCODERS: dict[tuple[str, str], Encoder] = {}
+_TOKENS: dict[str, dict[int, bytes]] = {}
 
 
-def _encoder(ranks, pattern: str) -> Encoder:
+def _digest(ranks: dict[bytes, int]) -> str:
+    return hashlib.sha256(repr(ranks).encode()).hexdigest()
+
+
+def _encoder(ranks, digest: str, pattern: str) -> Encoder:
     """The worker's encoder for a broadcast vocabulary, made on first use."""
-    key = (id(ranks.value), pattern)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(ranks.value, pattern)
-    return _ENCODERS[key]
+    if (digest, pattern) not in _ENCODERS:
+        _ENCODERS[digest, pattern] = Encoder(ranks.value, pattern)
+    return _ENCODERS[digest, pattern]
+
+
+def _tokens(ranks, digest: str) -> dict[int, bytes]:
+    """The worker's table of tokens by id, made on first use."""
+    if digest not in _TOKENS:
+        _TOKENS[digest] = {rank: token for token, rank in ranks.value.items()}
+    return _TOKENS[digest]
 
 
 def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
@@ -241,10 +254,10 @@ def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
     The column is marked as not deterministic so that Spark encodes once even
     where several expressions use the ids.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared, digest = spark.sparkContext.broadcast(ranks), _digest(ranks)
 
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared, pattern)
+        encoder = _encoder(shared, digest, pattern)
         rows = [encoder.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
         values = np.concatenate(rows) if rows else np.zeros(0, np.int32)
@@ -255,10 +268,10 @@ def encode(spark: SparkSession, text_col: Column, ranks: dict[bytes, int],
 
 def decode(spark: SparkSession, ids_col: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for (NULL ids: no bytes)."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared, digest = spark.sparkContext.broadcast(ranks), _digest(ranks)
 
     def decoded(rows: pa.Array) -> pa.Array:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = _tokens(shared, digest)
         ids = ((row.values.to_numpy() if row.is_valid else np.zeros(0)).tolist() for row in rows)
         return pa.array([b"".join(map(tokens.__getitem__, row)) for row in ids], pa.binary())
 
