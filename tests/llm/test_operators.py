@@ -82,6 +82,28 @@ def test_quality_ranks_held_out_documents(spark):
     assert odd.select(empty.score(F.col("text"))).distinct().collect()[0][0] == 0.5
 
 
+def test_quality_cut_counts_every_labelled_document(spark):
+    draw = random.Random(4)
+    # Texts made up for the test: bad ones hold more capitals, but not always.
+    rows = [(k, " ".join(draw.choice(["word", "Word", "WORD", "other"][mark:]) for _ in range(draw.randint(2, 40))),
+             1 - mark) for k in range(15_000) for mark in [int(k % 3 == 0)]]
+    docs = spark.createDataFrame(rows, DOC + ", quality int")
+    model = quality.fit(docs.drop("quality"), docs.select("doc_id", "quality"))
+    refused = docs.where(model.score(F.col("text")) < 0.5).agg(F.count("*"), F.avg("quality")).head()
+    assert abs(refused[0] - 5_000) <= 25  # equal texts share a strength
+    assert refused[1] < 0.5
+
+
+def test_quality_cut_is_the_exact_quantile(spark):
+    draw = np.random.default_rng(6)
+    values = np.concatenate([draw.normal(size=3000), 1e-9 * draw.normal(size=3000)])
+    table = spark.createDataFrame([(float(v), 1, 0) for v in values], "strength double, bad long, good long")
+    ordered = np.sort(values)
+    for rank in (1, 2500, 4000, 5999):
+        cut = quality.quantile_cut(table, (1 / 6000, 0.0), rank / 6000)
+        assert ordered[rank - 1] < cut < ordered[rank]
+
+
 def test_language_accuracy_and_rejection(spark):
     draw = random.Random(2)
     alphabets = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "äöüßpqrs"}
