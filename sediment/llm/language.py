@@ -3,9 +3,10 @@
 Every run of three or four bytes of the lower-cased text is hashed to an
 embedding.  A document is the average of its embeddings, and a linear softmax
 layer turns that into one probability per language.  Embeddings and softmax
-are trained together by stochastic gradient descent in numpy.  Because the
-layer is linear, the trained model keeps one row of language scores per hash
-slot, and predicting is a table lookup and a mean.
+are trained together by stochastic gradient descent, on groups of documents in
+parallel.  Because the layer is linear, a trained model is one row of language
+scores per hash slot; the models of all groups are averaged, and predicting is
+a table lookup and a mean.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.llm.sampling import bounded_sample
+from sediment.llm.folds import mean_model
 
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -50,7 +51,6 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray = field(repr=False)
     bias: np.ndarray = field(repr=False)
-    sharpness: float = 1.0
     least_confidence: float = 0.0
 
     def logits(self, text: str) -> np.ndarray:
@@ -64,7 +64,7 @@ class LanguageModel:
         """Language and calibrated probability of one whole text."""
         if not self.languages or text is None or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        chances = _softmax(self.logits(text) * self.sharpness)
+        chances = _softmax(self.logits(text))
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -96,23 +96,27 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct slots of a text and the share of its subwords in each."""
-    counts = sum((np.bincount(s, minlength=1 << _SLOT_BITS) for s in subword_slots(text)),
-                 np.zeros(1 << _SLOT_BITS))
+    counts = np.zeros(1 << _SLOT_BITS, np.int64)
+    for found in subword_slots(text):
+        counts += np.bincount(found, minlength=1 << _SLOT_BITS)
     slots = np.flatnonzero(counts)
-    return slots, counts[slots] / counts.sum()
+    return slots, (counts[slots] / counts.sum()).astype(np.float32)
 
 
-def train(texts: list[str], languages: list[str], width: int = 12, epochs: int = 8,
-          rate: float = 20.0, floor: float = 0.4, seed: int = 5) -> LanguageModel:
+def train(texts: list[str], languages: list[str], width: int = 12, epochs: int = 8, enough: int = 16_000,
+          rate: float = 20.0, floor: float = 0.4, seed: int = 5, names: list[str] | None = None) -> LanguageModel:
     """Fit embeddings and softmax on labelled texts, then calibrate.
 
     Each text is also shown as a short excerpt, so short documents are learned
-    too.  A fifth of the texts is kept out of training.  On it, the softmax is
-    sharpened or softened to its best likelihood.  Texts are rejected if their
-    probability is then below ``floor``.  Errors on single labels set no bound,
-    as some labels are wrong themselves and would reject texts that are clear.
+    too.  All are shown ``epochs`` times, or twice at least if that takes more
+    than ``enough`` steps.  A fifth of the texts is kept out of training.  On
+    it, the softmax is sharpened or softened to its best likelihood.  Texts are
+    rejected if their probability is then below ``floor``.  Errors on single
+    labels set no bound, as some labels are wrong themselves and would reject
+    texts that are clear.  ``names`` lists the languages to tell apart, if the
+    texts may lack some.
     """
-    names = tuple(sorted(set(languages)))
+    names = tuple(names or sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((1 << _SLOT_BITS, 0)), np.zeros(0))
     draw = np.random.default_rng(seed)
@@ -126,38 +130,42 @@ def train(texts: list[str], languages: list[str], width: int = 12, epochs: int =
             kept_out += [(*_document(text), label[lang])] if _LETTER.search(text) else []
         else:
             examples += [(*_document(t), label[lang]) for t in (text, excerpt) if _LETTER.search(t)]
-    emb = draw.normal(0, 0.1, (1 << _SLOT_BITS, width))
+    emb = draw.normal(0, 0.1, (1 << _SLOT_BITS, width)).astype(np.float32)
     out, bias = draw.normal(0, 0.1, (width, len(names))), np.zeros(len(names))
+    epochs = min(epochs, max(2, enough // max(1, len(examples))))
     steps, done = epochs * max(1, len(examples)), 0
     for _ in range(epochs):
         for k in draw.permutation(len(examples)):
             slots, share, truth = examples[k]
             pace = 1 - done / steps
             done += 1
-            mean = share @ emb[slots]
+            rows = emb[slots]
+            mean = share @ rows
             error = _softmax(mean @ out + bias)
             error[truth] -= 1
-            emb[slots] -= pace * rate * np.outer(share, out @ error)
+            emb[slots] = rows - np.outer(share, (pace * rate * (out @ error)).astype(np.float32))
             out -= pace * 0.5 * np.outer(mean, error)
             bias -= pace * 0.01 * error
-    table = emb @ out
-    if not kept_out:
-        return LanguageModel(names, table, bias, 1.0, floor)
-    logits = np.array([share @ table[slots] + bias for slots, share, _ in kept_out])
-    truth = np.array([t for *_, t in kept_out])
-    own = np.arange(len(truth))
-    sharpness = max(np.geomspace(0.25, 8, 21),
-                    key=lambda s: np.log(_softmax(logits * s)[own, truth] + 1e-12).sum())
-    return LanguageModel(names, table, bias, float(sharpness), floor)
+    table, sharpness = emb @ out, 1.0
+    if kept_out:
+        logits = np.array([share @ table[slots] + bias for slots, share, _ in kept_out])
+        truth = np.array([t for *_, t in kept_out])
+        own = np.arange(len(truth))
+        sharpness = max(np.geomspace(0.25, 8, 21),
+                        key=lambda s: np.log(_softmax(logits * s)[own, truth] + 1e-12).sum())
+    return LanguageModel(names, table * sharpness, bias * sharpness, floor)
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        lang_col: str = "lang", per_language: int = 800,
-        longest: int = 20_000) -> LanguageModel:
-    """Learn from a bounded sample: about ``per_language`` documents of every
-    language whose text has at most ``longest`` characters.  Rows with a NULL
-    text or language are not used."""
-    usable = labelled.where(F.length(text_col) <= longest)
-    rows = bounded_sample(usable, id_col, lang_col, per_language) \
-        .select(id_col, text_col, lang_col).toPandas().sort_values([id_col, text_col])
-    return train(rows[text_col].tolist(), rows[lang_col].tolist())
+        lang_col: str = "lang", floor: float = 0.4) -> LanguageModel:
+    """Learn from every document that has a text and a language, however long."""
+
+    def scores(rows: pa.Table, names: list[str]) -> np.ndarray:
+        model = train(rows[text_col].to_pylist(), rows["label"].to_pylist(), names=names)
+        return np.append(model.table, model.bias)
+
+    names, weights = mean_model(labelled, id_col, [text_col], lang_col, scores)
+    if weights is None:
+        return train([], [])
+    table = weights.reshape(-1, len(names))
+    return LanguageModel(tuple(names), table[:-1], table[-1], floor)

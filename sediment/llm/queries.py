@@ -15,7 +15,7 @@ from sediment.llm import (
     collocations, contamination, filter_audit, language, licenses, main_text, maxscore, packing,
     prefix_bpe, quality, simhash, url_filter, warc,
 )
-from sediment.llm.sampling import id_remainder
+from sediment.llm.folds import id_remainder
 from sediment.sources.tables import read_table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",

@@ -17,6 +17,7 @@ from sediment.llm import (
     contamination, language, licenses, main_text, maxscore, page_layouts, prefix_bpe, quality,
     simhash, url_filter, warc,
 )
+from sediment.llm.folds import mean_model
 from sediment.operators.components import connected_components
 
 DOC = "doc_id long, text string"
@@ -120,6 +121,21 @@ def test_language_accuracy_and_rejection(spark):
     assert language.fit(table.limit(0)).predict_one("abc") == ("und", 0.0)
 
 
+def test_language_learns_from_every_document_however_long(spark):
+    # Texts made up for the test; one language has long documents only.
+    rows = [(k, "hijk lmno " * 3000, "long") for k in range(60)] + [(k, "abcd efgh", "short") for k in range(60, 9000)]
+    table = spark.createDataFrame(rows, DOC + ", lang string")
+    assert language.fit(table).predict_one("lmno hijk")[0] == "long"
+
+    def seen(group, labels):
+        return np.bincount([int(t) for t in group["text"].to_pylist()], minlength=9000).astype(float)
+
+    numbers = spark.range(9000).selectExpr("id doc_id", "string(id) text", "if(id < 9, 'rare', 'common') lang")
+    labels, mean = mean_model(numbers, "doc_id", ["text"], "lang", seen)
+    assert labels == ["common", "rare"]
+    assert np.allclose(mean[:9], 1) and np.allclose(mean[9:], 1 / 3)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 9, (700, 6))
