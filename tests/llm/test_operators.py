@@ -361,6 +361,14 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOC)).isEmpty()
 
 
+def test_large_link_tables_are_merged_to_the_same_components(spark):
+    # A chain, a star, a pair and a link to itself.
+    links = [(k, k + 1) for k in range(100, 160)] + [(9, k) for k in range(10, 40)] + [(80, 70), (5, 5)]
+    wanted = {**{k: 100 for k in range(100, 161)}, **{k: 9 for k in range(9, 40)}, 80: 70, 70: 70}
+    table = spark.createDataFrame(links, "a long, b long")
+    assert {r.node: r.component for r in connected_components(table, large=20).collect()} == wanted
+
+
 def test_components_of_chains(spark):
     chain = [(k, k + 1) for k in range(1, 40)] + [(100, 99), (99, 98), (7, 7), (98, 100)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
