@@ -43,11 +43,16 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its exact text."""
-    ranks = prefix_bpe.load_ranks(spark)
+    """Token ids of every document, and whether they decode to its exact text.
+
+    The ids are stored before they are decoded.  In one job, every task would
+    hold two Python workers at a time, one for each direction.
+    """
+    ranks, root = prefix_bpe.load_ranks(spark), scratch_root(spark, "tokens")
     text = F.coalesce(F.col("text"), F.lit(""))
-    encoded = docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"),
-                          prefix_bpe.encode(spark, F.col("text"), ranks).alias("token_ids"))
+    docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"),
+                prefix_bpe.encode(spark, F.col("text"), ranks).alias("token_ids")).write.parquet(root)
+    encoded = spark.read.parquet(root)
     decoded = prefix_bpe.decode(spark, F.col("token_ids"), ranks)
     return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.sha2(decoded, 256) == F.col("digest")).alias("intact"))

@@ -46,3 +46,10 @@ def test_wrong_language_labels_keep_clean_documents(spark):
         rows.append((k, text, lang if draw.randrange(25) else draw.choice(sorted(alphabets.keys() - {lang}))))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert corpus_pipeline.known_language(spark, docs, "").count() > 0.98 * len(rows)
+
+
+def test_no_task_needs_two_python_workers_for_tokens(spark):
+    docs = spark.createDataFrame([(1, "Some words, and some more."), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenized(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.intact for r in tokens.collect()] == [True, True]
