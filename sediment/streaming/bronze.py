@@ -147,10 +147,11 @@ class BronzeIngest:
         stream = (reader.parquet(self.landing_root)
                   .withColumn("source_file",
                               relative_path(F.col("_metadata.file_path"), root_uri)))
-        query = (stream.writeStream.foreachBatch(self._commit_batch)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        with fs.few_listing_tasks(spark):
+            query = (stream.writeStream.foreachBatch(self._commit_batch)
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True).start())
+            query.awaitTermination()
         new_files.unpersist()
         if self._files_seen < len(new_sized):
             self._check_unread_files(spark, new_sized)
@@ -426,8 +427,9 @@ class BronzeIngest:
 def footer_rows(spark: SparkSession, paths: list[str], root_uri: str) -> DataFrame:
     """Rows of each file by its footer; no column is read.  Files that are not
     Parquet are left out."""
-    return (spark.read.schema("id bigint").option("ignoreCorruptFiles", "true").parquet(*paths)
-            .groupBy(relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"))
+    with fs.few_listing_tasks(spark):
+        files = spark.read.schema("id bigint").option("ignoreCorruptFiles", "true").parquet(*paths)
+    return (files.groupBy(relative_path(F.col("_metadata.file_path"), root_uri).alias("file_path"))
             .agg(F.count(F.lit(1)).alias("footer_rows")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 import pyarrow as pa
@@ -455,3 +456,25 @@ x4, é ,,,,1990-13-01 00:00:00,,2147483648
     landed = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/out/rows").where("id is not null").collect()}
     assert len(landed) == 5 and landed[1].salary == 12 and landed[1].birthDate.microsecond == 500_000
     assert landed[2].firstName == 'A "B", C' and landed[3].firstName is None and landed[6].salary == -5
+
+
+def _marker_stage(spark) -> int:
+    """Id of a one-task stage run now; stage ids count upwards."""
+    sc, group = spark.sparkContext, f"marker-{uuid.uuid4().hex}"
+    sc.setJobGroup(group, "marker")
+    sc.parallelize([1], 1).count()
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    return max(tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds)
+
+
+def test_bronze_run_looks_up_many_files_with_few_tasks(spark, tmp_dir):
+    files = 4 * spark.sparkContext.defaultParallelism + 20
+    spark.range(0, files, 1, files).write.parquet(f"{tmp_dir}/landing/customer/2025/01")
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    first = _marker_stage(spark)
+    ingest = BronzeIngest(spark, f"{tmp_dir}/landing", f"{tmp_dir}/tables")
+    assert ingest.run("2025-02-01 00:00:00") == {"versions_added": 1, "rows_added": files}
+    stages = [spark.sparkContext.statusTracker().getStageInfo(i) for i in range(first + 1, _marker_stage(spark))]
+    assert max(s.numTasks for s in stages if s) < files - 10
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
