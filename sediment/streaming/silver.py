@@ -20,7 +20,6 @@ It serves loads that must keep the first record ever delivered per key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -80,7 +79,6 @@ class SilverLoad:
             batch = batch.where(F.col("_commit_timestamp") >= ts_literal(self.start_time))
         if batch.isEmpty():
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         state = self.table.read()
         new_state = merge_ops.apply_changes(state, batch, PERSON_COLUMNS, self.order,
                                             buckets=self.buckets)
@@ -90,7 +88,6 @@ class SilverLoad:
                 self.spark, self.table_name,
                 f"SELECT {', '.join(SILVER_COLUMNS)} FROM {self.table_name}_state "
                 "WHERE NOT _deleted")
-        batch.unpersist()
         self.batches_merged += 1
 
     def run(self) -> int:
